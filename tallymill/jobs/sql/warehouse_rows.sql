@@ -1,0 +1 @@
+SELECT * EXCLUDE (file_path) FROM ${cleaned_file_rows}
