@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from tallymill import storage
+from tallymill.scratch import new_folder
 from tallymill.sinks.warehouse import Warehouse
 
 
@@ -28,6 +29,11 @@ class Lake:
         self.download_report = self.folder("reports", "downloads")
         self.check_report = self.folder("reports", "checks")
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Lake:
+        """Give a new, empty lake in the session's working space."""
+        return cls(spark, new_folder(spark, "lake"))
+
     def folder(self, *names: str) -> str:
         """Give the path of a folder under the root."""
         return storage.join(self.root, *names)

@@ -29,7 +29,7 @@ from tallymill.sinks.folders import land_raw, read_parquet, read_with_origin, re
 from tallymill.sources.csv_files import scan_csv
 from tallymill.sources.csv_texts import header_drift
 from tallymill.sources.downloads import audit_downloads, current_rows
-from tallymill.sources.stored_files import csv_files_in, restore_files, stored_path
+from tallymill.sources.stored_files import csv_files_in, restore_csv_folder, stored_path
 from tallymill.sources.tables import read_input
 
 logger = logging.getLogger(__name__)
@@ -37,13 +37,13 @@ logger = logging.getLogger(__name__)
 
 def csv_scan_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the files that match ``raw/*.csv`` as one table, keeping each row's source file."""
-    lines = scan_csv(spark, restore_raw_zone(spark, data_dir), SHEET_COLUMNS)
+    lines = scan_csv(spark, _raw_files(spark, data_dir), SHEET_COLUMNS)
     return lines.withColumn("file_path", stored_path(F.col("file_path"), depth=2))
 
 
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of the raw sales files from all of their values."""
-    lines = scan_csv(spark, restore_raw_zone(spark, data_dir), SHEET_COLUMNS)
+    lines = scan_csv(spark, _raw_files(spark, data_dir), SHEET_COLUMNS)
     return infer_types(lines.drop("file_path"))
 
 
@@ -111,7 +111,7 @@ def sales_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw sales files, and write the cleaned rows and the totals per genre."""
-    pattern, output = restore_raw_zone(spark, data_dir), new_folder(spark, "processed")
+    pattern, output = _raw_files(spark, data_dir), new_folder(spark, "processed")
     return sales.transform_sales(spark, pattern, output, allow_empty=True)
 
 
@@ -122,14 +122,15 @@ def sales_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sales job, from downloaded zip archives to a checked yearly summary."""
-    lake = new_lake(spark)
+    lake = Lake.in_scratch(spark)
     report = sales.refresh_sales(read_input(spark, data_dir, "sales_archives"), lake)
     return _checked_summary(SALES, lake, report).orderBy("year")
 
 
 def sales_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after cleaning, finish it in a restart, and reconcile the stored layers."""
-    archives, lake, run = read_input(spark, data_dir, "sales_archives"), new_lake(spark), Run()
+    archives = read_input(spark, data_dir, "sales_archives")
+    lake, run = Lake.in_scratch(spark), Run()
     sales.refresh_sales(archives, lake, dataclasses.replace(run, stop_after="cleaned"))
     sales.refresh_sales(archives, lake, run)
     return sales.reconcile_layers(lake)
@@ -143,13 +144,13 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_partitioned_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw sales files into a cleaned table laid out by year."""
-    pattern = restore_raw_zone(spark, data_dir)
+    pattern = _raw_files(spark, data_dir)
     return sales.compact_sales(spark, pattern, new_folder(spark, "by_year"))
 
 
 def sales_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the last two daily refreshes, the second replacing the first; give the summary left."""
-    snapshots, lake = read_input(spark, data_dir, "title_snapshots"), new_lake(spark)
+    snapshots, lake = read_input(spark, data_dir, "title_snapshots"), Lake.in_scratch(spark)
     dates = DAILY_SHEETS.dates(snapshots)
     for date in dates[-2:]:
         daily_sheets.refresh_day(snapshots, lake, date)
@@ -191,21 +192,21 @@ def trip_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trip files, turn their times into dates and drop trips without passengers."""
-    lake = new_lake(spark)
+    lake = Lake.in_scratch(spark)
     pattern = TRIPS.ingest(read_input(spark, data_dir, "trip_files"), lake)
     return trips.transform_trips(spark, pattern, lake.cleaned)
 
 
 def trip_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trip models on the warehouse table, then run their seven checks."""
-    lake = new_lake(spark)
+    lake = Lake.in_scratch(spark)
     lake.warehouse.replace(TRIPS.name, clean_trips(read_input(spark, data_dir, "taxi_trips")))
     return TRIPS.build_models(lake)
 
 
 def trip_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole trip job, from downloaded files to a checked daily summary."""
-    lake = new_lake(spark)
+    lake = Lake.in_scratch(spark)
     report = trips.refresh_trips(read_input(spark, data_dir, "trip_files"), lake)
     return _checked_summary(TRIPS, lake, report)
 
@@ -222,28 +223,19 @@ def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.deduplicate_trips(records, new_folder(spark, "trips"))
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    """Give an empty lake in the session's working space."""
-    return Lake(spark, new_folder(spark, "lake"))
-
-
-def restore_raw_zone(spark: SparkSession, data_dir: str) -> str:
-    """Put the raw CSV files of the ``sales_files`` table in storage; return their path pattern."""
-    root = new_folder(spark, "files")
-    storage.make_folder(spark, storage.join(root, "raw"))
-    restore_files(csv_files_in(read_input(spark, data_dir, "sales_files"), ["raw"]), root)
-    return storage.join(root, "raw", "*.csv")
+def _raw_files(spark: SparkSession, data_dir: str) -> str:
+    return restore_csv_folder(read_input(spark, data_dir, "sales_files"), "raw")
 
 
 def _lake_with_sheet(spark: SparkSession, data_dir: str) -> Lake:
-    lake = new_lake(spark)
+    lake = Lake.in_scratch(spark)
     lake.warehouse.replace(SALES.name, clean_sales(read_input(spark, data_dir, "title_sales")))
     return lake
 
 
 def _ingest(feed: Feed, downloads: DataFrame) -> DataFrame:
     spark = downloads.sparkSession
-    return read_with_origin(spark, feed.ingest(downloads, new_lake(spark)), feed.packaging.columns)
+    return read_with_origin(spark, feed.ingest(downloads, Lake.in_scratch(spark)), feed.packaging.columns)
 
 
 def _checked_summary(feed: Feed, lake: Lake, report: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import storage
+from tallymill.scratch import new_folder
 from tallymill.sources.csv_files import percent_decode
 
 
@@ -50,6 +51,14 @@ def restore_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def restore_csv_folder(files: DataFrame, folder: str) -> str:
+    """Restore one folder's CSV files to the session's working space; return their path pattern."""
+    root = new_folder(files.sparkSession, "files")
+    storage.make_folder(files.sparkSession, storage.join(root, folder))
+    restore_files(csv_files_in(files, [folder]), root)
+    return storage.join(root, folder, "*.csv")
+
+
 def stored_path(restored_path: Column, depth: int) -> Column:
     """Recover the table's ``file_path`` of a file restored ``depth`` levels below the root."""
     return percent_decode(F.substring_index(restored_path, "/", -depth))

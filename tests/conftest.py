@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tallymill.jobs.lake import Lake
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -48,6 +49,11 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

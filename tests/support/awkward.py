@@ -19,12 +19,12 @@ from tests.support.tables import (
 
 NAMES = [
     *("Alpha", "alpha", "Alpha ", "Alpha 2", " ", "", "N/A", "#1", "Beta, Part II"),
-    *('Say "Hi"', "Café", "Café", "～", "\U0001f3b2", "Long " * 900, None),
+    *('Say "Hi"', "Café", "Cafe\u0301", "\uff5e", "\U0001f3b2", "Long " * 900, None),
 ]
-PLATFORMS = ["P1", "P2", "p1", "P1 ", "2600", "Ｐ", "\U0001f3ae", None]
+PLATFORMS = ["P1", "P2", "p1", "P1 ", "2600", "\uff30", "\U0001f3ae", None]
 YEARS = [
     *("2005", "2006", "2007", "2009", "2010", "2007.9", " 2006\t", "+2006", "2005.", ".5", "-1"),
-    *("2147483647", "-2147483648", "2147483648", "2e3", "N/A", ".", "２０", "", None),
+    *("2147483647", "-2147483648", "2147483648", "2e3", "N/A", ".", "\uff12\uff10", "", None),
 ]
 GENRES = ["Sports", "sports", "Racing", "N/A", "", None]
 PUBLISHERS = [
@@ -142,13 +142,13 @@ def _sales_files(chance):
 
     contents = {
         "raw/plain.csv": sheet(),
-        "raw/crlf.csv": "﻿\r\n \r\n" + sheet().replace("\n", "\r\n"),
+        "raw/crlf.csv": "\ufeff\r\n \r\n" + sheet().replace("\n", "\r\n"),
         "raw/no line end.csv": sheet() + "9,Last,P1,2006",
         "raw/header twice.csv": sheet() + sheet(),
         "raw/10:30 [a]{b}+%41*é.csv": sheet(),
         "raw/other header.csv": sheet("a,b"),
         "raw/empty.csv": "",
-        "raw/blank.csv": "﻿ \n\n",
+        "raw/blank.csv": "\ufeff \n\n",
         "raw/only header.csv": SHEET_HEADER,
         "raw/_hidden.csv": sheet(),
         "raw/.hidden.csv": sheet(),
@@ -178,7 +178,7 @@ def _sales_archives(chance):
         download(2, "a.zip", zipped(sheet(), others=[("readme.txt", "hello")]), hour=3),
         download(3, "a.zip", zipped(sheet()), hour=2),
         download(4, "a.zip", zipped(sheet())[:-30], hour=4),
-        download(5, "A.zip", zipped("﻿\r\n" + sheet().replace("\n", "\r\n"))),
+        download(5, "A.zip", zipped("\ufeff\r\n" + sheet().replace("\n", "\r\n"))),
         download(7, 'b, "c"+%41\n.zip', stored),
         download(6, 'b, "c"+%41\n.zip', zipped(sheet())),
         download(8, "", zipped(sheet_csv("1,Named,P1,2006", header="any,header"))),

@@ -5,7 +5,7 @@ import pytest
 from tallymill.jobs import queries as jobs
 from tallymill.plans.sales import queries as sales
 from tallymill.plans.trips import queries as trips
-from tallymill.statements import statement
+from tallymill.statements import expand, statement
 from tallymill.streaming import queries as streams
 from tests.support.compare import assert_matches_sql
 
@@ -82,3 +82,22 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), statement(STATEMENTS[query]), data_dir)
+
+
+def test_compaction_keeps_every_row_in_one_file_per_small_year(spark, data_dir):
+    expected = """
+        SELECT Year AS year, count(*) AS row_count, count(DISTINCT file_path) AS source_files,
+            sum(Global_Sales) AS total_global_sales, 1::BIGINT AS stored_files
+        FROM ${cleaned_file_rows} GROUP BY Year
+    """
+    inventory = jobs.sales_partitioned_compaction(spark, data_dir)
+    assert_matches_sql(inventory, expand(expected), data_dir)
+
+
+def test_streaming_deduplication_passes_on_one_record_of_each_trip(spark, data_dir):
+    passed_on = streams.stream_trip_dedup(spark, data_dir)
+    distinct = "SELECT DISTINCT * EXCLUDE (record_id, received_at) FROM ${records_with_passengers}"
+    assert_matches_sql(passed_on.drop("record_id"), expand(distinct), data_dir)
+    ids = [row.record_id for row in passed_on.collect()]
+    records = f"SELECT * EXCLUDE (received_at) FROM taxi_trips WHERE record_id IN (FROM unnest({ids}))"
+    assert_matches_sql(passed_on, records, data_dir)
