@@ -28,6 +28,7 @@ from tallymill.sources.downloads import read_download_files
 from tallymill.sources.tables import read_input_at, stream_input
 from tallymill.streaming import sales as sales_streams
 from tallymill.streaming import trips as trip_streams
+from tallymill.streaming.settings import many_small_files
 
 logger = logging.getLogger(__name__)
 
@@ -194,12 +195,14 @@ def _on_table(table: str, job: Callable, spark: SparkSession, args: Namespace) -
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     lines = stream_csv(spark, args.input, SHEET_COLUMNS, maxFilesPerTrigger=str(args.max_files))
-    sales_streams.start_cleaning(lines, args.output, args.interval).wait()
+    with many_small_files(spark):
+        sales_streams.start_cleaning(lines, args.output, args.interval).wait()
 
 
 def _stream_table(table: str, start: Callable, spark: SparkSession, args: Namespace) -> None:
     rows = stream_input(spark, args.input, table, maxFilesPerTrigger=str(args.max_files))
-    start(rows, args.output, args.interval).wait()
+    with many_small_files(spark):
+        start(rows, args.output, args.interval).wait()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

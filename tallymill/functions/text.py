@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.casts import as_column
 
-_ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 _FIELD_AFTER_COMMA = r',("(?:[^"\\]++|\\[\s\S])*+"|[^,]*)'
 
 
@@ -25,7 +24,7 @@ def plain_form(column: Column | str) -> Column:
 
 def is_blank(column: Column | str) -> Column:
     """True for text that is empty or only ASCII white space."""
-    return F.btrim(column, F.lit(_ASCII_WHITE_SPACE)) == ""
+    return ~as_column(column).rlike(r"\S")
 
 
 def csv_tokens(line: Column | str) -> Column:

@@ -71,7 +71,7 @@ def publish_checked(snapshots: DataFrame, root: str) -> DataFrame:
     counts = {date: totals.get(date, [0, 0, 0, 0]) for date in dates}
 
     good_dates = {date for date, (_, *violations) in counts.items() if not any(violations)}
-    if label and (earlier := datetime.date.fromisoformat(label.split("_")[0])) not in counts:
+    if label and (earlier := _parse_label(label)[0]) not in counts:
         good_dates.add(earlier)
     if (newest := max(good_dates, default=None)) in counts:
         # The row count tells whether late lines have arrived since the date was last published.
@@ -99,20 +99,34 @@ def merge_batch(batch: DataFrame, root: str) -> DataFrame:
 
 
 def update_history(snapshots: DataFrame, root: str) -> DataFrame:
-    """Bring the stored history of every title up to the newest date, and return it.
+    """Bring the stored history of every title up to date with ``snapshots``, and return it.
 
-    The first run builds it from all dates at once. Later runs read only the dates after the last
-    one stored, and write only the versions that those close or open. Lines that arrive after their
-    date was stored are not seen; build a new history to take them in.
+    The first run builds it from all dates at once. Later runs add one date at a time and write
+    only the versions that it closes or opens. If lines have arrived for a date that is already
+    stored, as their higher ``record_id`` shows, the history is first taken back to before it.
     """
     table = VersionedTable(snapshots.sparkSession, root, HISTORY_KEYS)
-    if last_stored := table.label():
-        fresh = snapshots.where(F.col("snapshot_date") > datetime.date.fromisoformat(last_stored))
-        staged = stage_snapshots(fresh)
-        for date in DAILY_SHEETS.dates(fresh):
-            table.upsert(DAILY_SHEETS.history_changes(table.read(), staged, date), str(date))
-    else:
-        dates = DAILY_SHEETS.dates(snapshots)
-        history = DAILY_SHEETS.history(stage_snapshots(snapshots), dates)
-        table.replace(history, str(dates[-1]) if dates else "")
+    staged = stage_snapshots(snapshots)
+    last_lines = dict(snapshots.groupBy("snapshot_date").agg(F.max("record_id")).collect())
+    dates = sorted(last_lines)
+
+    def label(through: datetime.date) -> str:
+        return f"{through}_{max(last_lines.values())}"
+
+    if not (stored := table.label()):
+        table.replace(DAILY_SHEETS.history(staged, dates), label(dates[-1]) if dates else "")
+        return table.read()
+
+    through, last_line = _parse_label(stored)
+    if reopened := [date for date in dates if date <= through and last_lines[date] > last_line]:
+        through = reopened[0] - datetime.timedelta(days=1)
+        table.replace(DAILY_SHEETS.history_before(table.read(), reopened[0]), label(through))
+    for date in dates:
+        if date > through:
+            table.upsert(DAILY_SHEETS.history_changes(table.read(), staged, date), label(date))
     return table.read()
+
+
+def _parse_label(label: str) -> tuple[datetime.date, int]:
+    date, number = label.split("_")
+    return datetime.date.fromisoformat(date), int(number)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.learning.splits import split_by, train_rows
@@ -32,7 +32,7 @@ class GenreRules:
     @classmethod
     def fit(cls, train: DataFrame) -> GenreRules:
         """Learn from rows with a name, a platform, a publisher and a genre."""
-        counts = train.select(_clues(), "genre").groupBy("clue", "genre").count()
+        counts = _clues(train, "genre").groupBy("clue", "genre").count()
         rule = F.struct(
             (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
             heaviest("genre", "count").alias("genre"),
@@ -45,7 +45,7 @@ class GenreRules:
         # Clues carry a hash of their row's inputs, since the inputs may be thousands of words long.
         keyed = rows.withColumn("inputs", F.xxhash64("name", "platform", "publisher"))
         verdicts = (
-            self.rules.attach(keyed.select("inputs", _clues()))
+            self.rules.attach(_clues(keyed, "inputs"))
             .groupBy("inputs")
             .agg(F.max("rule")["genre"].alias("predicted_genre"), F.count("*").alias("clues"))
         )
@@ -60,12 +60,10 @@ def predict_genres(staged: DataFrame) -> DataFrame:
     return GenreRules.fit(train_rows(rows)).predict(rows)
 
 
-def _clues() -> Column:
-    """Explode a row into its hashed clues. One, shared by all rows, gives the commonest genre."""
+def _clues(rows: DataFrame, keep: str) -> DataFrame:
+    """List each row's hashed clues. One, which all rows share, points to the commonest genre."""
+    labels = [F.lit(""), "publisher", "platform"]
     words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    word_clues = F.transform(
-        words, lambda word, index: F.xxhash64(word, F.least(index, F.lit(_LEADING_WORDS)))
-    )
-    other_clues = [F.xxhash64(F.lit(name), name) for name in ("publisher", "platform")]
-    clues = F.concat(word_clues, F.array(*other_clues, F.xxhash64(F.lit("any"))))
-    return F.explode(F.array_distinct(clues)).alias("clue")
+    slots = rows.select(keep, F.posexplode(F.concat(F.array(*labels), words)).alias("slot", "text"))
+    kind = F.least("slot", F.lit(len(labels) + _LEADING_WORDS))
+    return slots.select(keep, F.xxhash64(kind, "text").alias("clue"))

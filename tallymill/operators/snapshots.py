@@ -129,6 +129,11 @@ class Snapshots:
             .select(*self.keys, F.inline(F.array_compact(F.array(closed, opened))))
         )
 
+    def history_before(self, history: DataFrame, date: datetime.date) -> DataFrame:
+        """Take a history back to what it was before the snapshot of ``date`` was added."""
+        closed_earlier = F.when(F.col("valid_to") < date, F.col("valid_to"))
+        return history.where(F.col("valid_from") < date).withColumn("valid_to", closed_earlier)
+
     def merge(self, current: DataFrame | None, rows: DataFrame) -> DataFrame:
         """Fold snapshot rows into a table of each key's newest row, ``first_seen`` and ``last_seen``.
 

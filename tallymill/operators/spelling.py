@@ -34,20 +34,27 @@ def _typo_links(nodes: DataFrame, text: str, within: Sequence[str]) -> DataFrame
 
     Each text is listed whole, as position 0, and once with each code point left out. Texts that
     agree without the same position differ by a replacement, and a text that agrees with a whole
-    one has an insertion. Each links to a single representative, so links grow linearly. Only as
-    many texts can meet per position as the alphabet has letters. A digest stands in for each
-    variant, which keeps the shuffle linear in the length of a text too.
+    one has an insertion. Each links to a single representative, so links grow linearly, and only
+    as many texts can meet per position as the alphabet has letters. Most variants belong to one
+    text alone; a first pass over their hashes sorts those out, so they are never shuffled as text.
     """
     position, whole = F.col("position"), F.col(text)
-    shortened = F.concat(F.left(whole, position - 1), F.substr(whole, position + 1))
-    variant = F.unhex(F.sha2(F.when(position == 0, whole).otherwise(shortened), 256))
-    variants = nodes.withColumn(
-        "position", F.explode(F.sequence(F.lit(0), F.length(whole)))
-    ).select(*within, "node", position, variant.alias("variant"))
+    variant = F.when(position == 0, whole).otherwise(F.overlay(whole, F.lit(""), position, 1))
+    variants = (
+        nodes.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(whole))))
+        .select(*within, "node", position, variant.alias("variant"))
+        .withColumn("variant_hash", F.xxhash64(*within, "variant"))
+    )
+    shared = materialize(
+        variants.groupBy("variant_hash")
+        .agg((F.min("node") < F.max("node")).alias("is_shared"))
+        .where("is_shared")
+    )
 
     alike = Window.partitionBy(*within, "variant").orderBy(position)
     same_position = alike.rangeBetween(Window.currentRow, Window.currentRow)
     representative = F.coalesce(
         F.min(F.when(position == 0, F.col("node"))).over(alike), F.min("node").over(same_position)
     )
-    return variants.select("node", representative.alias("representative"))
+    candidates = variants.join(shared, "variant_hash", "left_semi")
+    return candidates.select("node", representative.alias("representative"))

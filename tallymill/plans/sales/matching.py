@@ -52,32 +52,31 @@ def title_series(staged: DataFrame) -> DataFrame:
     """Give each title its ``releases``, its ``sales`` and the ``series_id`` of its series.
 
     A title's stem is what comes before any subtitle or sequel number, without case, accents and
-    symbols. Edition words are then taken off the end. Stems one typo apart join only if they
-    mostly have the same publisher, since unrelated names are often that close. Titles without a
-    letter or digit belong to no series.
+    symbols. Edition words are then taken off the end. Stems one typo apart join only if their
+    best-selling releases have the same publisher, since unrelated names are often that close.
+    Titles without a letter or digit belong to no series.
     """
+    sales = finite("global_sales")
     titles = materialize(
-        staged.groupBy("name", plain_form("publisher").alias("publisher"))
-        .agg(F.count("*").alias("releases"), F.sum(finite("global_sales")).alias("sales"))
+        staged.groupBy("name")
+        .agg(
+            F.count("*").alias("releases"),
+            F.sum(sales).alias("sales"),
+            F.max(F.struct(sales.alias("sales"), "publisher")).alias("best"),
+        )
         .withColumn("heading", _heading(F.col("name")))
         .withColumn("stem", _stem(F.col("heading")))
     ).where(F.col("stem") != "")
-    cores = Lookup(_without_edition_words(titles.groupBy("stem").count()), ["stem"], "count")
-    titles = cores.attach(titles)
-
-    owners = (
-        titles.groupBy("core", "publisher")
-        .agg(F.sum("releases").alias("releases"))
-        .groupBy("core")
-        .agg(heaviest("publisher", "releases").alias("owner"), F.sum("releases").alias("count"))
-    )
-    series = spelling_groups(owners, "core", MIN_TYPO_LENGTH, within=["owner"])
-    return (
-        Lookup(series.drop("owner"), ["core"], "count")
-        .attach(titles)
-        .groupBy(F.col("spelling_group").alias("series_id"), "heading", "name")
-        .agg(F.sum("releases").alias("releases"), F.sum("sales").alias("sales"))
+    stems = titles.groupBy("stem").agg(F.count("*").alias("count"), F.max("best").alias("best"))
+    stems = _with_cores(materialize(stems))
+
+    cores = stems.groupBy("core").agg(plain_form(F.max("best")["publisher"]).alias("owner"))
+    series = spelling_groups(cores, "core", MIN_TYPO_LENGTH, within=["owner"])
+    by_stem = stems.join(series, "core").select(
+        "stem", "count", F.col("spelling_group").alias("series_id")
     )
+    members = Lookup(by_stem, ["stem"], "count").attach(titles)
+    return members.select("series_id", "heading", "name", "releases", "sales")
 
 
 def series_sales(staged: DataFrame) -> DataFrame:
@@ -109,13 +108,13 @@ def _heading(name: Column) -> Column:
 
 
 def _stem(heading: Column) -> Column:
-    folded = F.translate(F.lower(F.upper(heading)), _ACCENTED, _UNACCENTED)
+    is_ascii = F.octet_length(heading) == F.length(heading)
+    unaccented = F.translate(F.lower(F.upper(heading)), _ACCENTED, _UNACCENTED)
+    folded = F.when(is_ascii, F.lower(heading)).otherwise(unaccented)
     return F.trim(F.regexp_replace(folded, _NOT_A_WORD_CHARACTER, ""))
 
 
-def _without_edition_words(
-    stems: DataFrame, min_series: int = 3, min_share: float = 0.1
-) -> DataFrame:
+def _with_cores(stems: DataFrame, min_series: int = 3, min_share: float = 0.1) -> DataFrame:
     """Give each stem its ``core``: the stem without spaces and without a final edition word.
 
     Edition words, such as "collection", are learned in any language: at least ``min_series`` of
@@ -134,9 +133,7 @@ def _without_edition_words(
         F.count("*").alias("stems"),
         ((extensions >= min_series) & (extensions >= min_share * F.count("*"))).alias("is_edition"),
     )
-    core = F.when(F.col("is_edition") & (F.col("start") != ""), F.col("start"))
-    return (
-        Lookup(words, ["last_word"], "stems")
-        .attach(parts)
-        .select("stem", "count", F.replace(F.coalesce(core, "stem"), F.lit(" ")).alias("core"))
-    )
+    has_edition = F.col("is_edition") & (F.col("start") != "")
+    core = F.when(has_edition, F.col("start")).otherwise(F.col("stem"))
+    marked = Lookup(words, ["last_word"], "stems").attach(parts)
+    return marked.select(*stems.columns, F.replace(core, F.lit(" ")).alias("core"))

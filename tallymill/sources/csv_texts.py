@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import csv_tokens, csv_value, header_names, is_blank
 from tallymill.sources.csv_files import percent_decode
 
 # A byte order mark, blank lines, and then the first line with anything on it.
-_HEADER_LINE = r"\A\uFEFF?+(?:[^\S\n]*+\n)*+([^\S\n]*+\S[^\n]*?)\r?(?:\n|\z)"
+_HEADER_LINE = r"\A\uFEFF?+(?:[^\S\n]*+\n)*+([^\n]*?)\r?(?:\n|\z)"
 
 
 def read_csv_texts(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
@@ -36,7 +36,7 @@ def header_drift(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(F.sort_array(names) == F.sort_array(expected), "reordered")
         .otherwise("different")
     )
-    return files.select("file_path", _names_in_header().alias("names")).select(
+    return _with_header_names(files).select(
         "file_path",
         status.alias("status"),
         F.array_except(expected, names).alias("missing_columns"),
@@ -50,14 +50,13 @@ def rows_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     Of a repeated name the first counts, absent columns are null and unknown ones are dropped.
     Lines are spread over the cluster before they are parsed, so one large file holds up no task.
     """
-    wanted = F.lit([name.lower() for name in columns])
-    positions = F.transform(wanted, lambda name: F.array_position("names", name).cast("int"))
-    body = F.regexp_replace("content", _HEADER_LINE, "")
+    positions = F.array(*[F.array_position("names", name.lower()).cast("int") for name in columns])
+    body = F.get(F.split("content", _HEADER_LINE, 2), 1)
+    body_lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
     lines = (
-        files.select("file_path", "content", _names_in_header().alias("names"))
-        .where(F.size("names") > 0)
+        _with_header_names(files)
         .select("file_path", "content", positions.alias("positions"))
-        .select("file_path", "positions", F.explode(F.split(body, r"\r?\n")).alias("line"))
+        .select("file_path", "positions", F.explode(body_lines).alias("line"))
         .where(~is_blank("line"))
         .hint("rebalance")
     )
@@ -69,6 +68,8 @@ def rows_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return tokens.select("file_path", *fields)
 
 
-def _names_in_header() -> Column:
-    header = F.regexp_extract("content", _HEADER_LINE, 1)
-    return F.when(header != "", header_names(header)).otherwise(F.array().cast("array<string>"))
+def _with_header_names(files: DataFrame) -> DataFrame:
+    no_names = F.array().cast("array<string>")
+    names = F.when(is_blank("header"), no_names).otherwise(header_names("header"))
+    with_header = files.withColumn("header", F.regexp_extract("content", _HEADER_LINE, 1))
+    return with_header.withColumn("names", names)

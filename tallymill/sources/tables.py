@@ -12,9 +12,14 @@ from tallymill import storage
 from tallymill.schemas import INPUT_SCHEMAS
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Give ``<data_dir>/<table>.parquet``, which may be one file or a folder."""
+    return storage.join(data_dir, f"{table}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder."""
-    return read_input_at(spark, storage.join(data_dir, f"{table}.parquet"), table)
+    """Read one of the input tables in ``data_dir``."""
+    return read_input_at(spark, input_path(data_dir, table), table)
 
 
 def read_input_at(spark: SparkSession, path: str, table: str) -> DataFrame:

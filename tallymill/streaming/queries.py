@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,11 @@ from tallymill.schemas import SHEET_COLUMNS
 from tallymill.scratch import new_folder
 from tallymill.sources.csv_files import stream_csv
 from tallymill.sources.stored_files import csv_files_in, restore_files, stored_path
-from tallymill.sources.tables import read_input, stream_input
+from tallymill.sources.tables import input_path, read_input, stream_input
 from tallymill.streaming import sales, trips
 from tallymill.streaming.outputs import StreamingJob
-from tallymill.streaming.replay import replay
+from tallymill.streaming.replay import DELIVERIES, replay
+from tallymill.streaming.settings import many_small_files
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +33,8 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         return sales.start_cleaning(named, root)
 
     files = csv_files_in(read_input(spark, data_dir, "sales_files"), ["raw"])
-    return replay(files, epoch_seconds("landed_at"), lambda part: restore_files(part, root), start)
+    with many_small_files(spark):
+        return replay(files, epoch_seconds("landed_at"), partial(restore_files, root=root), start)
 
 
 def stream_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +64,30 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timely pickups per zone in sliding one-hour windows."""
-    return _replay_table(spark, data_dir, "taxi_trips", trips.start_zone_demand)
+    return _replay_table(spark, data_dir, "taxi_trips", trips.start_zone_demand, in_order=True)
 
 
 def _replay_table(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame, str], StreamingJob]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[[DataFrame, str], StreamingJob],
+    *,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Replay a table in order of arrival. The sheet records none, so it is read from the top."""
-    rows = read_input(spark, data_dir, table)
+    """Stream a table through a job in several batches.
+
+    A table of many files is streamed where it lies, unless the job needs its rows ``in_order``.
+    Otherwise they are landed anew in order of arrival, or of rank where none is recorded.
+    """
+    rows, root = read_input(spark, data_dir, table), new_folder(spark, "stream")
+    if not in_order and (files := len(rows.inputFiles())) >= DELIVERIES:
+        batch_size = {"maxFilesPerTrigger": str(math.ceil(files / DELIVERIES))}
+        job = start(stream_input(spark, input_path(data_dir, table), table, **batch_size), root)
+        job.wait()
+        return job.result()
+
     has_arrivals = "received_at" in rows.columns
-    root = new_folder(spark, "stream")
     landing = storage.join(root, "landing")
     return replay(
         rows,

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tallymill.streaming.outputs import StreamingJob
 
+DELIVERIES = 2
+
 
 def replay(
     rows: DataFrame,
     arrival: Column,
     land: Callable[[DataFrame], None],
     start: Callable[[], StreamingJob],
-    deliveries: int = 2,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Land all ``rows`` in deliveries of similar size, and return what the job makes of them.
 

@@ -19,6 +19,7 @@ from tallymill.plans.sales.daily import (
 )
 from tallymill.plans.sales.models import clean_sales, stage_sales, yearly_summary
 from tallymill.streaming.outputs import StreamingJob, append_rows, upsert_updates
+from tallymill.streaming.settings import large_state
 
 
 def start_cleaning(lines: DataFrame, root: str, interval: str | None = None) -> StreamingJob:
@@ -39,7 +40,8 @@ def start_current_titles(
     keys, order = DAILY_SHEETS.keys, [DAILY_SHEETS.date, DAILY_SHEETS.sequence]
     newest = latest_per_key(stage_snapshots(snapshots), keys, order, times_seen=F.count("*"))
     keys_first = newest.select(*dict.fromkeys([*keys, *newest.columns]))
-    return upsert_updates(keys_first, keys, root, "titles", interval)
+    with large_state(snapshots.sparkSession):
+        return upsert_updates(keys_first, keys, root, "titles", interval)
 
 
 def start_daily_checks(
@@ -51,4 +53,5 @@ def start_daily_checks(
     """
     violations = daily_violations(rank_tallies(stage_snapshots(snapshots)))
     keys = ["snapshot_date", "check_name", "rank"]
-    return upsert_updates(violations, keys, root, "violations", interval)
+    with large_state(snapshots.sparkSession):
+        return upsert_updates(violations, keys, root, "violations", interval)

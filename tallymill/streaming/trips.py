@@ -15,6 +15,7 @@ from tallymill.plans.trips.models import (
 )
 from tallymill.schemas import TRIP_COLUMNS
 from tallymill.streaming.outputs import StreamingJob, append_rows, append_updates, upsert_updates
+from tallymill.streaming.settings import large_state
 
 TIMELY_HOURS = 24
 
@@ -31,10 +32,10 @@ def start_daily_summary(records: DataFrame, root: str, interval: str | None = No
 def start_deduplication(records: DataFrame, root: str, interval: str | None = None) -> StreamingJob:
     """Append each trip with passengers to ``<root>/trips`` once, however often it is sent.
 
-    A copy may come at any time, so every trip stays in the state; use the RocksDB state store for
-    large streams. ``dropDuplicates`` would shuffle all copies of a trip to one task, whereas an
-    aggregation collapses them first. A trip is new if the first and the latest batch that had it
-    are the same, told by the timestamp that Spark records for each batch and keeps on a retry.
+    A copy may come at any time, so every trip stays in the state. ``dropDuplicates`` would shuffle
+    all copies of a trip to one task, whereas an aggregation collapses them first. A trip is new if
+    the first and the latest batch that had it are the same, told by the timestamp that Spark
+    records for each batch and keeps on a retry.
     """
     trips = (
         with_passengers(records)
@@ -46,7 +47,8 @@ def start_deduplication(records: DataFrame, root: str, interval: str | None = No
         )
     )
     new_trips = trips.where("is_new").select("record_id", *TRIP_COLUMNS)
-    return append_updates(new_trips, root, "trips", interval)
+    with large_state(records.sparkSession):
+        return append_updates(new_trips, root, "trips", interval)
 
 
 def start_zone_demand(

@@ -76,6 +76,21 @@ def test_history_built_day_by_day_equals_building_it_at_once(spark, awkward_dir,
     assert_matches_sql(history, statement("title_history"), awkward_dir)
 
 
+def test_history_takes_in_lines_that_arrive_after_their_date_was_stored(spark, tmp_path):
+    alpha, beta = title(name="Alpha"), title(name="Beta")
+    lines = snapshot_lines({1: [alpha, beta], 2: [alpha], 3: [beta]})
+
+    def periods():
+        history = daily_sheets.update_history(frame(spark, "title_snapshots", lines), str(tmp_path))
+        return history.select("name", "valid_from", "valid_to", "version")
+
+    alphas_period = ("Alpha", day(1), day(3), 1)
+    interrupted = [("Beta", day(1), day(2), 1), ("Beta", day(3), None, 2)]
+    assert_same_rows(periods(), [alphas_period, *interrupted])
+    lines.append({**beta, "record_id": 9, "snapshot_date": day(2), "received_at": at("2024-03-05")})
+    assert_same_rows(periods(), [alphas_period, ("Beta", day(1), None, 1)])
+
+
 @pytest.mark.parametrize("after_upsert", [False, True])
 def test_trip_load_resumes_at_the_batch_that_it_stopped_in(
     spark, awkward_dir, tmp_path, monkeypatch, after_upsert

@@ -11,6 +11,8 @@ import pytest
 
 from tallymill.learning import queries
 from tallymill.learning.fares import estimate_fares
+from tallymill.learning.sales_factors import publisher_factors
+from tallymill.plans.sales.queries import stage_sales
 from tallymill.statements import expand
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.tables import frame, title, trip, write_tables
@@ -55,6 +57,12 @@ def test_publisher_factors_equal_ten_sweeps_by_hand(spark, data_dir):
     )
 
 
+def test_publisher_factors_are_the_same_with_a_vector_and_with_joins(spark, awkward_dir):
+    staged = stage_sales(spark, awkward_dir)
+    with_joins = publisher_factors(staged, sweeps=3, max_vector_markets=0)
+    assert_same_rows(with_joins, publisher_factors(staged, sweeps=3))
+
+
 def test_fare_ranges_equal_clipping_by_hand(spark, data_dir):
     sql = """
         SELECT pu_location_id, list(fare_amount) FROM taxi_trips

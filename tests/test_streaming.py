@@ -12,7 +12,7 @@ from tallymill.schemas import SHEET_COLUMNS
 from tallymill.sources.csv_files import stream_csv
 from tallymill.sources.tables import read_input, stream_input
 from tallymill.statements import expand, statement
-from tallymill.streaming import sales, trips
+from tallymill.streaming import queries, sales, trips
 from tallymill.streaming.replay import split_by_arrival
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.faults import fail_calls
@@ -93,6 +93,17 @@ def test_files_that_land_during_a_stop_are_taken_once(spark, tmp_path):
     assert catch_up() == catch_up() == ["a.csv"] * 2 + ["b.csv"] * 2 + ["c.csv"] * 2
 
 
+def test_table_of_many_files_is_streamed_in_place_and_settings_are_restored(
+    spark, awkward_dir, tmp_path
+):
+    snapshots = read_input(spark, awkward_dir, "title_snapshots")
+    snapshots.write.partitionBy("snapshot_date").parquet(f"{tmp_path}/title_snapshots.parquet")
+    settings = spark.conf.getAll
+    titles = queries.stream_snapshot_upsert(spark, str(tmp_path))
+    assert_matches_sql(titles, statement("current_titles"), awkward_dir)
+    assert spark.conf.getAll == settings
+
+
 def test_job_with_an_interval_keeps_running(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
