@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.casts import finite
@@ -32,6 +32,7 @@ SIGNALS = (*_RARITIES, *_PEERS)
 _MIN_PEERS = 8
 # On the log scale: ten percent, so that nearly uniform peers don't make small gaps look huge.
 _MIN_SPREAD = 0.1
+_MIN_PERIOD_HOURS = 24 * 7
 _BANDS_PER_LOG_UNIT = 5
 _NORMAL_QUARTILE_RANGE = 1.349
 _QUARTILE_ACCURACY = 200
@@ -42,18 +43,26 @@ def score_trips(records: DataFrame) -> DataFrame:
 
     All signals read like standard deviations. Distance, duration and fare are robust z-scores on
     the log scale: distance among trips on the same route, duration among trips of that length and
-    hour, and fare among trips of that length and duration. Time and route measure rarity. A signal
-    is null where its value is missing or not positive. The score is the root of their summed
-    squares. Fitting uses mergeable quantile summaries, so no group is held in one task.
+    hour, and fare among trips of that length and duration. Route and time measure rarity, the time
+    also how far it lies outside the period of the other trips. A signal is null where its value is
+    missing or not positive. The score is the root of their summed squares. Fitting uses mergeable
+    quantile summaries, so no group is held in one task.
     """
     trips = materialize(_features(records))
+    measures = [*_PEERS, "pickup_hour"]
+    quartiles = trips.agg(*[_quartiles(name).alias(name) for name in measures]).first()
+    overall = {name: F.lit(quartiles[name]).cast("array<double>") for name in measures}
+
     scored = trips
     for name, context in _RARITIES.items():
         scored = _rarities(trips, context, f"{name}_score").attach(scored)
     for name, peers in _PEERS.items():
         deviation = (F.col(name) - F.col("center")) / F.col("spread")
-        scored = _norms(trips, name, peers).attach(scored)
+        scored = _norms(trips, name, peers, overall[name]).attach(scored)
         scored = scored.withColumn(f"{name}_score", deviation).drop("center", "spread")
+    hour, period = F.col("pickup_hour"), overall["pickup_hour"]
+    remoteness = F.greatest(period[0] - hour, hour - period[2]) / _spread(period, _MIN_PERIOD_HOURS)
+    scored = scored.withColumn("time_score", F.greatest("time_score", remoteness))
 
     sizes = {name: F.coalesce(F.abs(f"{name}_score"), F.lit(0.0)) for name in SIGNALS}
     strongest = F.greatest(
@@ -84,17 +93,24 @@ def _features(records: DataFrame) -> DataFrame:
     return measured.withColumns(bands)
 
 
-def _norms(trips: DataFrame, measure: str, peers: Sequence[str]) -> Lookup:
+def _quartiles(measure: str) -> Column:
+    return F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+
+
+def _spread(quartiles: Column, at_least: float) -> Column:
+    return F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(at_least))
+
+
+def _norms(trips: DataFrame, measure: str, peers: Sequence[str], overall: Column) -> Lookup:
     """Give each group of peers the ``center`` and ``spread`` of a measure.
 
-    A group too small to tell gets those of all trips.
+    A group too small to tell takes them from the ``overall`` quartiles.
     """
-    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    overall = F.lit(trips.agg(quartiles).first()[0]).cast("array<double>")
-    chosen = F.when(F.count(measure) >= _MIN_PEERS, quartiles).otherwise(overall)
-    spread = F.greatest((chosen[2] - chosen[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    quartiles = F.when(F.count(measure) >= _MIN_PEERS, _quartiles(measure)).otherwise(overall)
     norms = trips.groupBy(*peers).agg(
-        chosen[1].alias("center"), spread.alias("spread"), F.count("*").alias("count")
+        quartiles[1].alias("center"),
+        _spread(quartiles, _MIN_SPREAD).alias("spread"),
+        F.count("*").alias("count"),
     )
     return Lookup(norms, peers, "count")
 

@@ -17,6 +17,7 @@ from tallymill.learning.splits import split_by, train_rows
 from tallymill.operators.joins import Lookup
 from tallymill.operators.summaries import heaviest
 
+_INPUTS = ("name", "platform", "publisher")
 # Imagined counterexamples to every clue, so that a rare one has to earn its reliability.
 _DOUBT = 2.0
 # The opening words name the series, so they are told apart from the same words further on.
@@ -31,8 +32,9 @@ class GenreRules:
 
     @classmethod
     def fit(cls, train: DataFrame) -> GenreRules:
-        """Learn from rows with a name, a platform, a publisher and a genre."""
-        counts = _clues(train, "genre").groupBy("clue", "genre").count()
+        """Learn from rows that have a genre. Copies count once, so that they cannot outvote."""
+        releases = train.select(*_INPUTS, "genre").distinct()
+        counts = _clues(releases, "genre").groupBy("clue", "genre").count()
         rule = F.struct(
             (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
             heaviest("genre", "count").alias("genre"),
@@ -43,7 +45,7 @@ class GenreRules:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_genre``, which is null only if there was nothing to learn from."""
         # Clues carry a hash of their row's inputs, since the inputs may be thousands of words long.
-        keyed = rows.withColumn("inputs", F.xxhash64("name", "platform", "publisher"))
+        keyed = rows.withColumn("inputs", F.xxhash64(*_INPUTS))
         verdicts = (
             self.rules.attach(_clues(keyed, "inputs"))
             .groupBy("inputs")

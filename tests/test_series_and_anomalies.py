@@ -4,7 +4,6 @@ import datetime
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallymill.learning.anomalies import score_trips
@@ -82,5 +81,5 @@ def test_possible_values_in_unlikely_company_score_highest(spark):
     rare = [ride(-4, 2, start="2071-06-09"), ride(-5, 3, detour=2 / 3)]
     scores = score_trips(frame(spark, "taxi_trips", ordinary + faulty + rare))
     ranking = scores.orderBy(F.desc("anomaly_score")).select("record_id", "main_signal").collect()
-    assert dict(ranking[:3]) == {-1: "distance", -2: "duration", -3: "fare"}
-    assert {(-4, "time"), (-5, "route")} <= set(ranking[:40])
+    assert dict(ranking[:4]) == {-1: "distance", -2: "duration", -3: "fare", -4: "time"}
+    assert (-5, "route") in ranking[:40]
