@@ -21,7 +21,6 @@ from tallymill.jobs.lake import Lake
 from tallymill.jobs.stages import Run
 from tallymill.operators.checks import ChecksFailedError, enforce
 from tallymill.schemas import DOWNLOAD_SCHEMA, SHEET_COLUMNS
-from tallymill.sinks.folders import replace_parquet
 from tallymill.sources.csv_files import stream_csv
 from tallymill.sources.csv_texts import read_csv_texts
 from tallymill.sources.downloads import read_download_files
@@ -46,7 +45,7 @@ _ARGUMENTS = {
     "--files": dict(action="store_true", help="input is a pattern of files, not a table of them"),
     "--interval": dict(help="keep running with this trigger interval, such as '1 minute'"),
     "--max-files": dict(type=int, default=1000, help="most files per batch (%(default)s)"),
-    "--output": dict(help="Parquet folder to replace with the result; else its start is shown"),
+    "--output": dict(help="new Parquet folder for the result; else its first rows are shown"),
     "--retry-delay": dict(type=float, default=0, help="seconds before a failed stage is retried"),
     "--run-id": dict(help="name of the run; give it again to finish a run that stopped"),
     "--stop-after": dict(metavar="STAGE", help="stop once this stage has finished"),
@@ -208,7 +207,7 @@ def _stream_table(table: str, start: Callable, spark: SparkSession, args: Namesp
 def _query(spark: SparkSession, args: Namespace) -> None:
     result = QUERIES[args.query](spark, args.input)
     if args.output:
-        replace_parquet(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 

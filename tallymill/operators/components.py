@@ -1,15 +1,17 @@
 """Connected components of a graph of any size and diameter.
 
-This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). It reshapes each component into a star around its smallest node, in a number of passes that
-grows with the logarithm of the component's size, and never holds more edges than it was given.
+The method follows Liu and Tarjan, "Simple Concurrent Connected Components Algorithms" (2022). Each
+node takes its smallest neighbor as its parent. Then edges to a parent skip to the grandparent,
+which halves every chain, and all other edges move up to the parents of their ends. The edges never
+grow in number, and end as one star per component.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import Lookup
 from tallymill.scratch import materialize
 
 
@@ -18,39 +20,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of node ids. Nodes that name their own component are left out.
     """
-    one, other = links.columns
-    edges = materialize(
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-        .distinct()
-    )
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-
-
-def _smallest_neighbors(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbors over to its smallest neighbor."""
-    onward = _smallest_neighbors(edges).withColumnRenamed("high", "low")
-    moved = edges.join(onward, "low", "left")
-    return moved.select("high", F.coalesce("smallest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbors to the smallest of them."""
-    moved = edges.join(_smallest_neighbors(edges), "high")
-    node = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(node.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Tell whether every node with a smaller neighbor has no other edge."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    degrees = ends.groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("end") == "high").alias("is_leaf")
-    )
-    return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
+    edges = _stored_edges(links, *links.columns)
+    while True:
+        # The center of a large component ends up in most edges, so this join has to bear skew.
+        parents = Lookup(_parents(edges), ["node"], "degree")
+        if parents.table.where("is_unsettled").isEmpty():
+            return edges.toDF("node", "component")
+        for end in ("high", "low"):
+            attached = parents.attach(edges.withColumn("node", F.col(end)))
+            edges = attached.select(*edges.columns, F.col("parent").alias(f"{end}_parent"))
+        leads_to_parent = F.col("low") == F.col("high_parent")
+        moved_high = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
+        edges = _stored_edges(edges, moved_high, "low_parent")
+
+
+def _stored_edges(rows: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    ordered = rows.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    return materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """Give each node its parent. In a star, only the center has more than one edge."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+    is_unsettled = (F.col("parent") < F.col("node")) & (F.col("degree") > 1)
+    return nodes.withColumn("is_unsettled", is_unsettled)

@@ -12,6 +12,7 @@ from tallymill.operators.cleaning import named
 from tallymill.operators.summaries import heaviest
 from tallymill.sources.tables import literal_table
 
+_MERGE_BRANCHES = 512
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity)\s*\z"
@@ -44,7 +45,8 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     Values are compared as text. A blank is empty or only spaces. Of equally frequent values the
     smallest is the ``top_value``.
     """
-    counts = _cells(frame, frame.columns).groupBy("column_name", "value").count()
+    texts = [named(name).cast("string").alias(name) for name in frame.columns]
+    counts = frame.unpivot([], texts, "column_name", "value").groupBy("column_name", "value").count()
     # One weightless row per column keeps the columns of an empty table in the profile.
     seeds = literal_table(
         frame.sparkSession,
@@ -71,38 +73,32 @@ def profile_columns(frame: DataFrame) -> DataFrame:
 def frequent_values(frame: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """List the non-null values that fill at least ``share`` of the rows, with ``approx_rows``.
 
-    Tasks keep a fixed-size frequent-items sketch per column, so no values are shuffled. Counts
-    are off by less than a quarter of ``share`` of the rows: every value that reaches the share is
-    listed, and none that has less than half of it.
+    Tasks keep a fixed-size frequent-items sketch per column, so no values are shuffled, and the
+    sketches are merged in two steps, so no task receives them all. Counts are off by less than a
+    quarter of ``share`` of the rows: every value that reaches the share is listed, and none that
+    has less than half of it.
     """
-    listed, tracked = math.ceil(2 / share), math.ceil(32 / share)
+    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(32 / share))
     sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function(
-                "approx_top_k", named(name).cast("string"), F.lit(listed), F.lit(tracked)
-            ).alias("items"),
-        )
+        F.call_function("approx_top_k_accumulate", named(name).cast("string"), tracked).alias(name)
         for name in columns
     ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    items = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
-        frame.agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
-        .select("rows", F.inline("sketches"))
-        .select("rows", "column_name", F.inline("items"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("rows")))
-        .select(
-            "column_name",
-            F.col("item").alias("frequent_value"),
-            F.col("count").alias("approx_rows"),
-        )
+        frame.withColumn("_branch", F.pmod(F.spark_partition_id(), F.lit(_MERGE_BRANCHES)))
+        .groupBy("_branch")
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", [named(name) for name in columns], "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("_rows").alias("rows"), merged.alias("sketch"))
+        .select("column_name", "rows", F.inline(items).alias("frequent_value", "approx_rows"))
+        .where(F.isnotnull("frequent_value"))
+        .where(F.col("approx_rows") >= 0.75 * share * F.col("rows"))
+        .drop("rows")
     )
 
 
-def _cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    texts = [named(name).cast("string").alias(name) for name in columns]
-    return frame.unpivot([], texts, "column_name", "value")
-
-
 def _type_width(value: Column) -> Column:
     """Give the index in ``_TYPES_BY_WIDTH`` of the first type that fits; null for null."""
     integer_width = (

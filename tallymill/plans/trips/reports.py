@@ -100,7 +100,7 @@ def peak_concurrency(records: DataFrame) -> DataFrame:
     )
 
 
-def fare_quantiles(records: DataFrame, accuracy: int = 5_000) -> DataFrame:
+def fare_quantiles(records: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Estimate each pickup zone's median, 90th and 99th percentile fare from mergeable summaries.
 
     Each is a fare that occurs, whose position is off by at most ``1 / accuracy`` of the trips.

@@ -6,21 +6,16 @@ and missing fields null, extra fields dropped, nothing trimmed. Files named ``*.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymill import storage
 from tallymill.functions.text import header_names, is_blank
 from tallymill.operators.cleaning import cast_columns
 from tallymill.operators.profiling import infer_types
-
-_WILDCARD = re.compile(r"[*?\[{]")
+from tallymill.sources.patterns import Reader, file_stream, load_matching, pattern_for, source_file
 
 
 class MissingColumnsError(ValueError):
@@ -33,8 +28,12 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 
 def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
-    """Read unfamiliar CSV files: names come from the header, and types from all the values."""
-    text = _load(spark.read.format("csv").options(header=True, **options), spark, pattern)
+    """Read unfamiliar CSV files: names come from one header, and types from all the values."""
+    first_line = _leading_lines(spark, pattern).first()
+    if first_line is None:
+        raise MissingColumnsError(f"No file at {pattern} has a header.")
+    columns = spark.read.options(**options).csv(pattern_for(first_line.uri), header=True).columns
+    text = _by_position(spark, spark.read.options(**options), pattern, columns)
     types = {row.column_name: row.inferred_type for row in infer_types(text).collect()}
     return cast_columns(text, types)
 
@@ -42,15 +41,17 @@ def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
 def scan_csv(
     spark: SparkSession, pattern: str, columns: Sequence[str], **options: str
 ) -> DataFrame:
-    """Read each data line as ``file_path`` and text ``columns``, taken by position."""
-    return _by_position(spark.read, spark, pattern, columns, options)
+    """Read each data line as ``file_path`` and untyped text ``columns``, taken by position."""
+    reader = spark.read.options(**options)
+    return _by_position(spark, reader, pattern, columns).select(source_file(), "*")
 
 
 def stream_csv(
     spark: SparkSession, pattern: str, columns: Sequence[str], **options: str
 ) -> DataFrame:
     """Like :func:`scan_csv`, for files that keep arriving."""
-    return _by_position(spark.readStream, spark, pattern, columns, options)
+    reader = file_stream(spark).options(**options)
+    return _by_position(spark, reader, pattern, columns).select(source_file(), "*")
 
 
 def require_header_columns(
@@ -61,27 +62,24 @@ def require_header_columns(
     One header usually settles it; the others are read only if that one falls short. Input without
     any header lacks every column, and passes only with ``allow_empty``.
     """
-    lines = (
-        _load(spark.read.format("text"), spark, pattern)
-        .where((F.col("_metadata.file_block_start") == 0) & ~is_blank("value"))
-        .select("value", F.col("_metadata.file_path").alias("file_path"))
-    )
+    lines = _leading_lines(spark, pattern)
     missing = _absent_names(lines.limit(1), columns)
     if not missing or (allow_empty and lines.isEmpty()):
         return
     headers = (
         lines.withColumn("line_order", F.monotonically_increasing_id())
-        .groupBy("file_path")
+        .groupBy("uri")
         .agg(F.min_by("value", "line_order").alias("value"))
     )
     if missing := _absent_names(headers, missing):
         raise MissingColumnsError(f"No file at {pattern} has the columns {', '.join(missing)}.")
 
 
-def percent_decode(column: Column) -> Column:
-    """Decode the ``%XX`` escapes of a URI path, in which a plus sign stands for itself."""
-    decoded = F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
-    return F.when(column.contains("%"), decoded).otherwise(column)
+def _leading_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Give the non-blank lines in the first block of each file, with the file's ``uri``."""
+    lines = load_matching(spark, spark.read.format("text"), pattern)
+    leading = lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank("value"))
+    return leading.select("value", F.col("_metadata.file_path").alias("uri"))
 
 
 def _absent_names(headers: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -92,31 +90,7 @@ def _absent_names(headers: DataFrame, columns: Sequence[str]) -> list[str]:
 
 
 def _by_position(
-    reader: DataFrameReader | DataStreamReader,
-    spark: SparkSession,
-    pattern: str,
-    columns: Sequence[str],
-    options: dict[str, str],
+    spark: SparkSession, reader: Reader, pattern: str, columns: Sequence[str]
 ) -> DataFrame:
-    reader = reader.format("csv").schema(text_schema(columns)).options(header=True, **options)
-    file_path = percent_decode(F.col("_metadata.file_path")).alias("file_path")
-    return _load(reader, spark, pattern).select(file_path, *columns)
-
-
-def _load(
-    reader: DataFrameReader | DataStreamReader, spark: SparkSession, pattern: str
-) -> DataFrame:
-    """Load the visible files that match ``pattern``.
-
-    When only the file name has wildcards, the folder is listed once instead of looking up every
-    match. The recursive lookup keeps a subfolder such as ``day=1`` from being taken for a
-    partition, which would hide the files beside it. The filter prunes whole files unread.
-    """
-    folder, _, name = pattern.rpartition("/")
-    if not folder or _WILDCARD.search(folder) or not _WILDCARD.search(name):
-        return reader.load(pattern)
-    folder_path = urlparse(storage.to_uri(spark, folder + "/")).path.rstrip("/")
-    file_name = F.col("_metadata.file_name")
-    in_folder = F.col("_metadata.file_path").endswith(F.concat(F.lit(f"{folder_path}/"), file_name))
-    files = reader.options(pathGlobFilter=name, recursiveFileLookup=True).load(folder + "/")
-    return files.where(in_folder & ~file_name.startswith("_"))
+    csv_reader = reader.format("csv").schema(text_schema(columns)).option("header", True)
+    return load_matching(spark, csv_reader, pattern)

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import csv_tokens, csv_value, header_names, is_blank
-from tallymill.sources.csv_files import percent_decode
+from tallymill.sources.patterns import load_matching, source_file
 
 # A byte order mark, blank lines, and then the first line with anything on it.
 _HEADER_LINE = r"\A\uFEFF?+(?:[^\S\n]*+\n)*+([^\n]*?)\r?(?:\n|\z)"
 
 
 def read_csv_texts(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """Read the files that match any of ``patterns``, one row each. A file may hold up to 2 GiB."""
-    return spark.read.text(list(patterns), wholetext=True).select(
-        percent_decode(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("value").alias("content"),
-    )
+    """Read the files that match each of ``patterns``, one row per file of up to 2 GiB."""
+    matches = [
+        load_matching(spark, spark.read.format("text").option("wholetext", True), pattern)
+        for pattern in patterns
+    ]
+    columns = source_file(), F.col("value").alias("content")
+    return reduce(DataFrame.union, (files.select(*columns) for files in matches))
 
 
 def header_drift(files: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from tallymill.scratch import materialize
 from tallymill.sources.csv_files import text_schema
 from tallymill.sources.packaging import Packaging, data_blocks, examine
+from tallymill.sources.patterns import load_matching
 
 LINES_PER_TASK = 250_000
 
 
 def read_download_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read files in storage, of up to 2 GiB each, as downloads fetched when last modified."""
-    files = spark.read.format("binaryFile").load(pattern)
+    files = load_matching(spark, spark.read.format("binaryFile"), pattern)
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill import storage
 from tallymill.scratch import new_folder
-from tallymill.sources.csv_files import percent_decode
+from tallymill.sources.patterns import percent_decode
 
 
 def csv_files_in(files: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -30,7 +30,8 @@ def restore_files(files: DataFrame, root: str) -> None:
     attempt of the task sees half of it. Characters that Hadoop paths cannot hold are
     percent-encoded; :func:`stored_path` undoes that.
     """
-    root_uri = quote(storage.to_uri(files.sparkSession, root), safe="%/:@")
+    hadoop_uri = quote(storage.to_uri(files.sparkSession, root), safe="%/:@")
+    root_uri = re.sub(r"\As3[an]:", "s3:", hadoop_uri)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)

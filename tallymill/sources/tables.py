@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallymill import storage
 from tallymill.schemas import INPUT_SCHEMAS
+from tallymill.sources.patterns import file_stream
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -29,7 +30,7 @@ def read_input_at(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
     """Follow a folder in which Parquet files with the rows of an input table arrive."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options).parquet(folder)
+    return file_stream(spark).schema(INPUT_SCHEMAS[table]).options(**options).parquet(folder)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -75,5 +75,9 @@ def start_zone_demand(
     )
     windows = counts.select(as_wall_clock("window.start").alias("window_start"), "*").drop("window")
     demand = upsert_updates(windows, ["window_start", "pu_location_id"], root, "windows", interval)
-    untimely = append_rows(trips.where(~is_timely).drop("pickup"), root, "untimely", interval)
+    try:
+        untimely = append_rows(trips.where(~is_timely).drop("pickup"), root, "untimely", interval)
+    except Exception:
+        demand.stop()
+        raise
     return StreamingJob([*demand.queries, *untimely.queries], demand.result)

@@ -105,5 +105,6 @@ def test_jobs_on_files_write_their_output(tmp_path, job):
 def test_any_query_can_be_shown_or_stored(spark, sample_dir, tmp_path, capsys):
     assert run("query", "yearly_sales_summary", sample_dir) == 0
     assert "avg_global_sales" in capsys.readouterr().out
-    assert run("query", "check_suite", sample_dir, "--output", tmp_path) == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 7
+    assert run("query", "check_suite", sample_dir, "--output", tmp_path / "report") == 0
+    assert run("query", "yearly_count", sample_dir, "--output", tmp_path / "report") == 1
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 7

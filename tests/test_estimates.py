@@ -5,7 +5,9 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.operators.profiling import frequent_values
 from tallymill.plans.sales import queries as sales
 from tallymill.plans.trips import queries as trips
 from tallymill.statements import expand, statement
@@ -39,6 +41,15 @@ def test_frequent_values_are_all_found_and_rare_ones_left_out(spark, data_dir):
         assert abs(estimate - exact[key]) <= 0.0025 * len(rows)
 
 
+def test_frequent_values_stand_out_among_more_values_than_a_sketch_holds(spark):
+    step = F.col("id") % 1000
+    value = F.when(step < 10, "at the share").when(step < 14, "too rare").when(step < 50, None)
+    value = value.when(F.col("id") < 9000, "in one task").otherwise(F.col("id").cast("string"))
+    table = spark.range(0, 400_000, numPartitions=20).select(value.alias("x"))
+    listed = {row.frequent_value: row.approx_rows for row in frequent_values(table, ["x"]).collect()}
+    assert listed == pytest.approx({"at the share": 4000, "in one task": 8550}, abs=1000)
+
+
 def test_fare_quantiles_are_fares_near_their_position(spark, data_dir):
     sql = """
         SELECT pu_location_id, list(fare_amount ORDER BY fare_amount) FROM taxi_trips

@@ -32,8 +32,9 @@ def test_file_folder_or_pattern_of_gzip_files(spark, tmp_path, pattern):
 
 
 def test_unfamiliar_files_get_names_and_types(spark, tmp_path):
-    write_files(tmp_path, {"1.csv": "id;net.price;year\n1;2;2006\n"})
-    write_files(tmp_path, {"2.csv": "id;net.price;year\n2;2.5;N/A\n"})
+    write_files(tmp_path, {"[1] 100%.csv": "id;net.price;year\n1;2;2006\n"})
+    write_files(tmp_path, {"{2}.csv": "id;net.price;year\n2;2.5;N/A\n"})
+    write_files(tmp_path, {"old/larger.csv": "other;names\n" * 100})
     table = csv_files.read_csv(spark, f"{tmp_path}/*.csv", sep=";")
     assert table.dtypes == [("id", "int"), ("net.price", "double"), ("year", "string")]
     assert_same_rows(table, [(1, 2.0, "2006"), (2, 2.5, "N/A")])

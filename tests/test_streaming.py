@@ -1,5 +1,6 @@
 """Streaming jobs under other batch boundaries, reversed arrival, and crashes inside a batch."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -90,6 +91,8 @@ def test_files_that_land_during_a_stop_are_taken_once(spark, tmp_path):
     write_files(tmp_path / "raw", {"a.csv": sheet, "old/x.csv": sheet})
     assert catch_up() == ["a.csv"] * 2
     write_files(tmp_path / "raw", {"b.csv": sheet, "c.csv": sheet, "d.txt": sheet})
+    years_ago = 1_500_000_000
+    os.utime(tmp_path / "raw" / "c.csv", (years_ago, years_ago))
     assert catch_up() == catch_up() == ["a.csv"] * 2 + ["b.csv"] * 2 + ["c.csv"] * 2
 
 
