@@ -120,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("sales-publish", "publish the newest download that passes", _publish, "input", "output")
     add("sales-by-header", "clean files of differing layouts", _by_header, "patterns", "output")
     compact = partial(_on_csv_files, sales.compact_sales)
-    add("sales-compact", "clean CSV files into a table laid out by year", compact, "input", "output")
+    add("sales-compact", "clean CSV files into one folder per year", compact, "input", "output")
 
     for name, purpose, table, job in [
         ("sales-quarantine", "set dropped rows aside", "title_sales", sales.quarantine_sales),

@@ -11,7 +11,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill import storage
 from tallymill.jobs import daily_sheets, sales, trips
 from tallymill.jobs.feed import Feed
 from tallymill.jobs.lake import Lake
@@ -235,7 +234,8 @@ def _lake_with_sheet(spark: SparkSession, data_dir: str) -> Lake:
 
 def _ingest(feed: Feed, downloads: DataFrame) -> DataFrame:
     spark = downloads.sparkSession
-    return read_with_origin(spark, feed.ingest(downloads, Lake.in_scratch(spark)), feed.packaging.columns)
+    pattern = feed.ingest(downloads, Lake.in_scratch(spark))
+    return read_with_origin(spark, pattern, feed.packaging.columns)
 
 
 def _checked_summary(feed: Feed, lake: Lake, report: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 -- The non-blank lines of each stored file, numbered from 0 for the header, split into fields.
 WITH split AS (
-    SELECT file_path, regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS texts
+    SELECT
+        file_path,
+        regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS texts
     FROM sales_files
 ),
 lines AS (SELECT file_path, unnest(texts) AS line, generate_subscripts(texts, 1) AS i FROM split)

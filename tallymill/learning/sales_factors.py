@@ -77,8 +77,9 @@ def _fit_with_vector(cells: DataFrame, markets: Sequence[Row], sweeps: int) -> D
 
     factor, genre_factors = F.lit(1.0), np.ones(len(markets))
     for _ in range(sweeps):
-        rated = publishers.select(factor.alias("factor"), "cells").select("factor", F.inline("cells"))
-        weighted = rated.groupBy("market").agg(F.sum(F.col("games") * F.col("factor")))
+        rated = publishers.select(factor.alias("factor"), "cells")
+        rated_cells = rated.select("factor", F.inline("cells"))
+        weighted = rated_cells.groupBy("market").agg(F.sum(F.col("games") * F.col("factor")))
         exposure = np.array([games for _, games in sorted(weighted.collect())], float)
         platform_factors = balance("platform", exposure * genre_factors)
         genre_factors = balance("genre", exposure * platform_factors)

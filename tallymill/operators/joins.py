@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.layout import shuffle_partitions
 from tallymill.scratch import materialize
 
 ROWS_PER_TASK = 250_000
@@ -47,7 +48,7 @@ class Lookup:
             .orderBy(F.desc("weight"))
             .take(MAX_HOT_KEYS)
         )
-        partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(table.sparkSession)
         self.table = stored.drop(weight)
         self.keys = list(keys)
         self._hot_hashes = [key.key_hash for key in hot]

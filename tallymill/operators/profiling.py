@@ -46,7 +46,8 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     smallest is the ``top_value``.
     """
     texts = [named(name).cast("string").alias(name) for name in frame.columns]
-    counts = frame.unpivot([], texts, "column_name", "value").groupBy("column_name", "value").count()
+    cells = frame.unpivot([], texts, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     # One weightless row per column keeps the columns of an empty table in the profile.
     seeds = literal_table(
         frame.sparkSession,

@@ -135,7 +135,7 @@ class Snapshots:
         return history.where(F.col("valid_from") < date).withColumn("valid_to", closed_earlier)
 
     def merge(self, current: DataFrame | None, rows: DataFrame) -> DataFrame:
-        """Fold snapshot rows into a table of each key's newest row, ``first_seen`` and ``last_seen``.
+        """Fold rows into a table of each key's newest row, ``first_seen`` and ``last_seen``.
 
         The result is the same whatever the order of the batches, and if one is merged twice.
         """

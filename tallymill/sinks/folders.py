@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
+from tallymill.operators.layout import rebalance
 from tallymill.sources.csv_files import scan_csv
 
 
@@ -42,10 +43,10 @@ def require_complete(spark: SparkSession, folder: str) -> None:
 def replace_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace ``folder`` with the rows of ``frame`` and return them as stored.
 
-    A partitioned output is first regrouped by its partition columns. Adaptive execution merges
-    small groups and splits large ones, which gives few files of even size however skewed they are.
+    A partitioned output is first regrouped by its partition columns, which gives each partition
+    few files of even size, however skewed the partitions are.
     """
-    rows = frame.hint("rebalance", *partition_by) if partition_by else frame
+    rows = rebalance(frame, partition_by) if partition_by else frame
     writer(rows, "overwrite").partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(frame.columns)
 

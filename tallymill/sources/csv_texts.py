@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import csv_tokens, csv_value, header_names, is_blank
+from tallymill.operators.layout import rebalance
 from tallymill.sources.patterns import load_matching, source_file
 
 # A byte order mark, blank lines, and then the first line with anything on it.
@@ -61,9 +62,8 @@ def rows_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("file_path", "content", positions.alias("positions"))
         .select("file_path", "positions", F.explode(body_lines).alias("line"))
         .where(~is_blank("line"))
-        .hint("rebalance")
     )
-    tokens = lines.select("file_path", "positions", csv_tokens("line").alias("tokens"))
+    tokens = rebalance(lines).select("file_path", "positions", csv_tokens("line").alias("tokens"))
     fields = [
         csv_value(F.get("tokens", F.col("positions")[index] - 1)).alias(name)
         for index, name in enumerate(columns)

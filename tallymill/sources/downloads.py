@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.layout import rebalance
 from tallymill.scratch import materialize
 from tallymill.sources.csv_files import text_schema
 from tallymill.sources.packaging import Packaging, data_blocks, examine
@@ -95,7 +96,7 @@ def current_rows(
         .mapInArrow(unpack_batches, "file_name string, block string")
     )
     if not examined.where(F.col("data_lines") > lines_per_task).isEmpty():
-        blocks = blocks.hint("rebalance")
+        blocks = rebalance(blocks)
     lines = blocks.select("file_name", F.explode(F.split("block", "\n")).alias("line"))
     fields = F.from_csv("line", text_schema(packaging.columns).toDDL())
     return lines.select("file_name", fields.alias("fields")).select("file_name", "fields.*")

@@ -1,4 +1,4 @@
-"""Small input tables full of edge cases. Every value, damaged ones too, is made up for the tests."""
+"""Input tables full of edge cases. Every value, damaged ones too, is made up for the tests."""
 
 import datetime
 import gzip
@@ -70,7 +70,7 @@ def _title(chance):
 
 
 def _snapshots(chance):
-    """Titles drift, vanish and return. Day 4 is missed, 3 passes its checks, and 7 stages nothing."""
+    """Titles drift, vanish and return. Day 4 is missed, 3 passes its checks, 7 stages nothing."""
     titles = [{**_title(chance), "rank": rank} for rank in range(60)]
     lines = []
     for number in (1, 2, 3, 5, 6, 7, 8, 9, 10):
@@ -93,10 +93,11 @@ def _snapshots(chance):
 
 def _trips(chance):
     """Trips on a half-hour grid, so that many touch, around a night on which clocks change."""
+    first_days = ["2024-01-31", "2024-03-09", "2024-03-09", "2024-03-24", "2071-06-09"]
     records = []
     for record_id in range(700):
-        start = chance.choice(["2024-01-31", "2024-03-09", "2024-03-09", "2024-03-24", "2071-06-09"])
-        pickup = at(start) + datetime.timedelta(minutes=30 * chance.randrange(100))
+        start = at(chance.choice(first_days))
+        pickup = start + datetime.timedelta(minutes=30 * chance.randrange(100))
         seconds = chance.choice([-60, 0, 1, 600, 1800, 1800, 3600, 10800, 86400, 86401, 10**7])
         dropoff = pickup + datetime.timedelta(seconds=seconds)
         delay = chance.choice([-1, 0, 600, 7200, 7200, 86400, 86400.5, 40 * 86400])

@@ -30,8 +30,8 @@ def test_transform_needs_exactly_two_paths(capsys, job, arguments):
 
 
 def test_package_runs_as_a_module():
-    command = [sys.executable, "-m", "tallymill"]
-    process = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=60)
+    command, project = [sys.executable, "-m", "tallymill"], Path(__file__).parents[1]
+    process = subprocess.run(command, cwd=project, capture_output=True, timeout=60)
     assert process.returncode == 2
     assert b"usage: tallymill" in process.stderr
 

@@ -46,7 +46,7 @@ def test_frequent_values_stand_out_among_more_values_than_a_sketch_holds(spark):
     value = F.when(step < 10, "at the share").when(step < 14, "too rare").when(step < 50, None)
     value = value.when(F.col("id") < 9000, "in one task").otherwise(F.col("id").cast("string"))
     table = spark.range(0, 400_000, numPartitions=20).select(value.alias("x"))
-    listed = {row.frequent_value: row.approx_rows for row in frequent_values(table, ["x"]).collect()}
+    listed = {value: rows for _, value, rows in frequent_values(table, ["x"]).collect()}
     assert listed == pytest.approx({"at the share": 4000, "in one task": 8550}, abs=1000)
 
 

@@ -54,7 +54,7 @@ def test_parse_time_is_exact_and_ignores_daylight_saving(assert_maps):
     valid = ["2024-02-29 23:59:59", "2024-03-10 02:30:00", "1500-01-01 00:00:00"]
     invalid = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-01-01"]
     invalid += ["2024-01-01T10:00:00", "2024-01-01 10:00:00.5", "2024-01-01 10:00:00\n", None]
-    assert_maps(times.parse_time("text"), {time: at(time) for time in valid} | dict.fromkeys(invalid))
+    assert_maps(times.parse_time("text"), {t: at(t) for t in valid} | dict.fromkeys(invalid))
 
 
 def test_parse_date_takes_other_formats(assert_maps):

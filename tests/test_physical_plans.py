@@ -23,7 +23,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "query", [sales.stage_sales, sales.check_not_null, sales.regional_sum_mismatches, trips.stage_trips]
+    "query",
+    [sales.stage_sales, sales.check_not_null, sales.regional_sum_mismatches, trips.stage_trips],
 )
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(spark, sample_dir, plan_of, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query(spark, sample_dir)))

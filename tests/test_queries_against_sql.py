@@ -99,5 +99,5 @@ def test_streaming_deduplication_passes_on_one_record_of_each_trip(spark, data_d
     distinct = "SELECT DISTINCT * EXCLUDE (record_id, received_at) FROM ${records_with_passengers}"
     assert_matches_sql(passed_on.drop("record_id"), expand(distinct), data_dir)
     ids = [row.record_id for row in passed_on.collect()]
-    records = f"SELECT * EXCLUDE (received_at) FROM taxi_trips WHERE record_id IN (FROM unnest({ids}))"
+    records = f"SELECT * EXCLUDE (received_at) FROM taxi_trips WHERE record_id IN {ids}"
     assert_matches_sql(passed_on, records, data_dir)

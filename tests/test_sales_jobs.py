@@ -154,6 +154,7 @@ def test_compaction_leaves_one_folder_per_current_year(spark, tmp_path):
     write_files(tmp_path, {"old/a.csv": OTHER_SHEET, "new/a.csv": SHEET, "new/b.csv": SHEET})
     sales.compact_sales(spark, f"{tmp_path}/old/*.csv", f"{tmp_path}/out")
     inventory = sales.compact_sales(spark, f"{tmp_path}/new/*.csv", f"{tmp_path}/out")
-    assert_same_rows(inventory, [(2006, 4, 2, 22.5, 1), (2007, 6, 2, 6.0, 1), (2008, 2, 2, None, 1)])
+    years = [(2006, 4, 2, 22.5, 1), (2007, 6, 2, 6.0, 1), (2008, 2, 2, None, 1)]
+    assert_same_rows(inventory, years)
     folders = [path.parent.name for path in data_files(tmp_path / "out")]
     assert folders == ["Year=2006", "Year=2007", "Year=2008"]
