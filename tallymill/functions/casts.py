@@ -1,8 +1,12 @@
-"""Casts that turn unreadable text into null, whether or not ANSI mode is on."""
+"""Casts that turn unreadable text into null, whether or not ANSI mode is on.
+
+They run on every value of a feed, so ordinary values take a first branch without any pattern.
+"""
 
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +28,13 @@ def lenient_int(column: Column | str) -> Column:
     Exponents, digits outside ASCII, overflow and other text give null.
     """
     text = as_column(column).cast("string")
+    as_int = text.try_cast("int")
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(_DIGITS_AND_FRACTION), whole_part).when(text.rlike(_FRACTION_ONLY), 0)
+    return (
+        F.when((F.octet_length(text) == 4) & (as_int >= 1000), as_int)
+        .when(text.rlike(_DIGITS_AND_FRACTION), whole_part)
+        .when(text.rlike(_FRACTION_ONLY), 0)
+    )
 
 
 def lenient_float(column: Column | str) -> Column:
@@ -36,7 +45,8 @@ def lenient_float(column: Column | str) -> Column:
 def lenient_cast(column: Column | str, numeric_type: str) -> Column:
     """Read a number of the given type, ignoring outer white space; null if it doesn't fit."""
     text = as_column(column).cast("string")
-    return F.when(~text.rlike(_CONTROL_CHARACTER), text.try_cast(numeric_type))
+    is_unpadded = text.between("!", "~") & F.lit(string.digits).contains(text.substr(-1, 1))
+    return F.when(is_unpadded | ~text.rlike(_CONTROL_CHARACTER), text.try_cast(numeric_type))
 
 
 def is_finite(column: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.casts import finite
+from tallymill.operators.cleaning import compute_once
 from tallymill.plans.sales.models import REGIONAL_FIGURES, REGIONS
 from tallymill.scratch import materialize
 
@@ -21,7 +22,8 @@ Center = Sequence[float]
 def regional_shares(staged: DataFrame) -> DataFrame:
     """Give the four regional shares of each release whose figures are finite and not negative."""
     total = reduce(add, map(F.col, REGIONAL_FIGURES))
-    usable = staged.where((F.least(*REGIONAL_FIGURES) >= 0) & (finite(total) > 0))
+    is_usable = (F.least(*REGIONAL_FIGURES) >= 0) & (finite(total) > 0)
+    usable = compute_once(staged, REGIONAL_FIGURES).where(is_usable)
     shares = [
         (F.col(figure) / total).alias(share)
         for figure, share in zip(REGIONAL_FIGURES, SHARES, strict=True)

@@ -36,6 +36,18 @@ def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.withColumns({name: named(name).cast(target) for name, target in types.items()})
 
 
+def compute_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give the same rows, but make later filters use the values of these derived ``columns``.
+
+    Spark moves a filter towards the scan by copying the definition of a column into every place
+    that mentions it. For parsed or cast text that multiplies the work, and can make the generated
+    code too large for the JVM to compile. No filter moves past the generator used here.
+    """
+    others = [named(name) for name in frame.columns if name not in columns]
+    values = F.inline(F.array(F.struct(*map(named, columns))))
+    return frame.select(*others, values).select(*map(named, frame.columns))
+
+
 @dataclass(frozen=True)
 class Staging:
     """A model that picks, renames and casts columns, usable on a DataFrame or as a SQL view.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.casts import is_finite, lenient_float, lenient_int
+from tallymill.operators.cleaning import compute_once
 from tallymill.operators.joins import Lookup
 from tallymill.operators.ordering import BIGINT_BANDS, magnitude_bands, running_totals
 from tallymill.plans.sales.models import FIGURES, REGIONAL_FIGURES
@@ -38,7 +39,7 @@ def cast_losses(raw: DataFrame) -> DataFrame:
 def regional_mismatches(staged: DataFrame, tolerance: float = ROUNDING_GAP) -> DataFrame:
     """List the rows whose five finite figures leave a ``gap`` between regions and global sales."""
     regional_sales = reduce(add, map(F.col, REGIONAL_FIGURES))
-    gaps = staged.select(
+    gaps = compute_once(staged, FIGURES).select(
         "rank",
         "name",
         "platform",

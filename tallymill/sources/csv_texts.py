@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import csv_tokens, csv_value, header_names, is_blank
+from tallymill.operators.cleaning import compute_once
 from tallymill.operators.layout import rebalance
 from tallymill.sources.patterns import load_matching, source_file
 
@@ -68,7 +69,7 @@ def rows_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         csv_value(F.get("tokens", F.col("positions")[index] - 1)).alias(name)
         for index, name in enumerate(columns)
     ]
-    return tokens.select("file_path", *fields)
+    return compute_once(tokens.select("file_path", *fields), columns)
 
 
 def _with_header_names(files: DataFrame) -> DataFrame:

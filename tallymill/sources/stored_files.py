@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -35,6 +36,7 @@ def restore_files(files: DataFrame, root: str) -> None:
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
+        make_folder = functools.cache(file_system.create_dir)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
                 parts = re.sub(r"[%:\x00-\x1f]", lambda found: quote(found[0]), path).split("/")
@@ -42,7 +44,7 @@ def restore_files(files: DataFrame, root: str) -> None:
                     raise ValueError(f"{path!r} does not name a file under the target folder.")
                 folder = "/".join([base, *parts[:-1]])
                 draft = f"{folder}/.{uuid.uuid4().hex}"
-                file_system.create_dir(folder)
+                make_folder(folder)
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 file_system.move(draft, f"{folder}/{parts[-1]}")

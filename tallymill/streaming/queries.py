@@ -19,7 +19,7 @@ from tallymill.sources.tables import input_path, read_input, stream_input
 from tallymill.streaming import sales, trips
 from tallymill.streaming.outputs import StreamingJob
 from tallymill.streaming.replay import DELIVERIES, replay
-from tallymill.streaming.settings import many_small_files
+from tallymill.streaming.settings import many_small_files, state_per_core
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,14 @@ def _replay_table(
     Otherwise they are landed anew in order of arrival, or of rank where none is recorded.
     """
     rows, root = read_input(spark, data_dir, table), new_folder(spark, "stream")
+
+    def start_on(folder: str, **options: str) -> StreamingJob:
+        with state_per_core(spark):
+            return start(stream_input(spark, folder, table, **options), root)
+
     if not in_order and (files := len(rows.inputFiles())) >= DELIVERIES:
-        batch_size = {"maxFilesPerTrigger": str(math.ceil(files / DELIVERIES))}
-        job = start(stream_input(spark, input_path(data_dir, table), table, **batch_size), root)
+        files_per_batch = str(math.ceil(files / DELIVERIES))
+        job = start_on(input_path(data_dir, table), maxFilesPerTrigger=files_per_batch)
         job.wait()
         return job.result()
 
@@ -93,5 +98,5 @@ def _replay_table(
         rows,
         arrival=epoch_seconds("received_at") if has_arrivals else F.zeroifnull("rank"),
         land=lambda part: part.write.mode("append").parquet(landing),
-        start=lambda: start(stream_input(spark, landing, table), root),
+        start=lambda: start_on(landing),
     )

@@ -27,21 +27,21 @@ def assert_maps(request, spark, configure):
 def test_lenient_int(assert_maps):
     readable = {"2007": 2007, "2007.9": 2007, " +2007\t": 2007, "2007.": 2007, "-1.9": -1}
     readable |= {".5": 0, "-.5": 0, "0" * 30 + "7": 7, "2006." + "9" * 30: 2006}
-    readable |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
+    readable |= {"20.5": 20, "+999": 999, "2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
     unreadable = ["N/A", "", " ", ".", "-", "2e3", "2.0e3", "2147483648", "20 07", "1.2.3", None]
-    unreadable += ["\uff12\uff10\uff10\uff17", "2007\u00a0", "2007\u2028", "2007\x00"]
+    unreadable += ["\uff12\uff10\uff10\uff17", "2007\u00a0", "2007\u2028", "2007\x00", "200\x00"]
     assert_maps(casts.lenient_int("text"), readable | dict.fromkeys(unreadable))
 
 
 def test_lenient_float(assert_maps):
     readable = {"41.49": 41.4900016784668, " 1.5\t": 1.5, "25e-2": 0.25, "-.5": -0.5, "2.": 2.0}
     readable |= {"NaN": math.nan, "-Infinity": -math.inf, "1e50": math.inf}
-    unreadable = ["1,25", "-", "", " ", "<0.01", "1m", "1e", "\x011", "\uff11", None]
+    unreadable = ["1,25", "-", "", " ", "<0.01", "1m", "1e", "\x011", "1\x01", "\uff11", None]
     assert_maps(casts.lenient_float("text"), readable | dict.fromkeys(unreadable))
 
 
 def test_lenient_cast_takes_no_fraction_for_an_integer(assert_maps):
-    values = {"-7": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None, "x": None}
+    values = {"-7": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None, "7\x7f": None}
     assert_maps(casts.lenient_cast("text", "bigint"), values)
 
 

@@ -10,6 +10,8 @@ from tallymill.plans.sales import queries as sales
 from tallymill.plans.trips import queries as trips
 
 BATCH_QUERIES = [name for name in QUERIES if not name.startswith("stream_")]
+# The JVM only interprets a method with more bytecode than this.
+JIT_LIMIT_BYTES = 8000
 
 
 @pytest.fixture
@@ -52,13 +54,20 @@ def test_top_titles_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_no_stored_step_or_result_pairs_all_rows(spark, awkward_dir, plan_of, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def explain_and_write(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df, "simple"))
+def test_no_step_pairs_all_rows_or_is_too_large_to_compile(
+    spark, awkward_dir, plan_of, configure, monkeypatch, name
+):
+    # Adaptive plans show their generated code only after they have run.
+    configure("spark.sql.adaptive.enabled", "false")
+    steps, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        steps.append(writer._df)
         write(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    plans.append(plan_of(QUERIES[name](spark, awkward_dir), "simple"))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    steps.append(QUERIES[name](spark, awkward_dir))
+    for step in steps:
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(step, "simple"))
+        method_sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(step, "codegen"))
+        assert all(0 < int(size) <= JIT_LIMIT_BYTES for size in method_sizes), method_sizes
