@@ -11,6 +11,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from tallymill.jobs.feed import Feed
 from tallymill.jobs.lake import Lake
 from tallymill.jobs.stages import Run
 from tallymill.operators.checks import ChecksFailedError, enforce
-from tallymill.schemas import DOWNLOAD_SCHEMA, SHEET_COLUMNS
+from tallymill.schemas import DOWNLOAD_SCHEMA, INPUT_SCHEMAS, SHEET_COLUMNS
 from tallymill.sources.csv_files import stream_csv
 from tallymill.sources.csv_texts import read_csv_texts
 from tallymill.sources.downloads import read_download_files
@@ -31,18 +32,21 @@ from tallymill.streaming.settings import many_small_files
 
 logger = logging.getLogger(__name__)
 
-Handler = Callable[[SparkSession, Namespace], object]
-
 _ARGUMENTS = {
-    "input": dict(help="path of the input"),
-    "output": dict(help="folder to write to"),
-    "root": dict(help="folder that holds the feed's layers"),
-    "patterns": dict(nargs="+", help="path patterns of CSV files"),
+    **{table: dict(help=f"path of the {table} table") for table in INPUT_SCHEMAS},
+    "cleaned": dict(help="Parquet folder written by the transform job"),
+    "data_dir": dict(help="folder of input tables"),
+    "downloads": dict(help="path of a table of downloads, or with --files a pattern of files"),
+    "input_path": dict(help="CSV file, folder or path pattern"),
+    "input_paths": dict(nargs="+", help="CSV files, folders or path patterns"),
+    "landing": dict(help="folder in which Parquet files arrive"),
+    "output_path": dict(help="folder that belongs to this job"),
     "query": dict(choices=sorted(QUERIES), metavar="query", help="one of: %(choices)s"),
+    "root": dict(help="folder under which the outputs are kept"),
     "--append": dict(action="store_true", help="add to the table instead of replacing it"),
     "--database": dict(help="catalog database; by default named after the root folder"),
     "--date": dict(type=datetime.date.fromisoformat, help="day to load; by default the newest"),
-    "--files": dict(action="store_true", help="input is a pattern of files, not a table of them"),
+    "--files": dict(action="store_true", help="read the downloads as files in storage"),
     "--interval": dict(help="keep running with this trigger interval, such as '1 minute'"),
     "--max-files": dict(type=int, default=1000, help="most files per batch (%(default)s)"),
     "--output": dict(help="new Parquet folder for the result; else its first rows are shown"),
@@ -52,6 +56,14 @@ _ARGUMENTS = {
 }
 _LAKE = ("root", "--database")
 _RUN = ("--run-id", "--stop-after", "--retry-delay")
+_STREAM = ("root", "--interval", "--max-files")
+
+
+class _Command(NamedTuple):
+    name: str
+    purpose: str
+    arguments: Sequence[str]
+    handler: Callable[[SparkSession, Namespace], object]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -79,99 +91,110 @@ def build_parser() -> argparse.ArgumentParser:
     """Describe every job and its arguments."""
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-
-    def add(name: str, purpose: str, handler: Handler, *arguments: str) -> None:
-        job = jobs.add_parser(name, help=purpose, description=purpose)
-        job.set_defaults(handler=handler)
-        for argument in arguments:
+    for command in _commands():
+        job = jobs.add_parser(command.name, help=command.purpose, description=command.purpose)
+        job.set_defaults(handler=command.handler)
+        for argument in command.arguments:
             job.add_argument(argument, **_ARGUMENTS[argument])
-
-    for feed, transform, refresh in [
-        (sales.SALES, sales.transform_sales, sales.refresh_sales),
-        (trips.TRIPS, trips.transform_trips, trips.refresh_trips),
-    ]:
-        add(
-            f"{feed.name}-refresh",
-            "run every stage, from downloads to the checked summary",
-            partial(_refresh, refresh),
-            *("input", *_LAKE, "--files", *_RUN),
-        )
-        add(
-            f"{feed.name}-ingest",
-            "unpack downloads into the raw zone and print its path pattern",
-            partial(_ingest, feed),
-            *("input", *_LAKE, "--files"),
-        )
-        add(
-            f"{feed.name}-transform",
-            "clean the CSV files that match a pattern into Parquet",
-            partial(_on_csv_files, transform),
-            *("input", "output"),
-        )
-        add(
-            f"{feed.name}-load",
-            "load a cleaned Parquet folder into the warehouse table",
-            partial(_load, feed),
-            *("input", *_LAKE, "--append"),
-        )
-        add(f"{feed.name}-models", "publish and check the models", partial(_models, feed), *_LAKE)
-
-    add("sales-daily", "refresh from one daily download", _daily, "input", *_LAKE, "--date", *_RUN)
-    add("sales-publish", "publish the newest download that passes", _publish, "input", "output")
-    add("sales-by-header", "clean files of differing layouts", _by_header, "patterns", "output")
-    compact = partial(_on_csv_files, sales.compact_sales)
-    add("sales-compact", "clean CSV files into one folder per year", compact, "input", "output")
-
-    for name, purpose, table, job in [
-        ("sales-quarantine", "set dropped rows aside", "title_sales", sales.quarantine_sales),
-        ("sales-merge", "merge lines into the titles", "title_snapshots", daily_sheets.merge_batch),
-        ("sales-history", "extend the history", "title_snapshots", daily_sheets.update_history),
-        ("trips-dedup", "remove records sent again", "taxi_trips", trips.deduplicate_trips),
-        ("trips-incremental", "load new months of arrivals", "taxi_trips", trips.load_new_batches),
-    ]:
-        add(name, purpose, partial(_on_table, table, job), "input", "output")
-
-    streaming = ("input", "output", "--interval", "--max-files")
-    add("stream-sales-files", "clean CSV files as they land", _stream_files, *streaming)
-    for name, result, table, start in [
-        ("sales-summary", "the yearly summary", "title_sales", sales_streams.start_yearly_summary),
-        ("sales-titles", "the titles", "title_snapshots", sales_streams.start_current_titles),
-        ("sales-checks", "the violations", "title_snapshots", sales_streams.start_daily_checks),
-        ("trips-summary", "the daily summary", "taxi_trips", trip_streams.start_daily_summary),
-        ("trips-dedup", "the distinct trips", "taxi_trips", trip_streams.start_deduplication),
-        ("trips-demand", "the demand per zone", "taxi_trips", trip_streams.start_zone_demand),
-    ]:
-        purpose = f"keep {result} current as Parquet files land"
-        add(f"stream-{name}", purpose, partial(_stream_table, table, start), *streaming)
-
-    add("query", "run a query on a folder of input tables", _query, "query", "input", "--output")
     return parser
 
 
+def _commands() -> list[_Command]:
+    return [
+        *_feed_commands(sales.SALES, sales.transform_sales, sales.refresh_sales),
+        *_feed_commands(trips.TRIPS, trips.transform_trips, trips.refresh_trips),
+        _command("sales-daily", ["title_snapshots", *_LAKE, "--date", *_RUN], _daily),
+        _command("sales-publish", ["title_snapshots", "output_path"], _publish),
+        _command("sales-by-header", ["input_paths", "output_path"], _by_header),
+        _file_job("sales-compact", sales.compact_sales),
+        _table_job("sales-quarantine", "title_sales", sales.quarantine_sales),
+        _table_job("sales-merge", "title_snapshots", daily_sheets.merge_batch),
+        _table_job("sales-history", "title_snapshots", daily_sheets.update_history),
+        _table_job("trips-dedup", "taxi_trips", trips.deduplicate_trips),
+        _table_job("trips-incremental", "taxi_trips", trips.load_new_batches),
+        _command("stream-sales-files", ["input_path", *_STREAM], _stream_files),
+        _stream_job("stream-sales-summary", "title_sales", sales_streams.start_yearly_summary),
+        _stream_job("stream-sales-titles", "title_snapshots", sales_streams.start_current_titles),
+        _stream_job("stream-sales-checks", "title_snapshots", sales_streams.start_daily_checks),
+        _stream_job("stream-trips-summary", "taxi_trips", trip_streams.start_daily_summary),
+        _stream_job("stream-trips-dedup", "taxi_trips", trip_streams.start_deduplication),
+        _stream_job("stream-trips-demand", "taxi_trips", trip_streams.start_zone_demand),
+        _command("query", ["query", "data_dir", "--output"], _query),
+    ]
+
+
+def _command(name: str, arguments: Sequence[str], handler: Callable, *bound: object) -> _Command:
+    return _Command(name, _purpose(handler), arguments, partial(handler, *bound))
+
+
+def _purpose(function: Callable) -> str:
+    """Use the first line of a function's docstring as the help text of its command."""
+    return (function.__doc__ or "").partition("\n")[0].replace("``", "")
+
+
+def _feed_commands(feed: Feed, transform: Callable, refresh: Callable) -> list[_Command]:
+    downloads = ["downloads", *_LAKE, "--files"]
+    return [
+        _command(f"{feed.name}-refresh", [*downloads, *_RUN], _refresh, refresh),
+        _command(f"{feed.name}-ingest", downloads, _ingest, feed),
+        _file_job(f"{feed.name}-transform", transform),
+        _command(f"{feed.name}-load", ["cleaned", *_LAKE, "--append"], _load, feed),
+        _command(f"{feed.name}-models", _LAKE, _models, feed),
+    ]
+
+
+def _file_job(name: str, job: Callable) -> _Command:
+    def handler(spark: SparkSession, args: Namespace) -> None:
+        job(spark, args.input_path, args.output_path)
+
+    return _Command(name, _purpose(job), ["input_path", "output_path"], handler)
+
+
+def _table_job(name: str, table: str, job: Callable) -> _Command:
+    def handler(spark: SparkSession, args: Namespace) -> None:
+        job(_table(spark, args, table), args.output_path)
+
+    return _Command(name, _purpose(job), [table, "output_path"], handler)
+
+
+def _stream_job(name: str, table: str, start: Callable) -> _Command:
+    def handler(spark: SparkSession, args: Namespace) -> None:
+        rows = stream_input(spark, args.landing, table, maxFilesPerTrigger=str(args.max_files))
+        with many_small_files(spark):
+            start(rows, args.root, args.interval).wait()
+
+    return _Command(name, _purpose(start), ["landing", *_STREAM], handler)
+
+
 def _refresh(refresh: Callable, spark: SparkSession, args: Namespace) -> None:
+    """Run every stage, from downloads to the checked summary."""
     _conclude(refresh(_downloads(spark, args), _lake(spark, args), _run(args)))
 
 
 def _ingest(feed: Feed, spark: SparkSession, args: Namespace) -> None:
+    """Unpack downloads into the raw zone, and print the pattern of its files."""
     print(feed.ingest(_downloads(spark, args), _lake(spark, args)))
 
 
 def _load(feed: Feed, spark: SparkSession, args: Namespace) -> None:
-    feed.load(args.input, _lake(spark, args), append=args.append)
+    """Load a cleaned folder into the warehouse table."""
+    feed.load(args.cleaned, _lake(spark, args), append=args.append)
 
 
 def _models(feed: Feed, spark: SparkSession, args: Namespace) -> None:
+    """Publish the staging and summary models, then check them."""
     _conclude(feed.build_models(_lake(spark, args)))
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
-    snapshots = read_input_at(spark, args.input, "title_snapshots")
+    """Refresh every layer from one daily download."""
+    snapshots = _table(spark, args, "title_snapshots")
     _conclude(daily_sheets.refresh_day(snapshots, _lake(spark, args), args.date, _run(args)))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    snapshots = read_input_at(spark, args.input, "title_snapshots")
-    report = daily_sheets.publish_checked(snapshots, args.output)
+    """Publish the newest daily download that passes its checks; fail if a newer one doesn't."""
+    report = daily_sheets.publish_checked(_table(spark, args, "title_snapshots"), args.output_path)
     newest = report.orderBy("snapshot_date", ascending=False).first()
     if newest and not newest.passed:
         raise ChecksFailedError(
@@ -181,41 +204,35 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _by_header(spark: SparkSession, args: Namespace) -> None:
-    sales.load_drifted_sales(read_csv_texts(spark, args.patterns), args.output)
-
-
-def _on_csv_files(job: Callable, spark: SparkSession, args: Namespace) -> None:
-    job(spark, args.input, args.output)
-
-
-def _on_table(table: str, job: Callable, spark: SparkSession, args: Namespace) -> None:
-    job(read_input_at(spark, args.input, table), args.output)
+    """Clean CSV files of differing layouts into one folder, matching columns by name."""
+    sales.load_drifted_sales(read_csv_texts(spark, args.input_paths), args.output_path)
 
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
-    lines = stream_csv(spark, args.input, SHEET_COLUMNS, maxFilesPerTrigger=str(args.max_files))
-    with many_small_files(spark):
-        sales_streams.start_cleaning(lines, args.output, args.interval).wait()
-
-
-def _stream_table(table: str, start: Callable, spark: SparkSession, args: Namespace) -> None:
-    rows = stream_input(spark, args.input, table, maxFilesPerTrigger=str(args.max_files))
+    """Clean sales CSV files as they land, each exactly once."""
+    batch_size = str(args.max_files)
+    lines = stream_csv(spark, args.input_path, SHEET_COLUMNS, maxFilesPerTrigger=batch_size)
     with many_small_files(spark):
-        start(rows, args.output, args.interval).wait()
+        sales_streams.start_cleaning(lines, args.root, args.interval).wait()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    result = QUERIES[args.query](spark, args.input)
+    """Run a ready-made query on a folder of input tables."""
+    result = QUERIES[args.query](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _table(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return read_input_at(spark, getattr(args, table), table)
+
+
 def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.files:
-        return read_download_files(spark, args.input)
-    return spark.read.schema(DOWNLOAD_SCHEMA).parquet(args.input)
+        return read_download_files(spark, args.downloads)
+    return spark.read.schema(DOWNLOAD_SCHEMA).parquet(args.downloads)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:

@@ -43,5 +43,5 @@ def as_utc_instant(column: Column | str) -> Column:
 
 
 def as_wall_clock(column: Column | str) -> Column:
-    """Undo :func:`as_utc_instant`."""
-    return F.expr(_EPOCH) + F.unix_seconds(as_column(column)) * F.expr("INTERVAL 1 SECOND")
+    """Give an instant's time in UTC, which undoes :func:`as_utc_instant`."""
+    return F.expr(_EPOCH) + F.unix_micros(column) * F.expr("INTERVAL 1 MICROSECOND")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,7 @@ from tallymill import storage
 from tallymill.jobs.lake import Lake
 from tallymill.jobs.sales import SALES, genre_stage
 from tallymill.jobs.stages import Run, Stage
-from tallymill.plans.sales.daily import (
-    DAILY_SHEETS,
-    daily_check_totals,
-    rank_tallies,
-    stage_snapshots,
-)
+from tallymill.plans.sales.daily import DAILY_SHEETS, daily_checks, stage_snapshots
 from tallymill.plans.sales.models import STAGED_COLUMNS, clean_sales, stage_sales
 from tallymill.sinks.folders import replace_parquet
 from tallymill.sinks.versioned import VersionedTable
@@ -24,13 +20,23 @@ from tallymill.sources.tables import literal_table
 
 HISTORY_KEYS = (*DAILY_SHEETS.keys, "valid_from")
 
-_GATE_REPORT = (
-    "snapshot_date date, staged_rows bigint, null_ranks bigint, repeated_ranks bigint, "
-    "null_global_sales bigint, passed boolean, published_date date"
-)
 
+class _Progress(NamedTuple):
+    """How far a versioned table has got, kept as its label: a date, and a mark of its lines."""
 
-def sheet_of(snapshots: DataFrame, date: datetime.date | None) -> DataFrame:
+    date: datetime.date
+    lines: int
+
+    @classmethod
+    def of(cls, table: VersionedTable) -> _Progress | None:
+        date, _, lines = (table.label() or "").partition("_")
+        return cls(datetime.date.fromisoformat(date), int(lines)) if date else None
+
+    def __str__(self) -> str:
+        return f"{self.date}_{self.lines}"
+
+
+def sheet_of(snapshots: DataFrame, date: datetime.date) -> DataFrame:
     """Give one day's complete raw sheet, whenever its lines arrived."""
     return snapshots.where(F.col("snapshot_date") == date).select(*STAGED_COLUMNS)
 
@@ -64,33 +70,30 @@ def publish_checked(snapshots: DataFrame, root: str) -> DataFrame:
     """
     spark = snapshots.sparkSession
     table = VersionedTable(spark, storage.join(root, "published"))
-    label = table.label()
-    dates = DAILY_SHEETS.dates(snapshots)
-    tallies = rank_tallies(stage_snapshots(snapshots))
-    totals = {date: counts for date, *counts in daily_check_totals(tallies).collect()}
-    counts = {date: totals.get(date, [0, 0, 0, 0]) for date in dates}
-
-    good_dates = {date for date, (_, *violations) in counts.items() if not any(violations)}
-    if label and (earlier := _parse_label(label)[0]) not in counts:
-        good_dates.add(earlier)
-    if (newest := max(good_dates, default=None)) in counts:
-        # The row count tells whether late lines have arrived since the date was last published.
-        new_label = f"{newest}_{counts[newest][0]}"
-        if new_label != label:
-            table.replace(stage_sales(clean_sales(sheet_of(snapshots, newest))), new_label)
+    published = _Progress.of(table)
+    checks = daily_checks(snapshots)
+    days = checks.collect()
+
+    # The number of rows tells whether late lines have arrived since a date was published.
+    good = [_Progress(day.snapshot_date, day.staged_rows) for day in days if day.passed]
+    if published and all(day.snapshot_date != published.date for day in days):
+        good.append(published)
+    if good and (newest := max(good)) != published:
+        table.replace(stage_sales(clean_sales(sheet_of(snapshots, newest.date))), str(newest))
 
     def published_on(date: datetime.date) -> datetime.date | None:
-        return max((good for good in good_dates if good <= date), default=None)
+        return max((sheet.date for sheet in good if sheet.date <= date), default=None)
 
-    report = [(date, *counts[date], date in good_dates, published_on(date)) for date in dates]
-    return replace_parquet(literal_table(spark, report, _GATE_REPORT), storage.join(root, "report"))
+    lines = [(*day, published_on(day.snapshot_date)) for day in days]
+    report = literal_table(spark, lines, f"{checks.schema.toDDL()}, published_date date")
+    return replace_parquet(report.coalesce(1), storage.join(root, "report"))
 
 
 def merge_batch(batch: DataFrame, root: str) -> DataFrame:
-    """Merge daily sheet lines into the table of each title's newest values, and return it.
+    """Merge daily sheet lines into the table of each title's newest values.
 
     A download lists nearly every title, so the merge writes a whole new version. The earlier one
-    stays readable until that is complete.
+    stays readable until that is complete. Returns the merged table.
     """
     table = VersionedTable(batch.sparkSession, root)
     current = table.read() if table.exists() else None
@@ -99,34 +102,31 @@ def merge_batch(batch: DataFrame, root: str) -> DataFrame:
 
 
 def update_history(snapshots: DataFrame, root: str) -> DataFrame:
-    """Bring the stored history of every title up to date with ``snapshots``, and return it.
+    """Bring the stored history of every title up to date with all ``snapshots``.
 
     The first run builds it from all dates at once. Later runs add one date at a time and write
     only the versions that it closes or opens. If lines have arrived for a date that is already
     stored, as their higher ``record_id`` shows, the history is first taken back to before it.
+    Returns the whole history.
     """
     table = VersionedTable(snapshots.sparkSession, root, HISTORY_KEYS)
     staged = stage_snapshots(snapshots)
-    last_lines = dict(snapshots.groupBy("snapshot_date").agg(F.max("record_id")).collect())
-    dates = sorted(last_lines)
+    last_ids = dict(snapshots.groupBy("snapshot_date").agg(F.max("record_id")).collect())
+    dates = sorted(last_ids)
 
     def label(through: datetime.date) -> str:
-        return f"{through}_{max(last_lines.values())}"
+        return str(_Progress(through, max(last_ids.values())))
 
-    if not (stored := table.label()):
+    stored = _Progress.of(table)
+    if stored is None:
         table.replace(DAILY_SHEETS.history(staged, dates), label(dates[-1]) if dates else "")
         return table.read()
 
-    through, last_line = _parse_label(stored)
-    if reopened := [date for date in dates if date <= through and last_lines[date] > last_line]:
+    through, last_id = stored
+    if reopened := [date for date in dates if date <= through and last_ids[date] > last_id]:
         through = reopened[0] - datetime.timedelta(days=1)
         table.replace(DAILY_SHEETS.history_before(table.read(), reopened[0]), label(through))
     for date in dates:
         if date > through:
             table.upsert(DAILY_SHEETS.history_changes(table.read(), staged, date), label(date))
     return table.read()
-
-
-def _parse_label(label: str) -> tuple[datetime.date, int]:
-    date, number = label.split("_")
-    return datetime.date.fromisoformat(date), int(number)

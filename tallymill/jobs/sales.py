@@ -100,7 +100,10 @@ def reconcile_layers(lake: Lake) -> DataFrame:
 
 
 def quarantine_sales(raw: DataFrame, output_path: str) -> DataFrame:
-    """Divide raw rows between the folders ``cleaned`` and ``quarantine``; return the latter."""
+    """Divide raw rows between the folders ``cleaned`` and ``quarantine``.
+
+    Returns the quarantine as written: the dropped rows, unchanged, each with its reason.
+    """
     replace_parquet(clean_sales(raw), storage.join(output_path, "cleaned"))
     return replace_parquet(dropped_sales(raw), storage.join(output_path, "quarantine"))
 

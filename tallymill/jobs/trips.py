@@ -57,15 +57,18 @@ def refresh_trips(downloads: DataFrame, lake: Lake, run: Run | None = None) -> D
 
 
 def deduplicate_trips(records: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with the first record of each trip, and return it."""
+    """Replace a folder with the first record of each trip.
+
+    Returns the records as written, each with the number of its ``copies``.
+    """
     return replace_parquet(first_arrivals(records), folder)
 
 
 def load_new_batches(records: DataFrame, root: str) -> DataFrame:
-    """Load each month of arrivals that is new or has grown, oldest first; return the summary.
+    """Load each month of arrivals that is new or has grown, oldest first.
 
     A batch is recorded under ``<root>/finished`` with its size once all of it is stored, so a run
-    that was stopped resumes at the batch that it was in.
+    that was stopped resumes at the batch that it was in. Returns the stored daily summary.
     """
     spark = records.sparkSession
     arrival_month = F.trunc(F.col("received_at").cast("date"), "month")

@@ -28,6 +28,7 @@ _PEERS = {
 # A trip is also unusual if few others share its values of these columns.
 _RARITIES = {"time": ("pickup_hour",), "route": ROUTE}
 SIGNALS = (*_RARITIES, *_PEERS)
+_TRIP_FACTS = ("record_id", "pickup", *ROUTE, "trip_distance", "seconds", "fare_amount")
 
 _MIN_PEERS = 8
 # On the log scale: ten percent, so that nearly uniform peers don't make small gaps look huge.
@@ -69,7 +70,7 @@ def score_trips(records: DataFrame) -> DataFrame:
         *[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()]
     )
     return scored.select(
-        "record_id",
+        *_TRIP_FACTS,
         *[f"{name}_score" for name in SIGNALS],
         F.sqrt(reduce(add, (size * size for size in sizes.values()))).alias("anomaly_score"),
         F.when(strongest["size"] > 0, strongest["name"]).alias("main_signal"),
@@ -78,8 +79,7 @@ def score_trips(records: DataFrame) -> DataFrame:
 
 def _features(records: DataFrame) -> DataFrame:
     measured = with_times(with_passengers(records)).select(
-        "record_id",
-        *ROUTE,
+        *_TRIP_FACTS,
         F.hour("pickup").alias("hour_of_day"),
         (F.unix_date("trip_date") * 24 + F.hour("pickup")).alias("pickup_hour"),
         F.log(finite("trip_distance")).alias("distance"),

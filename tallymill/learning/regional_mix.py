@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.casts import finite
@@ -45,7 +45,7 @@ def cluster_releases(staged: DataFrame, tolerance: float = 0.01) -> DataFrame:
     moved = F.sum(F.when(F.col("cluster") != F.col("previous"), count).otherwise(0))
     measures = center.alias("center"), F.sum(count).alias("size"), moved.alias("moved")
 
-    def regroup(previous: Column, cluster: Column):
+    def regroup(previous: Column, cluster: Column) -> list[Row]:
         assigned = mixes.withColumns({"previous": previous, "cluster": cluster})
         return sorted(assigned.groupBy("cluster").agg(*measures).collect())
 

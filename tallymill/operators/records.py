@@ -36,10 +36,13 @@ def _pick(
     order: Sequence[str],
     aggregates: Mapping[str, Column],
 ) -> DataFrame:
-    others = [name for name in frame.columns if name not in {*keys, *order, *aggregates}]
+    # Grouping turns -0.0 into 0.0, so fractional keys are taken from the picked row instead.
+    types = dict(frame.dtypes)
+    exact_keys = [key for key in keys if types[key] not in ("float", "double")]
+    others = [name for name in frame.columns if name not in {*exact_keys, *order, *aggregates}]
     picked = frame.groupBy(*keys).agg(
         extreme(F.struct(*order, *others)).alias("_row"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
     columns = dict.fromkeys([*frame.columns, *aggregates])
-    return picked.select(*keys, "_row.*", *aggregates).select(*columns)
+    return picked.select(*exact_keys, "_row.*", *aggregates).select(*columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.casts import finite
@@ -46,7 +46,7 @@ def restatements(
         ).alias("age", "snapshot_date"),
     )
 
-    def total(measure: str, age: int):
+    def total(measure: str, age: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("age") == age, F.col(measure))), F.lit(0))
 
     compared = (
@@ -71,15 +71,19 @@ def rank_tallies(staged: DataFrame) -> DataFrame:
     )
 
 
-def daily_check_totals(tallies: DataFrame) -> DataFrame:
-    """Total each date's rows and its violations of the rank and global sales checks."""
+def daily_checks(raw: DataFrame) -> DataFrame:
+    """Give each date its staged rows, its violations, and whether it ``passed`` without any."""
     rows = F.col("rows")
-    return tallies.groupBy("snapshot_date").agg(
+    tallies = rank_tallies(stage_snapshots(raw))
+    totals = tallies.groupBy("snapshot_date").agg(
         F.sum(rows).alias("staged_rows"),
-        F.sum(F.when(F.isnull("rank"), rows).otherwise(0)).alias("null_ranks"),
+        F.sum(F.when(F.isnull("rank"), rows)).alias("null_ranks"),
         F.count_if(F.isnotnull("rank") & (rows > 1)).alias("repeated_ranks"),
         F.sum("null_global_sales").alias("null_global_sales"),
     )
+    violations = F.col("null_ranks") + F.col("repeated_ranks") + F.col("null_global_sales")
+    every_date = raw.select("snapshot_date").distinct().join(totals, "snapshot_date", "left")
+    return every_date.fillna(0).withColumn("passed", violations == 0)
 
 
 def daily_violations(tallies: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def title_series(staged: DataFrame) -> DataFrame:
     A title's stem is what comes before any subtitle or sequel number, without case, accents and
     symbols. Edition words are then taken off the end. Stems one typo apart join only if their
     best-selling releases have the same publisher, since unrelated names are often that close.
-    Titles without a letter or digit belong to no series.
+    Titles with no letter or digit in their stem form one group, whose ``heading`` is null.
     """
     sales = finite("global_sales")
     titles = materialize(
@@ -66,9 +66,9 @@ def title_series(staged: DataFrame) -> DataFrame:
         )
         .withColumn("heading", _heading(F.col("name")))
         .withColumn("stem", _stem(F.col("heading")))
-    ).where(F.col("stem") != "")
-    stems = titles.groupBy("stem").agg(F.count("*").alias("count"), F.max("best").alias("best"))
-    stems = _with_cores(materialize(stems))
+    )
+    counted = titles.groupBy("stem").agg(F.count("*").alias("count"), F.max("best").alias("best"))
+    stems = _with_cores(materialize(counted))
 
     cores = stems.groupBy("core").agg(plain_form(F.max("best")["publisher"]).alias("owner"))
     series = spelling_groups(cores, "core", MIN_TYPO_LENGTH, within=["owner"])
@@ -76,7 +76,8 @@ def title_series(staged: DataFrame) -> DataFrame:
         "stem", "count", F.col("spelling_group").alias("series_id")
     )
     members = Lookup(by_stem, ["stem"], "count").attach(titles)
-    return members.select("series_id", "heading", "name", "releases", "sales")
+    heading = F.when(F.col("stem") != "", F.col("heading")).alias("heading")
+    return members.select("series_id", heading, "name", "releases", "sales")
 
 
 def series_sales(staged: DataFrame) -> DataFrame:

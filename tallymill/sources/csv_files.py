@@ -63,15 +63,20 @@ def require_header_columns(
     any header lacks every column, and passes only with ``allow_empty``.
     """
     lines = _leading_lines(spark, pattern)
-    missing = _absent_names(lines.limit(1), columns)
-    if not missing or (allow_empty and lines.isEmpty()):
+    wanted = {name.lower() for name in columns}
+    first = lines.select(header_names("value").alias("names")).first()
+    is_settled = wanted.issubset(first.names) if first else allow_empty
+    if is_settled:
         return
-    headers = (
+    found = (
         lines.withColumn("line_order", F.monotonically_increasing_id())
         .groupBy("uri")
-        .agg(F.min_by("value", "line_order").alias("value"))
+        .agg(F.min_by("value", "line_order").alias("header"))
+        .select(F.explode(header_names("header")).alias("name"))
+        .agg(F.collect_set(F.when(F.col("name").isin(wanted), F.col("name"))))
+        .first()[0]
     )
-    if missing := _absent_names(headers, missing):
+    if missing := [name for name in columns if name.lower() not in found]:
         raise MissingColumnsError(f"No file at {pattern} has the columns {', '.join(missing)}.")
 
 
@@ -82,13 +87,6 @@ def _leading_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return leading.select("value", F.col("_metadata.file_path").alias("uri"))
 
 
-def _absent_names(headers: DataFrame, columns: Sequence[str]) -> list[str]:
-    names = headers.select(F.explode(header_names("value")).alias("name"))
-    wanted = names.where(F.col("name").isin([name.lower() for name in columns])).distinct()
-    found = {row.name for row in wanted.collect()}
-    return [name for name in columns if name.lower() not in found]
-
-
 def _by_position(
     spark: SparkSession, reader: Reader, pattern: str, columns: Sequence[str]
 ) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.times import as_wall_clock
 from tallymill.operators.layout import rebalance
 from tallymill.scratch import materialize
 from tallymill.sources.csv_files import text_schema
@@ -29,7 +30,7 @@ def read_download_files(spark: SparkSession, pattern: str) -> DataFrame:
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        as_wall_clock("modificationTime").alias("fetched_at"),
         "content",
     )
 

@@ -43,14 +43,14 @@ def test_sequels_editions_and_typos_join_their_series(spark, tmp_path):
     ]
     assert_same_rows(
         title_series_matching(spark, write_tables(tmp_path, title_sales=rows + strangers)),
-        [*expected, ("Marble Rolly", 1, 1, 1.0, "Marble Rolly")],
+        [*expected, ("Marble Rolly", 1, 1, 1.0, "Marble Rolly"), (None, 2, 2, 2.0, "?")],
     )
 
 
 def test_series_account_for_every_title_once(spark, data_dir):
-    sql = r"""
+    sql = """
         SELECT count(DISTINCT name), count(*), sum(global_sales) FILTER (isfinite(global_sales))
-        FROM ${staged_sales} WHERE regexp_matches(name, '[\pL\pN]')
+        FROM ${staged_sales}
     """
     series = title_series_matching(spark, data_dir)
     counts = [F.zeroifnull(F.sum(name)) for name in ("num_titles", "num_releases")]
