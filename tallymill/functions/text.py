@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.casts import as_column
 
-_FIELD_AFTER_COMMA = r',("(?:[^"\\]++|\\[\s\S])*+"|[^,]*)'
+_FIELD_AFTER_COMMA = r',((?:"(?:[^"\\]++|\\[\s\S])*+")?[^,]*)'
 
 
 def ascii_lower(column: Column | str) -> Column:

@@ -1,16 +1,16 @@
-"""Describing the columns of an unfamiliar table, each in a single pass over it."""
+"""Describing the columns of an unfamiliar table."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.cleaning import named
 from tallymill.operators.summaries import heaviest
-from tallymill.sources.tables import literal_table
 
 _MERGE_BRANCHES = 512
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
@@ -43,32 +43,28 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     """Give exact counts, the longest length and the most frequent value of every column.
 
     Values are compared as text. A blank is empty or only spaces. Of equally frequent values the
-    smallest is the ``top_value``.
+    smallest is the ``top_value``. Each column is counted on its own, which reads a columnar table
+    only once in all and keeps columns of many values from crowding out the others' counters.
     """
-    texts = [named(name).cast("string").alias(name) for name in frame.columns]
-    cells = frame.unpivot([], texts, "column_name", "value")
-    counts = cells.groupBy("column_name", "value").count()
-    # One weightless row per column keeps the columns of an empty table in the profile.
-    seeds = literal_table(
-        frame.sparkSession,
-        [(name, None, 0) for name in frame.columns],
-        "column_name string, value string, count bigint",
-    )
     value, count = F.col("value"), F.col("count")
     frequency = F.when(value.isNotNull(), count)
-    return (
-        counts.unionByName(seeds)
-        .groupBy("column_name")
-        .agg(
-            F.sum(count).alias("row_count"),
-            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
-            F.sum(F.when(F.trim(value) == "", count).otherwise(0)).alias("blank_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
-            heaviest("value", frequency).alias("top_value"),
-            F.coalesce(F.max(frequency), F.lit(0)).alias("top_count"),
-        )
-    )
+    measures = [
+        F.zeroifnull(F.sum(count)).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("null_count"),
+        F.zeroifnull(F.sum(F.when(F.trim(value) == "", count))).alias("blank_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+        heaviest("value", frequency).alias("top_value"),
+        F.zeroifnull(F.max(frequency)).alias("top_count"),
+    ]
+    profiles = [
+        frame.groupBy(named(name).alias("value"))
+        .count()
+        .withColumn("value", value.cast("string"))
+        .agg(F.lit(name).alias("column_name"), *measures)
+        for name in frame.columns
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -23,22 +23,26 @@ _SKETCH_BITS = 14
 def distinct_titles(staged: DataFrame) -> DataFrame:
     """Count each year's rows and its exact distinct titles, new titles, platforms and publishers.
 
-    A title is new in the first year that it has a row. One scan feeds all the counts.
+    A title is new in the first year that it has a row. Names are shuffled only once, each with the
+    set of its years.
     """
-    seen = (
-        staged.unpivot("year", ["name", "platform", "publisher"], "kind", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("kind", "value", "year")
-        .count()
-        .withColumn("first_year", F.min("year").over(Window.partitionBy("kind", "value")))
-    )
-    is_title = F.col("kind") == "name"
-    return seen.groupBy("year").agg(
-        F.sum(F.when(is_title, F.col("count"))).alias("num_rows"),
-        F.count_if(is_title).alias("num_titles"),
-        F.count_if(is_title & (F.col("year") == F.col("first_year"))).alias("num_new_titles"),
-        F.count_if(F.col("kind") == "platform").alias("num_platforms"),
-        F.count_if(F.col("kind") == "publisher").alias("num_publishers"),
+    titles = (
+        staged.groupBy("name")
+        .agg(F.sort_array(F.collect_set("year")).alias("years"))
+        .select(F.posexplode("years").alias("earlier_years", "year"))
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("num_titles"),
+            F.count_if(F.col("earlier_years") == 0).alias("num_new_titles"),
+        )
+    )
+    labels = staged.groupBy("year").agg(
+        F.count("*").alias("num_rows"),
+        F.count_distinct("platform").alias("num_platforms"),
+        F.count_distinct("publisher").alias("num_publishers"),
+    )
+    return labels.join(titles, "year").select(
+        "year", "num_rows", "num_titles", "num_new_titles", "num_platforms", "num_publishers"
     )
 
 

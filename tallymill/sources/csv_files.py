@@ -1,7 +1,8 @@
 """CSV files in storage, selected by a path pattern such as ``raw/*.csv``.
 
 The dialect is Spark's default: one record per line, double quotes with backslash escapes, empty
-and missing fields null, extra fields dropped, nothing trimmed. Files named ``*.gz`` are unpacked.
+and missing fields null, extra fields dropped, nothing trimmed. Lines with only white space or
+control characters are skipped. Files named ``*.gz`` are unpacked.
 """
 
 from __future__ import annotations
@@ -22,11 +23,6 @@ class MissingColumnsError(ValueError):
     """No input file has a column that the job cannot do without."""
 
 
-def text_schema(columns: Sequence[str]) -> StructType:
-    """Declare every column as text, which leaves it to the casts to say what is readable."""
-    return StructType([StructField(name, StringType()) for name in columns])
-
-
 def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
     """Read unfamiliar CSV files: names come from one header, and types from all the values."""
     first_line = _leading_lines(spark, pattern).first()
@@ -90,5 +86,6 @@ def _leading_lines(spark: SparkSession, pattern: str) -> DataFrame:
 def _by_position(
     spark: SparkSession, reader: Reader, pattern: str, columns: Sequence[str]
 ) -> DataFrame:
-    csv_reader = reader.format("csv").schema(text_schema(columns)).option("header", True)
-    return load_matching(spark, csv_reader, pattern)
+    """Read every column as text, which leaves it to the casts to say what is readable."""
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    return load_matching(spark, reader.format("csv").schema(schema).option("header", True), pattern)

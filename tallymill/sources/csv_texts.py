@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import csv_tokens, csv_value, header_names, is_blank
-from tallymill.operators.cleaning import compute_once
+from tallymill.functions.text import header_names, is_blank
 from tallymill.operators.layout import rebalance
+from tallymill.sources.csv_lines import parse_lines
 from tallymill.sources.patterns import load_matching, source_file
 
 # A byte order mark, blank lines, and then the first line with anything on it.
@@ -64,12 +64,8 @@ def rows_by_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("file_path", "positions", F.explode(body_lines).alias("line"))
         .where(~is_blank("line"))
     )
-    tokens = rebalance(lines).select("file_path", "positions", csv_tokens("line").alias("tokens"))
-    fields = [
-        csv_value(F.get("tokens", F.col("positions")[index] - 1)).alias(name)
-        for index, name in enumerate(columns)
-    ]
-    return compute_once(tokens.select("file_path", *fields), columns)
+    indexes = {name: F.col("positions")[number] - 1 for number, name in enumerate(columns)}
+    return parse_lines(rebalance(lines), "file_path", indexes)
 
 
 def _with_header_names(files: DataFrame) -> DataFrame:

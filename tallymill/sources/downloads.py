@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import as_wall_clock
 from tallymill.operators.layout import rebalance
 from tallymill.scratch import materialize
-from tallymill.sources.csv_files import text_schema
+from tallymill.sources.csv_lines import parse_lines
 from tallymill.sources.packaging import Packaging, data_blocks, examine
 from tallymill.sources.patterns import load_matching
 
@@ -99,8 +99,7 @@ def current_rows(
     if not examined.where(F.col("data_lines") > lines_per_task).isEmpty():
         blocks = rebalance(blocks)
     lines = blocks.select("file_name", F.explode(F.split("block", "\n")).alias("line"))
-    fields = F.from_csv("line", text_schema(packaging.columns).toDDL())
-    return lines.select("file_name", fields.alias("fields")).select("file_name", "fields.*")
+    return parse_lines(lines, "file_name", {name: n for n, name in enumerate(packaging.columns)})
 
 
 def _current_ids(examined: DataFrame) -> DataFrame:

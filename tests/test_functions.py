@@ -81,6 +81,7 @@ def test_plain_form_touches_only_ascii(assert_maps):
 def test_csv_fields(assert_maps):
     values = {
         "a, b ,": ["a", " b ", None],
+        '"a"b,"unclosed': ['a"b', "unclosed"],
         ',"",x': [None, None, "x"],
         '"a,b","say \\"hi\\", twice",c': ["a,b", 'say "hi", twice', "c"],
         '"\\""': ['"'],
