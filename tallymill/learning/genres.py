@@ -1,9 +1,9 @@
 """Suggesting genres with a decision list (Yarowsky, 1994).
 
-Every *clue*, which is a word of the title, the publisher or the platform, points to the genre that
-it was most often seen with. A row gets the genre of its most reliable clue. The words of a title
-depend strongly on each other, which misleads methods that add up their evidence, and the list
-needs just one row per clue however many genres there are.
+Every word of a title, every publisher and every platform has a *rule*: the genre that it was most
+often seen with, and how reliably. A row gets the genre of its most reliable rule. The words of a
+title depend strongly on each other, which misleads methods that add up their evidence, and the list
+needs just one row per word however many genres there are.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tallymill.learning.splits import split_by, train_rows
 from tallymill.operators.joins import Lookup
 from tallymill.operators.summaries import heaviest
+from tallymill.scratch import materialize
 
-_INPUTS = ("name", "platform", "publisher")
-# Imagined counterexamples to every clue, so that a rare one has to earn its reliability.
+_LABELS = ("publisher", "platform")
+# Imagined counterexamples to every rule, so that a rare one has to earn its reliability.
 _DOUBT = 2.0
 # The opening words name the series, so they are told apart from the same words further on.
 _LEADING_WORDS = 2
@@ -26,32 +27,39 @@ _LEADING_WORDS = 2
 
 @dataclass(frozen=True)
 class GenreRules:
-    """A table of each ``clue`` with its ``rule``: a reliability and a genre."""
+    """The rules of words and of labels, and the genre for a row to which none applies."""
 
-    rules: Lookup
+    words: Lookup
+    labels: tuple[Lookup, ...]
+    default_genre: str | None
 
     @classmethod
     def fit(cls, train: DataFrame) -> GenreRules:
         """Learn from rows that have a genre. Copies count once, so that they cannot outvote."""
-        releases = train.select(*_INPUTS, "genre").distinct()
-        counts = _clues(releases, "genre").groupBy("clue", "genre").count()
-        rule = F.struct(
-            (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
-            heaviest("genre", "count").alias("genre"),
+        releases = materialize(train.select("name", *_LABELS, "genre").distinct())
+        genres = releases.groupBy("genre").count()
+        return cls(
+            words=_rules(_words(releases, "genre"), "word"),
+            labels=tuple(_rules(releases, label) for label in _LABELS),
+            default_genre=genres.agg(heaviest("genre", "count")).first()[0],
         )
-        rules = counts.groupBy("clue").agg(rule.alias("rule"), F.sum("count").alias("rows"))
-        return cls(Lookup(rules, ["clue"], "rows"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_genre``, which is null only if there was nothing to learn from."""
-        # Clues carry a hash of their row's inputs, since the inputs may be thousands of words long.
-        keyed = rows.withColumn("inputs", F.xxhash64(*_INPUTS))
-        verdicts = (
-            self.rules.attach(_clues(keyed, "inputs"))
-            .groupBy("inputs")
-            .agg(F.max("rule")["genre"].alias("predicted_genre"), F.count("*").alias("clues"))
+        # Words carry a hash of their title, since the title may be thousands of words long.
+        title = F.xxhash64("name")
+        titles = rows.groupBy("name").count().withColumn("title", title)
+        best_words = (
+            self.words.attach(_words(titles, "title", "count"))
+            .groupBy("title")
+            .agg(F.max("word_rule").alias("word_rule"), F.max("count").alias("count"))
         )
-        return Lookup(verdicts, ["inputs"], "clues").attach(keyed).drop("inputs")
+        ruled = Lookup(best_words, ["title"], "count").attach(rows.withColumn("title", title))
+        for rules in self.labels:
+            ruled = rules.attach(ruled)
+        best = F.greatest(*[f"{kind}_rule" for kind in ("word", *_LABELS)])
+        genre = F.coalesce(best["genre"], F.lit(self.default_genre))
+        return ruled.select(*rows.columns, genre.alias("predicted_genre"))
 
 
 def predict_genres(staged: DataFrame) -> DataFrame:
@@ -62,10 +70,20 @@ def predict_genres(staged: DataFrame) -> DataFrame:
     return GenreRules.fit(train_rows(rows)).predict(rows)
 
 
-def _clues(rows: DataFrame, keep: str) -> DataFrame:
-    """List each row's hashed clues. One, which all rows share, points to the commonest genre."""
-    labels = [F.lit(""), "publisher", "platform"]
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    slots = rows.select(keep, F.posexplode(F.concat(F.array(*labels), words)).alias("slot", "text"))
-    kind = F.least("slot", F.lit(len(labels) + _LEADING_WORDS))
-    return slots.select(keep, F.xxhash64(kind, "text").alias("clue"))
+def _words(titles: DataFrame, *keep: str) -> DataFrame:
+    """List every ``word`` of each title, as a hash."""
+    texts = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    word = F.xxhash64("text", F.least("position", F.lit(_LEADING_WORDS)))
+    numbered = titles.select(*keep, F.posexplode(texts).alias("position", "text"))
+    return numbered.select(*keep, word.alias("word"))
+
+
+def _rules(examples: DataFrame, key: str) -> Lookup:
+    """Give each value of ``key`` its rule, from rows of that key and a genre."""
+    counts = examples.groupBy(key, "genre").count()
+    rule = F.struct(
+        (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
+        heaviest("genre", "count").alias("genre"),
+    )
+    rules = counts.groupBy(key).agg(rule.alias(f"{key}_rule"), F.sum("count").alias("count"))
+    return Lookup(rules, [key], "count")

@@ -26,6 +26,35 @@ def stage_snapshots(raw: DataFrame) -> DataFrame:
     return stage_sales(clean_sales(raw), keep=["snapshot_date", "record_id"])
 
 
+def deliveries(raw: DataFrame) -> DataFrame:
+    """Give every calendar day from the first download to the last a ``status``.
+
+    A line is late if it arrived after its day had ended. A day is ``on_time``, ``partly_late`` or
+    ``late`` if none, some or all of its lines were, and ``missed`` if it has none.
+    """
+    is_late = F.col("received_at").cast("date") > F.col("snapshot_date")
+    days = raw.groupBy("snapshot_date").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_late).alias("late_lines"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    day_number = F.unix_date("snapshot_date")
+    calendar = (
+        raw.agg(F.sequence(F.min(day_number), F.max(day_number)).alias("day_numbers"))
+        .select(F.explode("day_numbers").alias("day_number"))
+        .select(F.date_from_unix_date("day_number").alias("snapshot_date"))
+    )
+    status = (
+        F.when(F.isnull("line_count"), "missed")
+        .when(F.col("late_lines") == 0, "on_time")
+        .when(F.col("late_lines") < F.col("line_count"), "partly_late")
+        .otherwise("late")
+    )
+    every_day = calendar.join(days, "snapshot_date", "left")
+    return every_day.select("snapshot_date", status.alias("status"), *days.columns[1:]).fillna(0)
+
+
 def restatements(
     staged: DataFrame, dates: Sequence[datetime.date], tolerance: float = 0.005
 ) -> DataFrame:

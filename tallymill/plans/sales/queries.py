@@ -198,6 +198,11 @@ def title_series_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.series_sales(stage_sales(spark, data_dir))
 
 
+def snapshot_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which daily downloads were missed or came late, and so which refreshes fell short."""
+    return daily.deliveries(read_input(spark, data_dir, "title_snapshots"))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each daily download added, removed or changed against the one before."""
     raw = read_input(spark, data_dir, "title_snapshots")

@@ -1,4 +1,4 @@
-"""Audits of raw trip records: impossible values and late deliveries."""
+"""Audits of raw trip records: impossible values, late deliveries and refunds."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.casts import finite
+from tallymill.functions.casts import finite, is_finite
+from tallymill.functions.times import parse_date
 from tallymill.operators.ordering import running_totals
-from tallymill.plans.trips.models import with_passengers, with_times
+from tallymill.plans.trips.models import PICKUP, with_passengers, with_times
+from tallymill.schemas import TRIP_COLUMNS
 
 
 def plausibility(records: DataFrame) -> DataFrame:
@@ -49,5 +51,36 @@ def lateness(records: DataFrame) -> DataFrame:
     )
 
 
+def refund_reconciliation(records: DataFrame) -> DataFrame:
+    """Match each day's refunds to their charges, which the daily summary counts as two trips.
+
+    A refund repeats its charge with both amounts negated. Records sent again count once, and those
+    without a finite fare not at all. ``kept_fare`` sums the charges that were not refunded, and
+    ``unmatched_fare`` what was paid back without a charge on record. Turning every refund back
+    into its charge lets one aggregation do the matching, with no join.
+    """
+    is_refund, fare = F.col("is_refund"), F.col("fare_amount")
+    as_charged = {
+        amount: F.when(is_refund, -F.col(amount)).otherwise(F.col(amount))
+        for amount in ("fare_amount", "total_amount")
+    }
+    trips = (
+        with_passengers(records)
+        .where(is_finite(fare))
+        .withColumn("is_refund", fare < 0)
+        .withColumns(as_charged)
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.bool_or(~is_refund).alias("charged"), F.bool_or(is_refund).alias("refunded"))
+    )
+    charged, refunded = F.col("charged"), F.col("refunded")
+    return trips.groupBy(parse_date(PICKUP).alias("trip_date")).agg(
+        F.count_if(charged).alias("charged_trips"),
+        F.count_if(charged & refunded).alias("refunded_trips"),
+        F.count_if(~charged).alias("unmatched_refunds"),
+        F.zeroifnull(F.sum(F.when(~refunded, fare))).alias("kept_fare"),
+        F.zeroifnull(F.sum(F.when(~charged, fare))).alias("unmatched_fare"),
+    )
+
+
 def _holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))

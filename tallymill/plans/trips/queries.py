@@ -38,6 +38,11 @@ def trip_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lateness(_records(spark, data_dir))
 
 
+def trip_refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match refunds to their charges per day, to find the fares kept and refunds without a trip."""
+    return audits.refund_reconciliation(_records(spark, data_dir))
+
+
 def trip_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day's trips with the week before, to make thin deliveries visible."""
     return reports.daily_trend(_records(spark, data_dir))

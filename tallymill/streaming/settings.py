@@ -38,6 +38,11 @@ def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {"spark.sql.shuffle.partitions": cores})
 
 
+def no_empty_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the queries started in the block run no batch only because their watermark has moved."""
+    return _unless_set(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session has no value for, and take them back afterwards."""

@@ -15,7 +15,7 @@ from tallymill.plans.trips.models import (
 )
 from tallymill.schemas import TRIP_COLUMNS
 from tallymill.streaming.outputs import StreamingJob, append_rows, append_updates, upsert_updates
-from tallymill.streaming.settings import large_state
+from tallymill.streaming.settings import large_state, no_empty_batches
 
 TIMELY_HOURS = 24
 
@@ -74,7 +74,10 @@ def start_zone_demand(
         .agg(F.count("*").alias("total_trips"), F.sum("passenger_count").alias("total_passengers"))
     )
     windows = counts.select(as_wall_clock("window.start").alias("window_start"), "*").drop("window")
-    demand = upsert_updates(windows, ["window_start", "pu_location_id"], root, "windows", interval)
+    keys = ["window_start", "pu_location_id"]
+    # Windows are stored as they change, so closing one has nothing left to write.
+    with no_empty_batches(records.sparkSession):
+        demand = upsert_updates(windows, keys, root, "windows", interval)
     try:
         untimely = append_rows(trips.where(~is_timely).drop("pickup"), root, "untimely", interval)
     except Exception:

@@ -117,9 +117,12 @@ def _trips(chance):
                 total_amount=chance.choice([fare, 9.0, 40.0] * 5 + ODD_AMOUNTS),
             )
         )
+    for record_id, charge in enumerate(records[100:160], start=len(records)):
+        negated = {name: charge[name] and -charge[name] for name in ("fare_amount", "total_amount")}
+        records.append({**charge, **negated, "record_id": record_id})
     resent = [
         {**record, "record_id": -number, "received_at": chance.choice(records)["received_at"]}
-        for number, record in enumerate(records[:150] + records[:1] * 200, start=1)
+        for number, record in enumerate(records[::5] + records[:1] * 200, start=1)
     ]
     return records + resent
 

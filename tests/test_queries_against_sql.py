@@ -41,6 +41,7 @@ STATEMENTS = {
     sales.platform_overlap: "platform_overlap",
     sales.yearly_sales_distribution: "yearly_sales_distribution",
     sales.publisher_spelling_groups: "publisher_spelling_groups",
+    sales.snapshot_delivery_report: "snapshot_delivery_report",
     sales.snapshot_diff: "snapshot_diff",
     sales.yearly_summary_restatements: "yearly_summary_restatements",
     trips.filter_positive: "records_with_passengers",
@@ -49,6 +50,7 @@ STATEMENTS = {
     trips.daily_trip_summary: "daily_trip_summary",
     trips.trip_plausibility_report: "trip_plausibility_report",
     trips.trip_lateness_report: "trip_lateness_report",
+    trips.trip_refund_reconciliation: "trip_refund_reconciliation",
     trips.trip_daily_trend: "trip_daily_trend",
     trips.trip_route_summary: "trip_route_summary",
     trips.trip_peak_concurrency: "trip_peak_concurrency",
