@@ -13,7 +13,14 @@ from tallymill.jobs.lake import Lake
 from tallymill.jobs.stages import Run, Stage
 from tallymill.operators.checks import Check, run_checks
 from tallymill.operators.cleaning import Staging
-from tallymill.sinks.folders import land_with_origin, read_parquet, replace_parquet
+from tallymill.sinks.folders import (
+    land_with_origin,
+    raw_pattern,
+    read_parquet,
+    replace_parquet,
+    require_complete,
+)
+from tallymill.sources.csv_files import scan_csv
 from tallymill.sources.downloads import current_rows, examine_downloads
 from tallymill.sources.packaging import Packaging
 
@@ -54,6 +61,11 @@ class Feed:
             logger.warning("%d downloads are unreadable; see %s.", unreadable, lake.download_report)
         return land_with_origin(current_rows(downloads, self.packaging, report), lake.raw)
 
+    def read_raw(self, lake: Lake) -> DataFrame:
+        """Read the feed's columns as text from a raw zone that was landed completely."""
+        require_complete(lake.spark, lake.raw)
+        return scan_csv(lake.spark, raw_pattern(lake.raw), self.packaging.columns).drop("file_path")
+
     def load(self, cleaned_folder: str, lake: Lake, *, append: bool = False) -> DataFrame:
         """Replace, or extend, the warehouse table with a finished Parquet folder, and return it."""
         save = lake.warehouse.append if append else lake.warehouse.replace

@@ -144,7 +144,7 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_partitioned_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw sales files into a cleaned table laid out by year."""
     pattern = _raw_files(spark, data_dir)
-    return sales.compact_sales(spark, pattern, new_folder(spark, "by_year"))
+    return sales.compact_sales(spark, pattern, new_folder(spark, "by_year"), allow_empty=True)
 
 
 def sales_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

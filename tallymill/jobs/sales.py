@@ -22,7 +22,7 @@ from tallymill.plans.sales.models import (
     yearly_summary,
 )
 from tallymill.schemas import SHEET_COLUMNS, SHEET_MEMBER
-from tallymill.sinks.folders import raw_pattern, read_parquet, replace_parquet, require_complete
+from tallymill.sinks.folders import read_parquet, replace_parquet
 from tallymill.sources.csv_files import require_header_columns, scan_csv
 from tallymill.sources.csv_texts import rows_by_header
 from tallymill.sources.packaging import ZippedCsv
@@ -43,7 +43,8 @@ def transform_sales(
     """Clean the CSV files at ``input_path`` into the folders ``cleaned`` and ``genre_sales``.
 
     Returns the genre totals as written. They are summed from the cleaned Parquet, so the CSV is
-    parsed once. Nothing is replaced if no file's header has one of the required columns.
+    parsed once. Nothing is replaced if a required column is in no file's header, which includes
+    input without any header unless ``allow_empty`` is set.
     """
     require_header_columns(spark, input_path, REQUIRED_COLUMNS, allow_empty=allow_empty)
     sheet = scan_csv(spark, input_path, SHEET_COLUMNS).drop("file_path")
@@ -55,7 +56,7 @@ def refresh_sales(archives: DataFrame, lake: Lake, run: Run | None = None) -> Da
     """Replace every layer from the current archives; see :meth:`Feed.refresh` for the result."""
 
     def clean() -> None:
-        replace_parquet(clean_sales(_raw_zone(lake)), lake.cleaned)
+        replace_parquet(clean_sales(SALES.read_raw(lake)), lake.cleaned)
 
     upstream = [
         Stage("raw", lake.raw, lambda: SALES.ingest(archives, lake)),
@@ -81,7 +82,7 @@ def reconcile_layers(lake: Lake) -> DataFrame:
     """
     spark, warehouse = lake.spark, lake.warehouse
     layers = {
-        "raw": (_raw_zone(lake), lenient_float("Global_Sales")),
+        "raw": (SALES.read_raw(lake), lenient_float("Global_Sales")),
         "cleaned": (read_parquet(spark, lake.cleaned), "Global_Sales"),
         "genre_sales": (read_parquet(spark, lake.genre_sales), "Total_Global_Sales"),
         "warehouse": (warehouse.read(SALES.name), "Global_Sales"),
@@ -113,11 +114,15 @@ def load_drifted_sales(files: DataFrame, folder: str) -> DataFrame:
     return replace_parquet(clean_sales(rows_by_header(files, SHEET_COLUMNS)), folder)
 
 
-def compact_sales(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
+def compact_sales(
+    spark: SparkSession, input_path: str, folder: str, *, allow_empty: bool = False
+) -> DataFrame:
     """Clean many small CSV files into a table with one folder of few large files per year.
 
     Returns an inventory of the stored table: each year's rows, sales, and files read and written.
+    The input is checked first, as in :func:`transform_sales`.
     """
+    require_header_columns(spark, input_path, REQUIRED_COLUMNS, allow_empty=allow_empty)
     cleaned = clean_sales(scan_csv(spark, input_path, SHEET_COLUMNS))
     stored = replace_parquet(cleaned, folder, partition_by=["Year"])
     pieces = stored.groupBy(
@@ -129,8 +134,3 @@ def compact_sales(spark: SparkSession, input_path: str, folder: str) -> DataFram
         F.sum("sales").alias("total_global_sales"),
         F.count_distinct("stored_path").alias("stored_files"),
     )
-
-
-def _raw_zone(lake: Lake) -> DataFrame:
-    require_complete(lake.spark, lake.raw)
-    return scan_csv(lake.spark, raw_pattern(lake.raw), SHEET_COLUMNS).drop("file_path")

@@ -14,6 +14,7 @@ from tallymill.jobs.stages import Run, Stage
 from tallymill.operators.joins import join_on
 from tallymill.plans.trips.models import (
     PICKUP,
+    REQUIRED_COLUMNS,
     TRIP_CHECKS,
     TRIP_STAGING,
     TRIP_TOTALS,
@@ -23,9 +24,9 @@ from tallymill.plans.trips.models import (
     first_arrivals,
 )
 from tallymill.schemas import TRIP_COLUMNS
-from tallymill.sinks.folders import raw_pattern, replace_parquet
+from tallymill.sinks.folders import replace_parquet
 from tallymill.sinks.versioned import VersionedTable
-from tallymill.sources.csv_files import scan_csv
+from tallymill.sources.csv_files import MissingColumnsError, read_header, scan_csv
 from tallymill.sources.packaging import GzippedCsv
 
 TRIPS = Feed(
@@ -38,16 +39,23 @@ TRIPS = Feed(
 
 
 def transform_trips(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Clean the trip CSV files at ``input_path`` into the Parquet folder ``output_path``."""
-    text = scan_csv(spark, input_path, TRIP_COLUMNS).drop("file_path")
-    return replace_parquet(clean_trips(cast_trips(text)), output_path)
+    """Clean the trip CSV files at ``input_path`` into the Parquet folder ``output_path``.
+
+    Columns are named by the header, which all files must share. Nothing is replaced unless it has
+    both times and the passenger count. Unknown columns are kept as text.
+    """
+    columns = read_header(spark, input_path)
+    if missing := [name for name in REQUIRED_COLUMNS if name not in columns]:
+        raise MissingColumnsError(f"The files at {input_path} lack {', '.join(missing)}.")
+    text = scan_csv(spark, input_path, columns, enforceSchema="false")
+    return _store_cleaned(text.drop("file_path", "file_name"), output_path)
 
 
 def refresh_trips(downloads: DataFrame, lake: Lake, run: Run | None = None) -> DataFrame | None:
     """Replace every layer from the current downloads; see :meth:`Feed.refresh` for the result."""
 
     def clean() -> None:
-        transform_trips(lake.spark, raw_pattern(lake.raw), lake.cleaned)
+        _store_cleaned(TRIPS.read_raw(lake), lake.cleaned)
 
     upstream = [
         Stage("raw", lake.raw, lambda: TRIPS.ingest(downloads, lake)),
@@ -99,6 +107,10 @@ def load_batch(records: DataFrame, month: datetime.date, root: str) -> None:
     _summary_table(spark, root).upsert(_combine(touched), f"{month:%Y-%m}")
 
 
+def _store_cleaned(text: DataFrame, folder: str) -> DataFrame:
+    return replace_parquet(clean_trips(cast_trips(text)), folder)
+
+
 def _summary_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, storage.join(root, "summary"), ["trip_date"])
 

@@ -17,6 +17,7 @@ from tallymill.schemas import TRIP_COLUMNS, TRIP_TYPES
 
 PICKUP = "lpep_pickup_datetime"
 DROPOFF = "lpep_dropoff_datetime"
+REQUIRED_COLUMNS = (PICKUP, DROPOFF, "passenger_count")
 TRIP_TOTALS = {"total_distance": "trip_distance", "total_fare": "fare_amount"}
 
 TRIP_STAGING = Staging(
@@ -40,8 +41,8 @@ TRIP_CHECKS = (
 
 def cast_trips(text: DataFrame) -> DataFrame:
     """Give the numeric columns of trips read as text their types; null where text doesn't fit."""
-    numeric = {name: kind for name, kind in TRIP_TYPES.items() if kind != "string"}
-    return text.withColumns({name: lenient_cast(name, kind) for name, kind in numeric.items()})
+    numeric = [name for name in text.columns if TRIP_TYPES.get(name, "string") != "string"]
+    return text.withColumns({name: lenient_cast(name, TRIP_TYPES[name]) for name in numeric})
 
 
 def with_passengers(trips: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def replace_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] =
     """Replace ``folder`` with the rows of ``frame`` and return them as stored.
 
     A partitioned output is first regrouped by its partition columns, which gives each partition
-    few files of even size, however skewed the partitions are.
+    few files of even size, however skewed the partitions are. That size follows the setting
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
     rows = rebalance(frame, partition_by) if partition_by else frame
     writer(rows, "overwrite").partitionBy(*partition_by).parquet(folder)

@@ -23,12 +23,17 @@ class MissingColumnsError(ValueError):
     """No input file has a column that the job cannot do without."""
 
 
-def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
-    """Read unfamiliar CSV files: names come from one header, and types from all the values."""
+def read_header(spark: SparkSession, pattern: str, **options: str) -> list[str]:
+    """Give the column names of one file, or raise :class:`MissingColumnsError` if none has any."""
     first_line = _leading_lines(spark, pattern).first()
     if first_line is None:
         raise MissingColumnsError(f"No file at {pattern} has a header.")
-    columns = spark.read.options(**options).csv(pattern_for(first_line.uri), header=True).columns
+    return spark.read.options(**options).csv(pattern_for(first_line.uri), header=True).columns
+
+
+def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
+    """Read unfamiliar CSV files: names come from one header, and types from all the values."""
+    columns = read_header(spark, pattern, **options)
     text = _by_position(spark, spark.read.options(**options), pattern, columns)
     types = {row.column_name: row.inferred_type for row in infer_types(text).collect()}
     return cast_columns(text, types)
