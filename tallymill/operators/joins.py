@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import shuffle_partitions
-from tallymill.scratch import materialize
+from tallymill.scratch import materialize_and_measure
 
+MAX_BROADCAST_BYTES = 8 << 20
 ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 2_000
 
@@ -31,34 +32,49 @@ def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 class Lookup:
     """A table with one row per key, prepared for being joined to rows whose keys are skewed.
 
-    The table is stored, so that Spark broadcasts it only if its measured size allows. In case it
-    is shuffled instead, the heaviest keys are salted: their table row is repeated, and their rows
-    choose a copy by the partition they come from. The ``weight`` column says roughly how many rows
-    have each key. One left unsalted has at most ``rows_per_task`` rows, or no more than one part
-    in ``MAX_HOT_KEYS`` of them.
+    The table is stored and measured, and broadcast if it is small. Otherwise both sides are
+    shuffled and the heaviest keys are salted: their table row is repeated, and their rows choose a
+    copy by the partition they come from. The ``weight`` column says roughly how many rows have
+    each key. One left unsalted has at most ``rows_per_task`` rows, or no more than one part in
+    ``MAX_HOT_KEYS`` of them.
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], weight: str, rows_per_task: int = ROWS_PER_TASK
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        weight: str,
+        *,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        rows_per_task: int = ROWS_PER_TASK,
     ):
-        stored = materialize(table)
-        hot = (
-            stored.where(F.col(weight) > rows_per_task)
-            .select(F.xxhash64(*keys).alias("key_hash"), F.col(weight).alias("weight"))
-            .orderBy(F.desc("weight"))
-            .take(MAX_HOT_KEYS)
-        )
-        partitions = shuffle_partitions(table.sparkSession)
+        stored, size = materialize_and_measure(table)
         self.table = stored.drop(weight)
         self.keys = list(keys)
+        self._is_small = size <= max_broadcast_bytes
+        hot = [] if self._is_small else _heaviest_keys(stored, keys, weight, rows_per_task)
         self._hot_hashes = [key.key_hash for key in hot]
-        self._salts = min(partitions, hot[0].weight // rows_per_task + 1) if hot else 1
+        tasks_needed = hot[0].weight // rows_per_task + 1 if hot else 1
+        self._salts = min(tasks_needed, shuffle_partitions(table.sparkSession))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns, but for its weight, to ``rows``; null where no key matches."""
+        if self._is_small:
+            return join_on(rows, F.broadcast(self.table), self.keys, "left")
         if not self._hot_hashes:
             return join_on(rows, self.table, self.keys, "left")
         copies = F.when(F.xxhash64(*self.keys).isin(self._hot_hashes), self._salts).otherwise(1)
         salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return join_on(salted_rows, salted_table, [*self.keys, "_salt"], "left").drop("_salt")
+        # Spark's size estimate doesn't count the copies, so it must not choose to broadcast them.
+        joined = join_on(salted_rows, salted_table.hint("merge"), [*self.keys, "_salt"], "left")
+        return joined.drop("_salt")
+
+
+def _heaviest_keys(table: DataFrame, keys: Sequence[str], weight: str, above: int) -> list[Row]:
+    return (
+        table.where(F.col(weight) > above)
+        .select(F.xxhash64(*keys).alias("key_hash"), F.col(weight).alias("weight"))
+        .orderBy(F.desc("weight"))
+        .take(MAX_HOT_KEYS)
+    )

@@ -37,7 +37,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. It also shows the optimizer the real size of the
     result, so that a later join broadcasts it only if it is small.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, new_folder(frame.sparkSession, "step"))
+
+
+def materialize_and_measure(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also giving the number of bytes stored."""
+    folder = new_folder(frame.sparkSession, "step")
+    return _store(frame, folder), storage.size_in_bytes(frame.sparkSession, folder)
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

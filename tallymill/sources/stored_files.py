@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
@@ -31,8 +31,8 @@ def restore_files(files: DataFrame, root: str) -> None:
     attempt of the task sees half of it. Characters that Hadoop paths cannot hold are
     percent-encoded; :func:`stored_path` undoes that.
     """
-    hadoop_uri = quote(storage.to_uri(files.sparkSession, root), safe="%/:@")
-    root_uri = re.sub(r"\As3[an]:", "s3:", hadoop_uri)
+    storage.make_folder(files.sparkSession, root)
+    root_uri = _arrow_uri(files.sparkSession, root)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
@@ -65,3 +65,9 @@ def restore_csv_folder(files: DataFrame, folder: str) -> str:
 def stored_path(restored_path: Column, depth: int) -> Column:
     """Recover the table's ``file_path`` of a file restored ``depth`` levels below the root."""
     return percent_decode(F.substring_index(restored_path, "/", -depth))
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Give the URI by which PyArrow, rather than Hadoop, knows a folder."""
+    hadoop_uri = storage.to_uri(spark, storage.resolve(spark, folder))
+    return re.sub(r"\As3[an]:", "s3:", quote(hadoop_uri, safe="%/:@"))

@@ -30,6 +30,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Sum the sizes of the files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is already there."""
     file_system, location = _locate(spark, path)
@@ -54,6 +60,12 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """Give where an existing path really lies, following mount tables such as ViewFs."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
+        .config("spark.checkpoint.dir", str(scratch / "shared folder"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone with daylight saving, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -52,7 +52,7 @@ def data_dir(request):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path))
+    return Lake(spark, str(tmp_path / "my lake 100%"), database=tmp_path.name)
 
 
 @pytest.fixture

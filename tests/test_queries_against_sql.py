@@ -3,6 +3,7 @@
 import pytest
 
 from tallymill.jobs import queries as jobs
+from tallymill.operators.joins import Lookup
 from tallymill.plans.sales import queries as sales
 from tallymill.plans.trips import queries as trips
 from tallymill.statements import expand, statement
@@ -86,6 +87,15 @@ def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), statement(STATEMENTS[query]), data_dir)
 
 
+@pytest.mark.parametrize(
+    "query", [sales.rank_order_audit, sales.publisher_market_share, sales.publisher_spelling_groups]
+)
+def test_result_is_the_same_when_lookups_are_salted(spark, awkward_dir, monkeypatch, query):
+    as_if_large = {"max_broadcast_bytes": 0, "rows_per_task": 1}
+    monkeypatch.setattr(Lookup.__init__, "__kwdefaults__", as_if_large)
+    assert_matches_sql(query(spark, awkward_dir), statement(STATEMENTS[query]), awkward_dir)
+
+
 def test_compaction_keeps_every_row_in_one_file_per_small_year(spark, data_dir):
     expected = """
         SELECT Year AS year, count(*) AS row_count, count(DISTINCT file_path) AS source_files,
