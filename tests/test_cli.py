@@ -1,11 +1,13 @@
 """The command line: its arguments, its exit statuses, and that every job can be reached."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
 
 import pytest
 
+from tallymill.catalog import QUERIES
 from tallymill.cli import main
 from tests.support.faults import data_files
 from tests.support.tables import TRIP_HEADER, sheet_csv, write_files, zipped
@@ -108,3 +110,8 @@ def test_any_query_can_be_shown_or_stored(spark, sample_dir, tmp_path, capsys):
     assert run("query", "check_suite", sample_dir, "--output", tmp_path / "report") == 0
     assert run("query", "yearly_count", sample_dir, "--output", tmp_path / "report") == 1
     assert spark.read.parquet(str(tmp_path / "report")).count() == 7
+
+
+def test_the_list_of_queries_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(QUERIES)

@@ -8,11 +8,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.learning import queries
+from tallymill.learning.demand import forecast_week
 from tallymill.learning.fares import estimate_fares
+from tallymill.learning.hits import predict_hits
 from tallymill.learning.sales_factors import publisher_factors
 from tallymill.plans.sales.queries import stage_sales
+from tallymill.sources.tables import read_input
 from tallymill.statements import expand
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.tables import frame, title, trip, write_tables
@@ -184,6 +188,16 @@ def test_no_genre_is_suggested_without_training_rows(spark, tmp_path):
     assert_same_rows(genres, [("test", None), ("fill", None)])
 
 
+def test_copies_of_one_row_cannot_outvote_other_titles(spark, tmp_path):
+    def game(name, genre):
+        return title(name=name, genre=genre, publisher="Acme")
+
+    races = [game(f"{letter} Rally", "Racing") for letter in "ABCDEF"]
+    rows = [*races, *[game("X Rally", "Puzzle")] * 500, game("Z Rally", None)]
+    genres = queries.missing_genre_model(spark, write_tables(tmp_path, title_sales=rows))
+    assert_same_rows(genres.where("split = 'fill'").select("predicted_genre"), [("Racing",)])
+
+
 def test_genres_are_as_accurate_as_the_second_word(spark, sample_dir):
     train, test = train_and_test(queries.missing_genre_model(spark, sample_dir))
     by_word = grouped((word, row.genre) for row in train for word in row.name.split(" ")[1:2])
@@ -242,6 +256,31 @@ def test_clusters_have_settled_and_beat_the_largest_region(spark, data_dir):
     assert own.sum() <= distances(shares.argmax(axis=1))[0].sum()
 
 
+@pytest.mark.parametrize("mixes", [1, 3, 9])
+def test_clusters_are_all_used_even_if_one_region_always_leads(spark, tmp_path, mixes):
+    rows = [
+        title(na_sales="10", eu_sales=str(number), jp_sales="0", other_sales="0")
+        for number in range(mixes)
+    ]
+    releases = queries.regional_mix_clusters(spark, write_tables(tmp_path, title_sales=rows * 3))
+    assert releases.select("cluster_id").distinct().count() == min(mixes, 4)
+
+
+def test_models_never_see_held_out_labels(spark, sample_dir):
+    staged = stage_sales(spark, sample_dir)
+    sales = F.when(F.col("year") % 5 == 0, -F.col("global_sales")).otherwise(F.col("global_sales"))
+    assert_same_rows(
+        predict_hits(staged.withColumn("global_sales", sales)).drop("is_hit"),
+        predict_hits(staged).drop("is_hit"),
+    )
+    records, start = read_input(spark, sample_dir, "taxi_trips"), queries.FORECAST_START
+    past = records.where(F.col("lpep_pickup_datetime") < str(start))
+    assert_same_rows(
+        forecast_week(past, start).drop("actual_trips"),
+        forecast_week(records, start).drop("actual_trips"),
+    )
+
+
 def test_forecast_covers_each_known_zone_and_day(spark, data_dir):
     sql = """
         WITH trips AS ${timed_trips}, wanted AS (
