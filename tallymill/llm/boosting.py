@@ -37,15 +37,16 @@ def fit_forest(
     rows: np.ndarray,
     labels: np.ndarray,
     *,
-    trees: int = 80,
+    features_per_tree: int,
+    trees: int = 120,
     depth: int = 4,
-    learning_rate: float = 0.15,
+    learning_rate: float = 0.1,
     min_leaf_rows: int = 2,
     seed: int = 0,
 ) -> Forest:
     """Boost on the logistic loss. Without rows, every chance is one half.
 
-    Each tree sees a seeded half of the features, so that the verdict rests on many of them.
+    Each tree sees a seeded choice of the features. The fewer, the less any one of them decides.
     """
     edges = np.array([_bin_edges(values) for values in rows.T])
     bins = np.array([np.searchsorted(*pair) for pair in zip(edges, rows.T, strict=True)])
@@ -60,7 +61,7 @@ def fit_forest(
     for tree in range(trees):
         chances = _sigmoid(margins)
         gradients, hessians = labels - chances, chances * (1 - chances)
-        offered = random.permutation(len(bins))[: len(bins) // 2 + 1]
+        offered = random.permutation(len(bins))[:features_per_tree]
         seen, nodes = bins[offered], np.zeros(len(labels), np.int64)
         for level in range(depth):
             best, cuts = _best_splits(seen, nodes, 2**level, gradients, hessians, min_leaf_rows)

@@ -44,6 +44,8 @@ STATISTICS = (
     "distinct_lines",
     "finished_lines",
 )
+# Few, so that a text has to look bad in several ways before it is rejected.
+_STATISTICS_PER_TREE = 4
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ def fit_quality_classifier(
     measured = keyed.join(F.broadcast(chosen), "key").select("key", "label", statistics)
     examples = measured.dropDuplicates(["key"]).toArrow().sort_by("key")
     rows = pc.list_flatten(examples["statistics"]).to_numpy().reshape(-1, len(STATISTICS))
-    return QualityClassifier(fit_forest(rows, examples["label"].to_numpy()))
+    forest = fit_forest(rows, examples["label"].to_numpy(), features_per_tree=_STATISTICS_PER_TREE)
+    return QualityClassifier(forest)
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
