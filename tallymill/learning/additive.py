@@ -26,7 +26,8 @@ class AdditiveModel:
         scored = rows.withColumn("score", F.lit(self.intercept))
         with_effect = F.col("score") + F.coalesce("effect", F.lit(0))
         for effects in self.effects:
-            scored = effects.attach(scored).withColumn("score", with_effect).drop("effect")
+            attached = effects.attach(scored, origin=rows)
+            scored = attached.withColumn("score", with_effect).drop("effect")
         return scored
 
 
@@ -35,16 +36,11 @@ def fit_additive(
 ) -> AdditiveModel:
     """Fit the features one after another, each to what the earlier ones left unexplained.
 
-    ``cells`` is the aggregated training data, with the number of ``rows`` behind each cell.
-    ``estimators`` maps a feature to the aggregate that gives a value's effect from its cells and
-    their ``score`` so far.
+    ``cells`` is the aggregated training data. ``estimators`` maps a feature to the aggregate that
+    gives a value's effect from its cells and their ``score`` so far.
     """
     model = AdditiveModel(intercept)
     for feature, estimator in estimators.items():
-        effects = (
-            model.score(cells)
-            .groupBy(feature)
-            .agg(estimator.alias("effect"), F.sum("rows").alias("rows"))
-        )
-        model = AdditiveModel(intercept, (*model.effects, Lookup(effects, [feature], "rows")))
+        effects = model.score(cells).groupBy(feature).agg(estimator.alias("effect"))
+        model = AdditiveModel(intercept, (*model.effects, Lookup(effects, [feature])))
     return model

@@ -56,7 +56,7 @@ class GenreRules:
         )
         ruled = Lookup(best_words, ["title"], "count").attach(rows.withColumn("title", title))
         for rules in self.labels:
-            ruled = rules.attach(ruled)
+            ruled = rules.attach(ruled, origin=rows)
         best = F.greatest(*[f"{kind}_rule" for kind in ("word", *_LABELS)])
         genre = F.coalesce(best["genre"], F.lit(self.default_genre))
         return ruled.select(*rows.columns, genre.alias("predicted_genre"))
@@ -85,5 +85,4 @@ def _rules(examples: DataFrame, key: str) -> Lookup:
         (F.max("count") / (F.sum("count") + _DOUBT)).alias("reliability"),
         heaviest("genre", "count").alias("genre"),
     )
-    rules = counts.groupBy(key).agg(rule.alias(f"{key}_rule"), F.sum("count").alias("count"))
-    return Lookup(rules, [key], "count")
+    return Lookup(counts.groupBy(key).agg(rule.alias(f"{key}_rule")), [key])

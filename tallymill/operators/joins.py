@@ -34,47 +34,55 @@ class Lookup:
 
     The table is stored and measured, and broadcast if it is small. Otherwise both sides are
     shuffled and the heaviest keys are salted: their table row is repeated, and their rows choose a
-    copy by the partition they come from. The ``weight`` column says roughly how many rows have
-    each key. One left unsalted has at most ``rows_per_task`` rows, or no more than one part in
-    ``MAX_HOT_KEYS`` of them.
+    copy by the partition they come from. One left unsalted has at most ``rows_per_task`` rows, or
+    no more than one part in ``MAX_HOT_KEYS`` of them.
+
+    Keys are counted on the rows being joined. A ``weight`` column that holds those counts already
+    saves that pass.
     """
 
     def __init__(
         self,
         table: DataFrame,
         keys: Sequence[str],
-        weight: str,
+        weight: str | None = None,
         *,
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
         rows_per_task: int = ROWS_PER_TASK,
     ):
         stored, size = materialize_and_measure(table)
-        self.table = stored.drop(weight)
+        self.table = stored.drop(weight) if weight else stored
         self.keys = list(keys)
         self._is_small = size <= max_broadcast_bytes
-        hot = [] if self._is_small else _heaviest_keys(stored, keys, weight, rows_per_task)
-        self._hot_hashes = [key.key_hash for key in hot]
-        tasks_needed = hot[0].weight // rows_per_task + 1 if hot else 1
-        self._salts = min(tasks_needed, shuffle_partitions(table.sparkSession))
+        self._rows_per_task = rows_per_task
+        self._hot = self._heaviest_keys(stored, weight) if weight and not self._is_small else None
+
+    def attach(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+        """Add the table's columns, but for its weight, to ``rows``; null where no key matches.
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns, but for its weight, to ``rows``; null where no key matches."""
+        ``origin`` may give the same rows before other joins, where keys are cheaper to count.
+        """
         if self._is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, "left")
-        if not self._hot_hashes:
+        if (hot := self._hot) is None:
+            counted = (rows if origin is None else origin).groupBy(self.keys)
+            hot = self._heaviest_keys(counted.agg(F.count("*").alias("_rows")), "_rows")
+        if not hot:
             return join_on(rows, self.table, self.keys, "left")
-        copies = F.when(F.xxhash64(*self.keys).isin(self._hot_hashes), self._salts).otherwise(1)
+
+        salts = min(hot[0].weight // self._rows_per_task + 1, shuffle_partitions(rows.sparkSession))
+        is_hot = F.xxhash64(*self.keys).isin([key.key_hash for key in hot])
+        copies = F.when(is_hot, salts).otherwise(1)
         salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
         salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         # Spark's size estimate doesn't count the copies, so it must not choose to broadcast them.
         joined = join_on(salted_rows, salted_table.hint("merge"), [*self.keys, "_salt"], "left")
         return joined.drop("_salt")
 
-
-def _heaviest_keys(table: DataFrame, keys: Sequence[str], weight: str, above: int) -> list[Row]:
-    return (
-        table.where(F.col(weight) > above)
-        .select(F.xxhash64(*keys).alias("key_hash"), F.col(weight).alias("weight"))
-        .orderBy(F.desc("weight"))
-        .take(MAX_HOT_KEYS)
-    )
+    def _heaviest_keys(self, table: DataFrame, weight: str) -> list[Row]:
+        return (
+            table.where(F.col(weight) > self._rows_per_task)
+            .select(F.xxhash64(*self.keys).alias("key_hash"), F.col(weight).alias("weight"))
+            .orderBy(F.desc("weight"))
+            .take(MAX_HOT_KEYS)
+        )
