@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
-import statistics
+from bisect import bisect_right
+from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -24,35 +26,37 @@ _HALF_TRUST = 200
 
 
 class _Weekday(NamedTuple):
-    """A weekday's usual pickups in all zones, and the past days that were near that."""
+    """A weekday's usual pickups in all zones, the past days near that, and their weighted sum."""
 
     level: float
-    ordinary_days: dict[int, int]
+    ordinary_days: list[int]
+    volume: float
 
 
-def forecast_week(records: DataFrame, start: datetime.date, history_weeks: int = 8) -> DataFrame:
+def forecast_week(records: DataFrame, start: datetime.date, half_life_days: int = 56) -> DataFrame:
     """Forecast each zone's pickups on the seven days from ``start``, beside the actual ones.
 
-    Only earlier pickups are learned from. A forecast is the weekday's median over all zones, times
-    the zone's share, times the zone's own lean to that weekday as far as its volume supports one.
-    Pooling the weekly rhythm keeps small zones from being fitted to noise. Outages and one-off
-    events are left out of the shares.
+    All earlier pickups are learned from, with a weight that halves every ``half_life_days``. A
+    forecast is the weekday's level over all zones, times the zone's share, times the zone's own
+    lean to that weekday as far as its volume supports one. Pooling the weekly rhythm keeps small
+    zones from being fitted to noise. Outages and one-off events are left out of the shares.
     """
     day, trips = F.col("day"), F.col("trips")
-    history_days = history_weeks * _WEEK
-    # Older pickups only show that a zone exists, so they share one day before the history.
-    relative_day = F.datediff("trip_date", F.lit(start))
-    capped_day = F.when(relative_day < -history_days, -history_days - 1).otherwise(relative_day)
     counts = materialize(
         with_times(require_columns(with_passengers(records), [_ZONE]))
-        .groupBy(_ZONE, capped_day.alias("day"))
+        .groupBy(_ZONE, F.datediff("trip_date", F.lit(start)).alias("day"))
         .agg(F.count("*").alias("trips"))
     ).where(day < _WEEK)
 
-    history = counts.where(day.between(-history_days, -1))
-    weekdays = _weekdays(dict(history.groupBy("day").agg(F.sum(trips)).collect()))
+    day_totals = dict(counts.where(day < 0).groupBy("day").agg(F.sum(trips)).collect())
+    latest = max(day_totals, default=0)
+    weight = F.pow(2.0, (day - latest) / half_life_days)
+    weekdays = [
+        _weekday(day_totals, offset, lambda past: 2 ** ((past - latest) / half_life_days))
+        for offset in range(_WEEK)
+    ]
     ordinary_days = [number for weekday in weekdays for number in weekday.ordinary_days]
-    volumes = [float(sum(weekday.ordinary_days.values())) for weekday in weekdays]
+    volumes = [weekday.volume for weekday in weekdays]
 
     offset = F.col("offset")
     is_ordinary = day.isin(ordinary_days) & (F.pmod(day, _WEEK) == offset)
@@ -62,11 +66,11 @@ def forecast_week(records: DataFrame, start: datetime.date, history_weeks: int =
         .agg(
             F.min(day).alias("first_day"),
             F.sum(F.when(day == offset, trips).otherwise(0)).alias("actual_trips"),
-            F.sum(F.when(is_ordinary, trips).otherwise(0)).alias("observed"),
+            F.sum(F.when(is_ordinary, trips * weight).otherwise(0)).alias("observed"),
         )
         .where(F.col("first_day") < 0)
     )
-    share = F.sum("observed").over(Window.partitionBy(_ZONE)) / max(sum(volumes), 1.0)
+    share = F.sum("observed").over(Window.partitionBy(_ZONE)) / (sum(volumes) or 1.0)
     lean = (F.col("observed") + _HALF_TRUST) / (share * F.lit(volumes)[offset] + _HALF_TRUST)
     level = F.lit([weekday.level for weekday in weekdays])[offset]
     return cells.select(
@@ -84,14 +88,23 @@ def zone_flow(records: DataFrame) -> DataFrame:
     return pagerank(routes).toDF("location_id", "pickups", "dropoffs", "score")
 
 
-def _weekdays(day_totals: dict[int, int]) -> list[_Weekday]:
-    """Describe the weekday of each forecast day, from totals keyed by days before the start."""
+def _weekday(day_totals: dict[int, int], offset: int, weight: Callable[[int], float]) -> _Weekday:
+    """Describe the weekday of one forecast day, from totals keyed by days before the start.
+
+    A day without pickups counts as zero only in a week that has some, so that a stray date doesn't
+    add years of empty days. A weekday that hasn't come yet is taken to be like any other day.
+    """
     first_day = min(day_totals, default=0)
-    everyday_level = statistics.median(day_totals.values() or [0])
-    weekdays = []
-    for offset in range(_WEEK):
-        days = {day: day_totals.get(day, 0) for day in range(offset - _WEEK, first_day - 1, -_WEEK)}
-        level = float(statistics.median_high(days.values()) if days else everyday_level)
-        low, high = level / _UNUSUAL_RATIO, level * _UNUSUAL_RATIO
-        weekdays.append(_Weekday(level, {day: n for day, n in days.items() if low <= n <= high}))
-    return weekdays
+    days = {past - past % _WEEK + offset for past in day_totals}
+    totals = {past: day_totals.get(past, 0) for past in days if past >= first_day} or day_totals
+    if not totals:
+        return _Weekday(0.0, [], 0.0)
+
+    by_total = sorted(totals, key=totals.get)
+    weights = list(accumulate(map(weight, by_total)))
+    median = totals[by_total[bisect_right(weights, weights[-1] / 2)]]
+    low, high = median / _UNUSUAL_RATIO, median * _UNUSUAL_RATIO
+    ordinary = [past for past in by_total if low <= totals[past] <= high]
+    volume = float(sum(totals[past] * weight(past) for past in ordinary))
+    level = volume / sum(map(weight, ordinary))
+    return _Weekday(level, [], 0.0) if totals is day_totals else _Weekday(level, ordinary, volume)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.casts import finite
-from tallymill.operators.joins import join_on
+from tallymill.operators.joins import Lookup
 from tallymill.operators.summaries import heaviest
 from tallymill.plans.trips.models import with_passengers, with_times
 from tallymill.scratch import materialize
@@ -80,7 +80,7 @@ def normal_fare_ranges(
     A pass drops the fares farther from the zone's mean than ``deviations`` sample standard
     deviations plus ``slack``. ``rounds`` counts the passes that dropped any. What remains is
     always a range, so the trips are read once, into a histogram, and a pass only narrows each
-    zone's bounds on it.
+    zone's stored bounds on it. The passes end as soon as one drops nothing.
     """
     fare, trips = F.col("fare_amount"), F.col("trips")
     histogram = materialize(
@@ -94,6 +94,7 @@ def normal_fare_ranges(
     kept, offset_sum = F.sum(trips), F.sum(trips * offset)
     squares = F.greatest(F.sum(trips * offset * offset) - offset_sum * offset_sum / kept, F.lit(0))
     statistics = [
+        F.first("fares").alias("fares"),
         F.first("pivot").alias("pivot"),
         F.first("trip_count").alias("trip_count"),
         kept.alias("kept_trips"),
@@ -107,12 +108,20 @@ def normal_fare_ranges(
         F.abs(fare - F.col("mean_fare")) <= F.col("reach")
     )
 
-    zones = histogram.groupBy(_ZONE).agg(
-        heaviest("fare_amount", trips).alias("pivot"),
-        kept.alias("trip_count"),
-        kept.alias("kept_trips"),
-        F.lit(0).alias("rounds"),
+    def store(zones: DataFrame) -> Lookup:
+        return Lookup(zones.withColumn("weight", F.col("fares")), [_ZONE], "weight")
+
+    zones = store(
+        histogram.groupBy(_ZONE).agg(
+            F.count("*").alias("fares"),
+            heaviest("fare_amount", trips).alias("pivot"),
+            kept.alias("trip_count"),
+            kept.alias("kept_trips"),
+            F.lit(0).alias("rounds"),
+        )
     )
-    for condition in [F.lit(True), *[stays] * max_passes]:
-        zones = join_on(histogram, zones, [_ZONE]).where(condition).groupBy(_ZONE).agg(*statistics)
-    return zones.drop("pivot", "reach")
+    for passes, condition in enumerate([F.lit(True), *[stays] * max_passes]):
+        zones = store(zones.attach(histogram).where(condition).groupBy(_ZONE).agg(*statistics))
+        if 0 < passes < max_passes and zones.table.where(F.col("rounds") == passes).isEmpty():
+            break
+    return zones.table.drop("fares", "pivot", "reach")

@@ -9,103 +9,61 @@ The sheet is read once, into one *cell* per publisher and *market*: a platform a
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.casts import finite
-from tallymill.operators.joins import join_on
+from tallymill.operators.joins import Lookup
 from tallymill.scratch import materialize
-from tallymill.sources.tables import literal_table
 
 _MARKET = ("platform", "genre")
-# Every task gets one factor per market, so this many take 400 kB.
-MAX_VECTOR_MARKETS = 50_000
 
 
-def publisher_factors(
-    staged: DataFrame, sweeps: int = 10, max_vector_markets: int = MAX_VECTOR_MARKETS
-) -> DataFrame:
+def publisher_factors(staged: DataFrame, sweeps: int = 10) -> DataFrame:
     """Give each publisher its positive sales and its fitted ``sales_factor``.
 
-    Publishers grow with the sheet and always stay distributed. Markets are counted first: if they
-    are few, their factors travel as a vector and no sweep shuffles the cells.
+    The factors of markets and of publishers are stored tables, which each sweep looks up.
     """
     cells = materialize(
         staged.where(finite("global_sales") > 0)
         .groupBy(*_MARKET, "publisher")
         .agg(F.count("*").alias("games"), F.sum("global_sales").alias("sales"))
     )
-    markets = cells.groupBy(*_MARKET).agg(*_totals()).take(max_vector_markets + 1)
-    if len(markets) <= max_vector_markets:
-        publishers = _fit_with_vector(cells, markets, sweeps)
-    else:
-        publishers = _fit_with_joins(cells, sweeps)
-    return publishers.toDF("publisher", "num_games", "total_global_sales", "sales_factor")
-
-
-def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("games", "sales")]
-
-
-def _fit_with_vector(cells: DataFrame, markets: Sequence[Row], sweeps: int) -> DataFrame:
-    """Keep each publisher's cells, at most one per market, in its row. A sweep is then one scan."""
-    numbers = literal_table(
-        cells.sparkSession,
-        [(market.platform, market.genre, number) for number, market in enumerate(markets)],
-        "platform string, genre string, market int",
-    )
-    publishers = materialize(
-        join_on(cells, numbers, _MARKET)
-        .groupBy("publisher")
-        .agg(*_totals(), F.collect_list(F.struct("market", "games")).alias("cells"))
+    in_markets = cells.withColumn("genre_factor", F.lit(1.0))
+    rated = in_markets.withColumn("sales_factor", F.lit(1.0))
+    for _ in range(sweeps):
+        in_markets = _market_factors(rated).attach(cells)
+        rated = _publisher_factors(in_markets).attach(in_markets)
+    return rated.groupBy("publisher").agg(
+        F.sum("games").alias("num_games"),
+        F.sum("sales").alias("total_global_sales"),
+        F.first("sales_factor").alias("sales_factor"),
     )
-    sales = np.array([market.sales for market in markets], float)
 
-    def balance(key: str, expected_without: np.ndarray) -> np.ndarray:
-        _, values = np.unique([repr(market[key]) for market in markets], return_inverse=True)
-        return (np.bincount(values, sales) / np.bincount(values, expected_without))[values]
 
-    def publisher_factor(market_factors: np.ndarray) -> Column:
-        vector = F.from_json(F.lit(json.dumps(market_factors.tolist())), "array<double>")
-        return F.col("sales") / F.aggregate(
-            "cells", F.lit(0.0), lambda total, cell: total + cell["games"] * vector[cell["market"]]
+def _market_factors(rated: DataFrame) -> Lookup:
+    def balance(key: str, other_factor: str) -> Column:
+        same_value = Window.partitionBy(key)
+        expected = F.sum(F.col("exposure") * F.col(other_factor))
+        return F.sum("sales").over(same_value) / expected.over(same_value)
+
+    markets = (
+        rated.groupBy(*_MARKET)
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum("sales").alias("sales"),
+            F.sum(F.col("games") * F.col("sales_factor")).alias("exposure"),
+            F.first("genre_factor").alias("genre_factor"),
         )
+        .withColumn("platform_factor", balance("platform", "genre_factor"))
+        .withColumn("genre_factor", balance("genre", "platform_factor"))
+    )
+    return Lookup(markets.drop("sales", "exposure"), _MARKET, "cells")
 
-    factor, genre_factors = F.lit(1.0), np.ones(len(markets))
-    for _ in range(sweeps):
-        rated = publishers.select(factor.alias("factor"), "cells")
-        rated_cells = rated.select("factor", F.inline("cells"))
-        weighted = rated_cells.groupBy("market").agg(F.sum(F.col("games") * F.col("factor")))
-        exposure = np.array([games for _, games in sorted(weighted.collect())], float)
-        platform_factors = balance("platform", exposure * genre_factors)
-        genre_factors = balance("genre", exposure * platform_factors)
-        factor = publisher_factor(platform_factors * genre_factors)
-    return publishers.select("publisher", "games", "sales", factor)
-
-
-def _fit_with_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    def balance(key: str, expected_without: Column) -> Column:
-        same_value = Window.partitionBy(key)
-        return F.sum("sales").over(same_value) / F.sum(expected_without).over(same_value)
 
-    exposure, platform, genre = F.col("exposure"), F.col("platform_factor"), F.col("genre_factor")
-    fitted = cells.withColumns({"genre_factor": F.lit(1.0), "factor": F.lit(1.0)})
-    for _ in range(sweeps):
-        markets = materialize(
-            fitted.groupBy(*_MARKET)
-            .agg(
-                F.sum("sales").alias("sales"),
-                F.sum(F.col("games") * F.col("factor")).alias("exposure"),
-                F.first(genre).alias("genre_factor"),
-            )
-            .withColumn("platform_factor", balance("platform", exposure * genre))
-            .withColumn("genre_factor", balance("genre", exposure * platform))
-            .drop("sales", "exposure")
-        )
-        factor = balance("publisher", F.col("games") * platform * genre)
-        fitted = join_on(cells, markets, _MARKET).withColumn("factor", factor)
-    return fitted.groupBy("publisher").agg(*_totals(), F.first("factor"))
+def _publisher_factors(in_markets: DataFrame) -> Lookup:
+    expected = F.sum(F.col("games") * F.col("platform_factor") * F.col("genre_factor"))
+    publishers = in_markets.groupBy("publisher").agg(
+        F.count("*").alias("cells"), (F.sum("sales") / expected).alias("sales_factor")
+    )
+    return Lookup(publishers, ["publisher"], "cells")

@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.scratch import materialize
 
-# Three 64-bit columns of this many edges take 24 MB.
-MAX_IN_MEMORY_EDGES = 1_000_000
-
 
 def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_in_memory_edges: int = MAX_IN_MEMORY_EDGES,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, steps_per_write: int = 8
 ) -> DataFrame:
     """Give each ``node`` its ``outgoing`` and ``incoming`` weight and its long-run ``score``.
 
-    ``edges`` has 64-bit ``source`` and ``target`` ids and a positive ``weight``. A walker follows
-    an edge with probability ``damping``, and otherwise, or at a dead end, jumps to any node.
-    Iteration ends when the scores change by less than ``tolerance`` in all. The edges are counted
-    first: a small graph is iterated in memory, which saves a Spark job per step, and a larger one
-    with joins.
+    ``edges`` has ``source`` and ``target`` ids and a positive ``weight``. A walker follows an edge
+    with probability ``damping``, and otherwise, or at a dead end, jumps to any node. Iteration ends
+    when a step changes the scores by less than ``tolerance`` in all.
+
+    Scores are stored every ``steps_per_write`` steps. In between, the share of walkers that jump is
+    held fixed, so that those steps form one plan and need no action of their own.
     """
     edges = materialize(edges.select("source", "target", "weight"))
-    is_source = F.col("end") == "source"
-    nodes = (
+    is_source, score = F.col("end") == "source", F.col("score")
+    nodes = materialize(
         edges.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
         .agg(
@@ -37,44 +30,32 @@ def pagerank(
             F.sum(F.when(~is_source, F.col("weight")).otherwise(0)).alias("incoming"),
         )
     )
-    if edges.count() <= max_in_memory_edges:
-        return nodes.join(_iterate_in_memory(edges, damping, tolerance), "node")
-    return _iterate_with_joins(edges, materialize(nodes), damping, tolerance)
-
+    chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
+    followed = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    # A move to itself that is never taken keeps a node listed, and carries its previous score.
+    stays = nodes.select("node", "node", F.lit(0.0))
+    moves = materialize(followed.select("node", "target", chance).union(stays))
 
-def _iterate_with_joins(
-    edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    node_count = nodes.count()
-    score = F.col("score")
-    scores = nodes.withColumns({"score": F.lit(1 / node_count), "change": F.lit(1.0)})
+    scores = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
     while True:
-        following = damping * F.sum(F.when(F.col("outgoing") > 0, score))
-        change, jumping = scores.agg(F.sum("change"), 1 - following).first()
-        if change < tolerance:
-            return scores.drop("change")
-        inflows = (
-            edges.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * F.col("weight") / F.col("outgoing")).alias("inflow"))
-        )
-        updated = damping * F.coalesce("inflow", F.lit(0.0)) + jumping / node_count
-        scores = materialize(
-            scores.join(inflows, "node", "left")
-            .withColumns({"score": updated, "change": F.abs(updated - score)})
-            .drop("inflow")
+        jumping = F.when(F.col("outgoing") > 0, (1 - damping) * score).otherwise(score)
+        difference = F.abs(score - F.col("previous"))
+        total, jump, change = scores.agg(F.sum(score), F.avg(jumping), F.sum(difference)).first()
+        if total is None or change + abs(total - 1) < tolerance:
+            return scores.select(*nodes.columns, (score / F.lit(total)).alias("score"))
+        scores = scores.withColumn("score", score / total)
+        for _ in range(steps_per_write):
+            scores = _step(scores, moves, jump / total)
+        scores = materialize(scores.join(nodes, "node"))
+
+
+def _step(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    return (
+        scores.select("node", "score")
+        .join(moves, "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            (F.sum(F.col("score") * F.col("chance")) + jump).alias("score"),
+            F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("previous"),
         )
-
-
-def _iterate_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    source_ids, target_ids, weights = (column.to_numpy() for column in edges.toArrow().columns)
-    nodes = np.union1d(source_ids, target_ids)
-    sources, targets = np.searchsorted(nodes, source_ids), np.searchsorted(nodes, target_ids)
-    chances = damping * weights / np.bincount(sources, weights)[sources]
-    scores = uniform = np.ones(len(nodes)) / len(nodes)
-    change = np.inf
-    while change >= tolerance:
-        inflows = np.bincount(targets, scores[sources] * chances, minlength=len(nodes))
-        updated = inflows + (1 - inflows.sum()) * uniform
-        scores, change = updated, np.abs(updated - scores).sum()
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": scores}))
+    )

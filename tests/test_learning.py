@@ -8,17 +8,20 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymill.learning import queries
 from tallymill.learning.demand import forecast_week
 from tallymill.learning.fares import estimate_fares
+from tallymill.learning.genres import predict_genres
 from tallymill.learning.hits import predict_hits
-from tallymill.learning.sales_factors import publisher_factors
+from tallymill.operators.joins import Lookup
 from tallymill.plans.sales.queries import stage_sales
 from tallymill.sources.tables import read_input
 from tallymill.statements import expand
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.faults import fail_calls
 from tests.support.tables import frame, title, trip, write_tables
 
 
@@ -61,10 +64,20 @@ def test_publisher_factors_equal_ten_sweeps_by_hand(spark, data_dir):
     )
 
 
-def test_publisher_factors_are_the_same_with_a_vector_and_with_joins(spark, awkward_dir):
-    staged = stage_sales(spark, awkward_dir)
-    with_joins = publisher_factors(staged, sweeps=3, max_vector_markets=0)
-    assert_same_rows(with_joins, publisher_factors(staged, sweeps=3))
+@pytest.mark.parametrize("query", [queries.publisher_adjusted_sales, queries.zone_flow_rank])
+def test_iterative_fits_fetch_nothing_but_single_rows(spark, awkward_dir, monkeypatch, query):
+    kind, fetched = type(spark.range(0)), [0]
+    collect = kind.collect
+
+    def counting(self):
+        rows = collect(self)
+        fetched.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(kind, "collect", counting)
+    monkeypatch.delattr(kind, "toArrow")
+    assert query(spark, awkward_dir).count() > 1
+    assert max(fetched) <= 1
 
 
 def test_fare_ranges_equal_clipping_by_hand(spark, data_dir):
@@ -95,6 +108,15 @@ def test_fare_clipping_stops_after_ten_passes_and_keeps_a_lone_fare(spark, tmp_p
     )
 
 
+def test_fare_clipping_ends_once_a_pass_drops_nothing(spark, tmp_path, monkeypatch):
+    trips = [trip(number, fare_amount=fare) for number, fare in enumerate([5.0] * 50 + [900.0])]
+    writes = fail_calls(monkeypatch, DataFrameWriter, "parquet", numbers=())
+    ranges = queries.fare_outlier_clipping(spark, write_tables(tmp_path, taxi_trips=trips))
+    assert_same_rows(ranges, [(1, 51, 50, 1, 5.0, 5.0, 5.0)])
+    assert len(writes) == 5
+    assert "Join" not in ranges._jdf.queryExecution().toString()
+
+
 def test_zone_scores_solve_the_balance_equations(spark, data_dir):
     sql = """
         SELECT pu_location_id, do_location_id FROM taxi_trips
@@ -198,6 +220,25 @@ def test_copies_of_one_row_cannot_outvote_other_titles(spark, tmp_path):
     assert_same_rows(genres.where("split = 'fill'").select("predicted_genre"), [("Racing",)])
 
 
+@pytest.mark.parametrize("predict", [predict_genres, predict_hits])
+def test_publisher_that_is_hot_only_in_held_out_rows_is_spread(
+    spark, monkeypatch, configure, predict
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "31")
+    limits = {"max_broadcast_bytes": 0, "rows_per_task": 100}
+    monkeypatch.setattr(Lookup.__init__, "__kwdefaults__", limits)
+    staged = spark.range(0, 2000, numPartitions=20).selectExpr(
+        "id AS rank",
+        "if(id < 20, concat('Games ', id), 'Fifth') AS name",
+        "if(id < 20, 2001, 2005) AS year",
+        *("'P1' AS platform", "'Acme' AS publisher", "'Racing' AS genre", "1D AS global_sales"),
+    )
+    placed = predict(staged).withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 2000 and max(Counter(row.task for row in placed).values()) <= 1000
+
+
 def test_genres_are_as_accurate_as_the_second_word(spark, sample_dir):
     train, test = train_and_test(queries.missing_genre_model(spark, sample_dir))
     by_word = grouped((word, row.genre) for row in train for word in row.name.split(" ")[1:2])
@@ -306,3 +347,15 @@ def test_forecast_beats_each_zones_own_means(spark, sample_dir):
         for name, days in {"all days": past, "same weekday": same_weekday}.items():
             errors[name] += (statistics.fmean(pickups[zone, day] for day in days) - actual) ** 2
     assert errors["forecast"] == min(errors.values())
+
+
+def test_forecast_learns_from_the_oldest_weeks_but_not_from_stray_years(spark):
+    def forecast(pickups):
+        trips = [trip(0, f"{date} 10:00:00", pu_location_id=zone) for zone, date in pickups]
+        week = forecast_week(frame(spark, "taxi_trips", trips), queries.FORECAST_START)
+        return dict(week.groupBy("pu_location_id").sum("forecast_trips").collect())
+
+    dates = [queries.FORECAST_START - datetime.timedelta(days) for days in range(1, 85)]
+    even = [(zone, date) for zone in (1, 2) for date in dates]
+    assert forecast([*even, (1, "1970-01-01"), (2, "2009-01-01")]) == pytest.approx({1: 7, 2: 7})
+    assert forecast([(1 if date < dates[-20] else zone, date) for zone, date in even])[1] > 7.5
