@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.casts import finite
 from tallymill.operators.joins import Lookup
-from tallymill.plans.trips.models import with_passengers, with_times
+from tallymill.plans.trips.models import with_times
 from tallymill.plans.trips.reports import ROUTE
 from tallymill.scratch import materialize
 
@@ -40,7 +40,7 @@ _QUARTILE_ACCURACY = 200
 
 
 def score_trips(records: DataFrame) -> DataFrame:
-    """Give each trip with passengers five signals, an ``anomaly_score`` and its ``main_signal``.
+    """Give every trip record five signals, an ``anomaly_score`` and its ``main_signal``.
 
     All signals read like standard deviations. Distance, duration and fare are robust z-scores on
     the log scale: distance among trips on the same route, duration among trips of that length and
@@ -78,7 +78,7 @@ def score_trips(records: DataFrame) -> DataFrame:
 
 
 def _features(records: DataFrame) -> DataFrame:
-    measured = with_times(with_passengers(records)).select(
+    measured = with_times(records).select(
         *_TRIP_FACTS,
         F.hour("pickup").alias("hour_of_day"),
         (F.unix_date("trip_date") * 24 + F.hour("pickup")).alias("pickup_hour"),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.components import connected_components
+from tallymill.operators.layout import shuffle_partitions
 from tallymill.scratch import materialize
 
 
@@ -35,26 +36,33 @@ def _typo_links(nodes: DataFrame, text: str, within: Sequence[str]) -> DataFrame
     Each text is listed whole, as position 0, and once with each code point left out. Texts that
     agree without the same position differ by a replacement, and a text that agrees with a whole
     one has an insertion. Each links to a single representative, so links grow linearly, and only
-    as many texts can meet per position as the alphabet has letters. Most variants belong to one
-    text alone; a first pass over their hashes sorts those out, so they are never shuffled as text.
+    as many texts can meet per position as the alphabet has letters.
+
+    No variant is ever spelled out. Its 128-bit hash is the XOR of the hashes of its letters at
+    their places, so running XORs give all of a text's variants in time linear in its length.
     """
-    position, whole = F.col("position"), F.col(text)
-    variant = F.when(position == 0, whole).otherwise(F.overlay(whole, F.lit(""), position, 1))
+    position = F.col("position")
+    along = Window.partitionBy("node").orderBy(position)
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_text = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def variant_hash(seed: int) -> Column:
+        in_place, moved = (F.xxhash64(F.lit(seed), "letter", position - by) for by in (0, 1))
+        before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+        after = F.bit_xor(moved).over(whole_text).bitwiseXOR(F.bit_xor(moved).over(so_far))
+        whole = F.bit_xor(in_place).over(whole_text)
+        return F.when(position == 0, whole).otherwise(before.bitwiseXOR(after))
+
+    letters = F.posexplode(F.array_prepend(F.split(text, ""), "")).alias("position", "letter")
     variants = (
-        nodes.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(whole))))
-        .select(*within, "node", position, variant.alias("variant"))
-        .withColumn("variant_hash", F.xxhash64(*within, "variant"))
-    )
-    shared = materialize(
-        variants.groupBy("variant_hash")
-        .agg((F.min("node") < F.max("node")).alias("is_shared"))
-        .where("is_shared")
+        nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
+        .select(*within, "node", letters)
+        .withColumns({"high": variant_hash(1), "low": variant_hash(2)})
     )
 
-    alike = Window.partitionBy(*within, "variant").orderBy(position)
+    alike = Window.partitionBy("high", "low", *within).orderBy(position)
     same_position = alike.rangeBetween(Window.currentRow, Window.currentRow)
     representative = F.coalesce(
         F.min(F.when(position == 0, F.col("node"))).over(alike), F.min("node").over(same_position)
     )
-    candidates = variants.join(shared, "variant_hash", "left_semi")
-    return candidates.select("node", representative.alias("representative"))
+    return variants.select("node", representative.alias("representative"))

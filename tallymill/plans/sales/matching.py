@@ -16,9 +16,14 @@ from tallymill.scratch import materialize
 
 # In shorter names a single different letter usually makes another name.
 MIN_TYPO_LENGTH = 8
+# Words that close an edition's name even in a sheet too small to learn that from.
+EDITION_WORDS = ("edition", "version", "remastered")
+# A longer ending is part of the title, not the name of an edition.
+MAX_EDITION_WORDS = 6
 
 _SUBTITLE = r'(?s)(?<=\S)(?:\s*[:(\["]|,\s|\s[-–—]\s).*'
-_SEQUEL_NUMBER = r"(?is) (?:part |vol\.? )?(?:\d+|x{1,2}|x{0,2}(?:i[vx]|vi{0,3}|i{1,3}))(?: .*)?\z"
+_NUMBER = r"\d+(?:st|nd|rd|th)?|x{1,2}|x{0,2}(?:i[vx]|vi{0,3}|i{1,3})"
+_SEQUEL_NUMBER = rf"(?i)(?<!\Athe) (?:part |vol\.? )?(?:{_NUMBER})\z"
 _NOT_A_WORD_CHARACTER = r"[^\p{L}\p{N} ]"
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if unicodedata.normalize("NFD", c) != c)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
@@ -51,9 +56,9 @@ def publisher_groups(raw: DataFrame) -> DataFrame:
 def title_series(staged: DataFrame) -> DataFrame:
     """Give each title its ``releases``, its ``sales`` and the ``series_id`` of its series.
 
-    A title's stem is what comes before any subtitle or sequel number, without case, accents and
-    symbols. Edition words are then taken off the end. Stems one typo apart join only if their
-    best-selling releases have the same publisher, since unrelated names are often that close.
+    A title's stem is what comes before any subtitle, without a final sequel number, case, accents
+    and symbols. The name of an edition is then taken off the end. Stems one typo apart join only if
+    their best-selling releases have the same publisher, since unrelated names are often that close.
     Titles with no letter or digit in their stem form one group, whose ``heading`` is null.
     """
     sales = finite("global_sales")
@@ -68,7 +73,7 @@ def title_series(staged: DataFrame) -> DataFrame:
         .withColumn("stem", _stem(F.col("heading")))
     )
     counted = titles.groupBy("stem").agg(F.count("*").alias("count"), F.max("best").alias("best"))
-    stems = _with_cores(materialize(counted))
+    stems = materialize(_with_cores(materialize(counted)))
 
     cores = stems.groupBy("core").agg(plain_form(F.max("best")["publisher"]).alias("owner"))
     series = spelling_groups(cores, "core", MIN_TYPO_LENGTH, within=["owner"])
@@ -116,25 +121,41 @@ def _stem(heading: Column) -> Column:
 
 
 def _with_cores(stems: DataFrame, min_series: int = 3, min_share: float = 0.1) -> DataFrame:
-    """Give each stem its ``core``: the stem without spaces and without a final edition word.
+    """Give each stem its ``core``: without spaces, an edition's name and the number before that.
 
-    Edition words, such as "collection", are learned in any language: at least ``min_series`` of
-    the stems that end in one, and ``min_share`` of them, are also a stem without it.
+    Names of editions, such as "gold pack", are learned in any language: at least ``min_series`` of
+    the stems that end in one, and ``min_share`` of them, are also a stem without it. Whatever ends
+    in a one-word name is an edition too, of the longest stem that it starts with.
     """
-    parts = stems.withColumns(
-        {
-            "start": F.trim(F.regexp_extract("stem", r"\A(.*) ", 1)),
-            "last_word": F.substring_index("stem", " ", -1),
-        }
+    words, start = F.col("words"), F.col("start")
+    spaces = F.regexp_count("stem", F.lit(" "))
+    lengths = F.explode(F.sequence(F.lit(1), F.least(spaces, F.lit(MAX_EDITION_WORDS))))
+    first_words = F.call_function("substring_index", "stem", F.lit(" "), spaces + 1 - words)
+    cuts = stems.where(spaces > 0).select("stem", lengths.alias("words")).select(
+        "stem",
+        "words",
+        F.regexp_replace(F.trim(first_words), _SEQUEL_NUMBER, "").alias("start"),
+        F.xxhash64(F.call_function("substring_index", "stem", F.lit(" "), -words)).alias("ending"),
     )
-    known = stems.select(F.col("stem").alias("start"), F.lit(True).alias("extends_a_stem"))
-    parts = materialize(parts.join(known, "start", "left"))
-    extensions = F.count("extends_a_stem")
-    words = parts.groupBy("last_word").agg(
-        F.count("*").alias("stems"),
-        ((extensions >= min_series) & (extensions >= min_share * F.count("*"))).alias("is_edition"),
+    known = stems.select(F.col("stem").alias("start"), F.lit(True).alias("is_stem"))
+    cuts = materialize(Lookup(known, ["start"]).attach(cuts))
+
+    extensions, uses = F.count("is_stem"), F.count("*")
+    is_edition = (extensions >= min_series) & (extensions >= min_share * uses)
+    endings = cuts.groupBy("ending").agg(uses.alias("uses"), is_edition.alias("is_edition"))
+    marked = Lookup(endings.where("is_edition"), ["ending"], "uses").attach(cuts)
+
+    def best_start(condition: Column, preference: Column) -> Column:
+        return F.max_by(start, F.when(condition, preference))
+
+    is_stem, is_named = F.col("is_stem"), F.col("is_edition")
+    has_edition_word = F.substring_index("stem", " ", -1).isin(*EDITION_WORDS)
+    is_marker = (words == 1) & (is_named | has_edition_word)
+    shortened = F.coalesce(
+        best_start(is_named & is_stem, words),
+        F.when(F.bool_or(is_marker), best_start(is_stem, -words)),
+        best_start(is_named | is_marker, words),
     )
-    has_edition = F.col("is_edition") & (F.col("start") != "")
-    core = F.when(has_edition, F.col("start")).otherwise(F.col("stem"))
-    marked = Lookup(words, ["last_word"], "stems").attach(parts)
-    return marked.select(*stems.columns, F.replace(core, F.lit(" ")).alias("core"))
+    editions = marked.where(is_stem | is_named | is_marker).groupBy("stem")
+    cored = stems.join(editions.agg(shortened.alias("core")), "stem", "left")
+    return cored.withColumn("core", F.replace(F.coalesce("core", "stem"), F.lit(" ")))

@@ -23,6 +23,15 @@ SERIES = {
     "Harbor Rally": [],
     "Café Stories": ["Café Stories Collection", 'Cafe Stories "Gold" Pack', "Café Stories Спешл"],
     "Lone Voyage": ["Lone Voyage Спешл"],
+    "Moon Quest": [
+        *("Moon Quest 2nd Edition", "Moon Quest Game of the Year Edition"),
+        *("Moon Quest 3 Collection", "Moon Quest Gold Pack"),
+    ],
+    "The 7 Seas": ["The 7 Seas 2", "The 7 Seas Gold Pack"],
+    "The 13 Ghosts": ["The 13 Ghosts II Gold Pack"],
+    "The 3 Bears": [],
+    "The 100": [],
+    "The 300": [],
     "1944": ["1944 II"],
     "Ox": [],
     "Ax": [],
@@ -59,9 +68,9 @@ def test_series_account_for_every_title_once(spark, data_dir):
     assert series.select("series").distinct().count() == series.count()
 
 
-def test_every_trip_with_passengers_gets_a_finite_score(spark, data_dir):
+def test_every_trip_gets_a_finite_score(spark, data_dir):
     scored = trip_anomaly_scores(spark, data_dir).where("anomaly_score BETWEEN 0 AND 1e6")
-    sql = "SELECT record_id FROM taxi_trips WHERE passenger_count > 0"
+    sql = "SELECT record_id FROM taxi_trips"
     assert_matches_sql(scored.select("record_id"), sql, data_dir)
 
 
