@@ -1,9 +1,8 @@
 """Downloaded files, as rows of ``file_id``, ``file_name``, ``fetched_at`` and ``content``.
 
 A name repeats when a download was retried or revised. Its *current* download is the readable one
-that was fetched last, ties going to the highest ``file_id``. Damage may show only at the end of a
-file, so there are two passes: one examines every download, the other unpacks the current ones.
-Only facts about files, never their lines, are shuffled to decide which is current.
+that was fetched last, ties going to the highest ``file_id``. That is decided from facts about the
+files, and applied by a broadcast filter, so a download is unpacked by the task that reads it.
 """
 
 from __future__ import annotations
@@ -15,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import as_wall_clock
+from tallymill.operators.key_filters import MAY_MATCH, mark_possible_matches, without_matches
 from tallymill.operators.layout import rebalance
 from tallymill.scratch import materialize
 from tallymill.sources.csv_lines import parse_lines
-from tallymill.sources.packaging import Packaging, data_blocks, examine
+from tallymill.sources.packaging import Packaging, data_blocks, examine, intact_blocks
 from tallymill.sources.patterns import load_matching
 
 LINES_PER_TASK = 250_000
+# Packed CSV hardly gets denser than this, which bounds the lines of a file not yet unpacked.
+_MIN_BYTES_PER_LINE = 8
 
 
 def read_download_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -78,21 +80,27 @@ def current_rows(
 ) -> DataFrame:
     """Read the data lines of the current downloads as ``file_name`` and text columns.
 
-    Pass a stored result of :func:`examine_downloads` as ``examined`` to skip the first pass. One
+    Pass a stored result of :func:`examine_downloads` as ``examined`` if there is one. Otherwise
+    only repeated names and large files are examined first, and the rest as they are unpacked. One
     task has to unpack a whole file, but if any has more than ``lines_per_task`` lines, the
     unpacked blocks are spread over the cluster before the far slower parsing.
     """
+    unpack = intact_blocks if examined is None else data_blocks
     if examined is None:
-        examined = materialize(examine_downloads(downloads, packaging))
+        repeated = downloads.groupBy("file_name").count().where("count > 1").select("file_name")
+        may_be_long = F.length("content") > lines_per_task * _MIN_BYTES_PER_LINE
+        doubtful = mark_possible_matches(downloads, repeated).where(F.col(MAY_MATCH) | may_be_long)
+        examined = materialize(examine_downloads(doubtful, packaging))
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                for block in data_blocks(packaging, content.as_py()):
+                for block in unpack(packaging, content.as_py()):
                     yield pa.record_batch({"file_name": [name], "block": [block]})
 
+    outdated = examined.select("file_id").join(_current_ids(examined), "file_id", "left_anti")
     blocks = (
-        downloads.join(_current_ids(examined), "file_id", "left_semi")
+        without_matches(downloads, outdated)
         .select("file_name", "content")
         .mapInArrow(unpack_batches, "file_name string, block string")
     )

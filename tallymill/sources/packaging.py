@@ -7,8 +7,9 @@ import gzip
 import io
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import BinaryIO
 
 from pyspark import cloudpickle
@@ -17,6 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+MAX_HELD_BLOCKS = 64
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -65,6 +67,23 @@ def data_blocks(packaging: Packaging, content: bytes) -> Iterator[str]:
                 yield b"\n".join(lines).decode("utf-8")
 
 
+def intact_blocks(packaging: Packaging, content: bytes) -> Iterable[str]:
+    """Like :func:`data_blocks`, but give nothing at all of an unreadable file.
+
+    Blocks are held back until the end has been reached. If they are too many, the rest is only
+    checked, and the file is unpacked again.
+    """
+    blocks = data_blocks(packaging, content)
+    try:
+        held = list(islice(blocks, MAX_HELD_BLOCKS))
+        unheld = sum(1 for _ in blocks)
+    except MemoryError:
+        raise
+    except Exception:
+        return []
+    return data_blocks(packaging, content) if unheld else held
+
+
 def examine(packaging: Packaging, content: bytes) -> tuple[int | None, str | None]:
     """Unpack a download to its end. Give its number of data lines, or what is wrong with it."""
     try:
