@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill import storage
-from tallymill.sinks.folders import writer
+from tallymill.operators.joins import join_on
+from tallymill.scratch import materialize
 from tallymill.sinks.versioned import VersionedTable
 
 
@@ -46,21 +48,28 @@ def append_rows(rows: DataFrame, root: str, name: str, interval: str | None) ->
     return StreamingJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
-def append_updates(updates: DataFrame, root: str, name: str, interval: str | None) -> StreamingJob:
-    """Append the rows that an aggregation emits to the Parquet folder ``<root>/<name>``.
+def add_to_totals(
+    amounts: DataFrame, keys: Sequence[str], root: str, name: str, interval: str | None
+) -> StreamingJob:
+    """Keep the sums of a stream's other columns per key in the versioned table ``<root>/<name>``.
 
-    Each batch has a subfolder of its own, which it replaces if it is run again.
+    The table is the only state, so no row is ever too late. Each batch adds its sums to the keys
+    that it touches. Its number commits with them, so a batch that is run again is skipped.
     """
-    folder = storage.join(root, name)
+    table = VersionedTable(amounts.sparkSession, storage.join(root, name), keys)
+    sums = [F.sum(column).alias(column) for column in amounts.columns if column not in keys]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        writer(batch, "overwrite").parquet(storage.join(folder, f"batch={batch_id}"))
-
-    def read() -> DataFrame:
-        return updates.sparkSession.read.schema(updates.schema).parquet(folder).drop("batch")
-
-    stream = updates.writeStream.outputMode("update").foreachBatch(store)
-    return StreamingJob([_start(stream, root, name, interval)], read)
+        if (last_batch := table.label()) == str(batch_id):
+            return
+        totals = materialize(batch.groupBy(*keys).agg(*sums))
+        if last_batch is not None:
+            earlier = join_on(table.read(), totals.select(*keys), keys, "left_semi")
+            totals = totals.unionByName(earlier).groupBy(*keys).agg(*sums)
+        table.upsert(totals, str(batch_id))
+
+    stream = amounts.writeStream.foreachBatch(store)
+    return StreamingJob([_start(stream, root, name, interval)], table.read)
 
 
 def upsert_updates(

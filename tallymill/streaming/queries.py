@@ -1,8 +1,7 @@
-"""The streaming jobs, replayed over a folder of input tables. Each returns its stored output."""
+"""The streaming jobs, run over a folder of input tables. Each returns its stored output."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -15,11 +14,11 @@ from tallymill.schemas import SHEET_COLUMNS
 from tallymill.scratch import new_folder
 from tallymill.sources.csv_files import stream_csv
 from tallymill.sources.stored_files import csv_files_in, restore_files, stored_path
-from tallymill.sources.tables import input_path, read_input, stream_input
+from tallymill.sources.tables import read_input, stream_input
 from tallymill.streaming import sales, trips
 from tallymill.streaming.outputs import StreamingJob
-from tallymill.streaming.replay import DELIVERIES, replay
-from tallymill.streaming.settings import many_small_files, state_per_core
+from tallymill.streaming.replay import replay
+from tallymill.streaming.settings import FILES_PER_BATCH, many_small_files
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,64 +38,41 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the yearly sales summary current as sheet rows stream in."""
-    return _replay_table(spark, data_dir, "title_sales", sales.start_yearly_summary)
+    return _stream_table(spark, data_dir, "title_sales", sales.start_yearly_summary)
 
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each title's newest values from daily sheet lines that arrive out of order."""
-    return _replay_table(spark, data_dir, "title_snapshots", sales.start_current_titles)
+    return _stream_table(spark, data_dir, "title_snapshots", sales.start_current_titles)
 
 
 def stream_sales_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rank and global sales checks on each day's sheet while its lines stream in."""
-    return _replay_table(spark, data_dir, "title_snapshots", sales.start_daily_checks)
+    return _stream_table(spark, data_dir, "title_snapshots", sales.start_daily_checks)
 
 
 def stream_daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily trip summary current, late records included."""
-    return _replay_table(spark, data_dir, "taxi_trips", trips.start_daily_summary)
+    return _stream_table(spark, data_dir, "taxi_trips", trips.start_daily_summary)
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each trip on once, even if it is sent again weeks later."""
-    return _replay_table(spark, data_dir, "taxi_trips", trips.start_deduplication)
+    return _stream_table(spark, data_dir, "taxi_trips", trips.start_deduplication)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count timely pickups per zone in sliding one-hour windows."""
-    return _replay_table(spark, data_dir, "taxi_trips", trips.start_zone_demand, in_order=True)
+    return _stream_table(spark, data_dir, "taxi_trips", trips.start_zone_demand)
 
 
-def _replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    start: Callable[[DataFrame, str], StreamingJob],
-    *,
-    in_order: bool = False,
+def _stream_table(
+    spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame, str], StreamingJob]
 ) -> DataFrame:
-    """Stream a table through a job in several batches.
-
-    A table of many files is streamed where it lies, unless the job needs its rows ``in_order``.
-    Otherwise they are landed anew in order of arrival, or of rank where none is recorded.
-    """
-    rows, root = read_input(spark, data_dir, table), new_folder(spark, "stream")
-
-    def start_on(folder: str, **options: str) -> StreamingJob:
-        with state_per_core(spark):
-            return start(stream_input(spark, folder, table, **options), root)
-
-    if not in_order and (files := len(rows.inputFiles())) >= DELIVERIES:
-        files_per_batch = str(math.ceil(files / DELIVERIES))
-        job = start_on(input_path(data_dir, table), maxFilesPerTrigger=files_per_batch)
-        job.wait()
-        return job.result()
-
-    has_arrivals = "received_at" in rows.columns
-    landing = storage.join(root, "landing")
-    return replay(
-        rows,
-        arrival=epoch_seconds("received_at") if has_arrivals else F.zeroifnull("rank"),
-        land=lambda part: part.write.mode("append").parquet(landing),
-        start=lambda: start_on(landing),
-    )
+    """Stream a table through a job from where it lies, be it one file or many."""
+    # A stream takes a single file only as the match of a pattern.
+    pattern = storage.join(data_dir, f"{{{table}.parquet}}")
+    options = {"basePath": data_dir, "maxFilesPerTrigger": str(FILES_PER_BATCH)}
+    job = start(stream_input(spark, pattern, table, **options), new_folder(spark, "stream"))
+    job.wait()
+    return job.result()

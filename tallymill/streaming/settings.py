@@ -7,6 +7,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+FILES_PER_BATCH = 1000
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,20 +31,6 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
-def state_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give the queries started in the block one state store per core.
-
-    Adaptive execution never merges them, so each of Spark's default 200 would commit every batch.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    return _unless_set(spark, {"spark.sql.shuffle.partitions": cores})
-
-
-def no_empty_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let the queries started in the block run no batch only because their watermark has moved."""
-    return _unless_set(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session has no value for, and take them back afterwards."""

@@ -13,11 +13,12 @@ from tallymill.plans.trips.models import (
     stage_trips,
     with_passengers,
 )
-from tallymill.schemas import TRIP_COLUMNS
-from tallymill.streaming.outputs import StreamingJob, append_rows, append_updates, upsert_updates
-from tallymill.streaming.settings import large_state, no_empty_batches
+from tallymill.schemas import TRIP_COLUMNS, TRIP_TYPES
+from tallymill.streaming.outputs import StreamingJob, add_to_totals, append_rows, upsert_updates
+from tallymill.streaming.settings import large_state
 
 TIMELY_HOURS = 24
+_SALTS = 4096
 
 
 def start_daily_summary(records: DataFrame, root: str, interval: str | None = None) -> StreamingJob:
@@ -32,52 +33,46 @@ def start_daily_summary(records: DataFrame, root: str, interval: str | None = No
 def start_deduplication(records: DataFrame, root: str, interval: str | None = None) -> StreamingJob:
     """Append each trip with passengers to ``<root>/trips`` once, however often it is sent.
 
-    A copy may come at any time, so every trip stays in the state. ``dropDuplicates`` would shuffle
-    all copies of a trip to one task, whereas an aggregation collapses them first. A trip is new if
-    the first and the latest batch that had it are the same, told by the timestamp that Spark
-    records for each batch and keeps on a retry.
+    A copy may come at any time, so a 16-byte digest of every trip stays in the state. Copies are
+    dropped in two steps, first among those with the same salt, so that a trip sent without end is
+    spread over many tasks. The record that is passed on keeps all its values.
     """
-    trips = (
+    # Adding zero turns -0.0 into 0.0, as numbers are compared by value.
+    compared = [
+        (F.col(name) + 0.0).alias(name) if kind == "double" else name
+        for name, kind in TRIP_TYPES.items()
+    ]
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*compared)), 256), 1, 32))
+    new_trips = (
         with_passengers(records)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRIP_COLUMNS)
-        .agg(
-            F.min("record_id").alias("record_id"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+        .withColumns({"trip": digest, "salt": F.pmod(F.hash("record_id"), _SALTS)})
+        .dropDuplicates(["trip", "salt"])
+        .dropDuplicates(["trip"])
+        .select("record_id", *TRIP_COLUMNS)
     )
-    new_trips = trips.where("is_new").select("record_id", *TRIP_COLUMNS)
     with large_state(records.sparkSession):
-        return append_updates(new_trips, root, "trips", interval)
+        return append_rows(new_trips, root, "trips", interval)
 
 
-def start_zone_demand(
-    records: DataFrame, root: str, interval: str | None = None, disorder_hours: int = 24
-) -> StreamingJob:
+def start_zone_demand(records: DataFrame, root: str, interval: str | None = None) -> StreamingJob:
     """Count pickups per zone in ``<root>/windows``, in hours that start every quarter hour.
 
-    A record counts if it was received within 24 hours after its pickup. Other records with a
-    pickup time go to ``<root>/untimely``, before they can move the watermark. Records must come in
-    order of ``received_at``, give or take ``disorder_hours``; the watermark then lets go only of
-    windows that no timely record can still reach.
+    A record counts if it was received within 24 hours after its pickup, however late its file is
+    delivered. Other records with a pickup time go to ``<root>/untimely``.
     """
     trips = (
         with_passengers(records).withColumn("pickup", parse_time(PICKUP)).dropna(subset="pickup")
     )
     deadline = F.col("pickup") + F.make_dt_interval(hours=F.lit(TIMELY_HOURS))
     is_timely = F.col("received_at").between(F.col("pickup"), deadline)
-    counts = (
-        trips.where(is_timely)
-        .withColumn("instant", as_utc_instant("pickup"))
-        .withWatermark("instant", f"{TIMELY_HOURS + disorder_hours} hours")
-        .groupBy(F.window("instant", "1 hour", "15 minutes"), "pu_location_id")
-        .agg(F.count("*").alias("total_trips"), F.sum("passenger_count").alias("total_passengers"))
+    window = F.window(as_utc_instant("pickup"), "1 hour", "15 minutes")
+    pickups = trips.where(is_timely).withColumn("window", window).select(
+        as_wall_clock("window.start").alias("window_start"),
+        "pu_location_id",
+        F.lit(1).alias("total_trips"),
+        F.col("passenger_count").alias("total_passengers"),
     )
-    windows = counts.select(as_wall_clock("window.start").alias("window_start"), "*").drop("window")
-    keys = ["window_start", "pu_location_id"]
-    # Windows are stored as they change, so closing one has nothing left to write.
-    with no_empty_batches(records.sparkSession):
-        demand = upsert_updates(windows, keys, root, "windows", interval)
+    demand = add_to_totals(pickups, ["window_start", "pu_location_id"], root, "windows", interval)
     try:
         untimely = append_rows(trips.where(~is_timely).drop("pickup"), root, "untimely", interval)
     except Exception:

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from tallymill.streaming import queries, sales, trips
 from tallymill.streaming.replay import split_by_arrival
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.faults import fail_calls
-from tests.support.tables import frame, sheet_csv, trip, write_files
+from tests.support.tables import at, day, frame, sheet_csv, trip, write_files
 
 
 @pytest.fixture
@@ -62,8 +63,25 @@ def test_upserted_tables_equal_the_batch_result(
     assert_matches_sql(run_with_a_crash(start, table, arrival), statement(expected), awkward_dir)
 
 
-def test_each_trip_is_passed_on_once(run_with_a_crash, awkward_dir):
-    passed_on = run_with_a_crash(trips.start_deduplication, "taxi_trips", F.xxhash64("record_id"))
+def test_each_trip_is_passed_on_once(spark, awkward_dir, tmp_path):
+    def catch_up(is_healthy):
+        records = stream_input(spark, f"{tmp_path}/landing", "taxi_trips")
+        alive = F.assert_true(F.isnull("record_id") | F.lit(is_healthy), "planted").isNull()
+        job = trips.start_deduplication(records.where(alive), str(tmp_path))
+        job.wait()
+        return job.result()
+
+    records = read_input(spark, awkward_dir, "taxi_trips")
+    for number, delivery in enumerate(split_by_arrival(records, F.xxhash64("record_id"), 3)):
+        delivery.write.mode("append").parquet(f"{tmp_path}/landing")
+        if number == 1:
+            with pytest.raises(StreamingQueryException, match="planted"):
+                catch_up(is_healthy=False)
+            # The batch then stores its rows, but the job dies before noting that.
+            catch_up(is_healthy=True)
+            for note in (tmp_path / "checkpoints" / "trips" / "commits").glob("*1*"):
+                note.unlink()
+        passed_on = catch_up(is_healthy=True)
     distinct = "SELECT DISTINCT * EXCLUDE (record_id, received_at) FROM ${records_with_passengers}"
     assert_matches_sql(passed_on.drop("record_id"), expand(distinct), awkward_dir)
 
@@ -80,6 +98,39 @@ def test_demand_counts_timely_records_and_sets_the_others_aside(
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/untimely"), expand(untimely), awkward_dir)
 
 
+def feed_in_turn(spark, start, deliveries, root):
+    for records in deliveries:
+        frame(spark, "taxi_trips", records).write.mode("append").parquet(f"{root}/landing")
+        job = start(stream_input(spark, f"{root}/landing", "taxi_trips"), str(root))
+        job.wait()
+    return job.result()
+
+
+def test_timely_trip_in_a_late_file_is_counted(spark, tmp_path):
+    def ride(record_id, date):
+        return [trip(record_id, f"{date} 10:00:00", received_at=at(f"{date} 11:00:00"))]
+
+    deliveries = [ride(1, day(1)), ride(2, day(20)), ride(3, day(21)), ride(4, day(1))]
+    windows = feed_in_turn(spark, trips.start_zone_demand, deliveries, tmp_path)
+    counts = windows.select(F.day("window_start"), "total_trips")
+    assert_same_rows(counts, [(1, 2), (20, 1), (21, 1)] * 4)
+
+
+def test_negative_zero_equals_zero_but_is_passed_on_unchanged(spark, tmp_path):
+    deliveries = [[trip(1, fare_amount=-0.0)], [trip(2, fare_amount=0.0)]]
+    passed_on = feed_in_turn(spark, trips.start_deduplication, deliveries, tmp_path).collect()
+    assert [(row.record_id, str(row.fare_amount)) for row in passed_on] == [(1, "-0.0")]
+
+
+def test_single_file_is_streamed_in_place_with_the_sessions_partitions(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stored = queries.stream_daily_trip_summary(session, awkward_dir).inputFiles()[0]
+    root = Path(unquote(urlsplit(stored).path)).parents[2]
+    assert sorted(path.name for path in root.iterdir()) == ["checkpoints", "summary"]
+    assert len(list(root.glob("checkpoints/summary/state/0/[0-9]*"))) == 200
+
+
 def test_files_that_land_during_a_stop_are_taken_once(spark, tmp_path):
     def catch_up():
         lines = stream_csv(spark, f"{tmp_path}/raw/*.csv", SHEET_COLUMNS, maxFilesPerTrigger="1")
