@@ -17,18 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import QUERIES
 from tallymill.jobs import daily_sheets, sales, trips
-from tallymill.jobs.feed import Feed
+from tallymill.jobs.feed import Feed, NoDownloadError
 from tallymill.jobs.lake import Lake
 from tallymill.jobs.stages import Run
 from tallymill.operators.checks import ChecksFailedError, enforce
 from tallymill.schemas import DOWNLOAD_SCHEMA, INPUT_SCHEMAS, SHEET_COLUMNS
-from tallymill.sources.csv_files import stream_csv
+from tallymill.sinks.folders import replace_parquet
+from tallymill.sources.csv_files import read_csv, stream_csv
 from tallymill.sources.csv_texts import read_csv_texts
 from tallymill.sources.downloads import read_download_files
 from tallymill.sources.tables import read_input_at, stream_input
 from tallymill.streaming import sales as sales_streams
 from tallymill.streaming import trips as trip_streams
-from tallymill.streaming.settings import many_small_files
+from tallymill.streaming.settings import FILES_PER_BATCH, many_small_files
 
 logger = logging.getLogger(__name__)
 
@@ -43,15 +44,17 @@ _ARGUMENTS = {
     "output_path": dict(help="folder that belongs to this job"),
     "query": dict(choices=sorted(QUERIES), metavar="query", help="one of: %(choices)s"),
     "root": dict(help="folder under which the outputs are kept"),
+    "--allow-empty": dict(action="store_true", help="go on even if no download is readable"),
     "--append": dict(action="store_true", help="add to the table instead of replacing it"),
     "--database": dict(help="catalog database; by default named after the root folder"),
     "--date": dict(type=datetime.date.fromisoformat, help="day to load; by default the newest"),
     "--files": dict(action="store_true", help="read the downloads as files in storage"),
     "--interval": dict(help="keep running with this trigger interval, such as '1 minute'"),
-    "--max-files": dict(type=int, default=1000, help="most files per batch (%(default)s)"),
+    "--max-files": dict(type=int, default=FILES_PER_BATCH, help="files per batch (%(default)s)"),
     "--output": dict(help="new Parquet folder for the result; else its first rows are shown"),
     "--retry-delay": dict(type=float, default=0, help="seconds before a failed stage is retried"),
     "--run-id": dict(help="name of the run; give it again to finish a run that stopped"),
+    "--separator": dict(default=",", help="the character between fields (%(default)s)"),
     "--stop-after": dict(metavar="STAGE", help="stop once this stage has finished"),
 }
 _LAKE = ("root", "--database")
@@ -78,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     try:
         args.handler(spark, args)
-    except ChecksFailedError as error:
+    except (ChecksFailedError, NoDownloadError) as error:
         logger.error("%s", error)
         return 1
     except Exception:
@@ -119,6 +122,7 @@ def _commands() -> list[_Command]:
         _stream_job("stream-trips-summary", "taxi_trips", trip_streams.start_daily_summary),
         _stream_job("stream-trips-dedup", "taxi_trips", trip_streams.start_deduplication),
         _stream_job("stream-trips-demand", "taxi_trips", trip_streams.start_zone_demand),
+        _command("csv-load", ["input_path", "output_path", "--separator"], _typed_load),
         _command("query", ["query", "data_dir", "--output"], _query),
     ]
 
@@ -133,7 +137,7 @@ def _purpose(function: Callable) -> str:
 
 
 def _feed_commands(feed: Feed, transform: Callable, refresh: Callable) -> list[_Command]:
-    downloads = ["downloads", *_LAKE, "--files"]
+    downloads = ["downloads", *_LAKE, "--files", "--allow-empty"]
     return [
         _command(f"{feed.name}-refresh", [*downloads, *_RUN], _refresh, refresh),
         _command(f"{feed.name}-ingest", downloads, _ingest, feed),
@@ -168,12 +172,13 @@ def _stream_job(name: str, table: str, start: Callable) -> _Command:
 
 def _refresh(refresh: Callable, spark: SparkSession, args: Namespace) -> None:
     """Run every stage, from downloads to the checked summary."""
-    _conclude(refresh(_downloads(spark, args), _lake(spark, args), _run(args)))
+    downloads, lake = _downloads(spark, args), _lake(spark, args)
+    _conclude(refresh(downloads, lake, _run(args), allow_empty=args.allow_empty))
 
 
 def _ingest(feed: Feed, spark: SparkSession, args: Namespace) -> None:
     """Unpack downloads into the raw zone, and print the pattern of its files."""
-    print(feed.ingest(_downloads(spark, args), _lake(spark, args)))
+    print(feed.ingest(_downloads(spark, args), _lake(spark, args), allow_empty=args.allow_empty))
 
 
 def _load(feed: Feed, spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +221,11 @@ def _stream_files(spark: SparkSession, args: Namespace) -> None:
         sales_streams.start_cleaning(lines, args.root, args.interval).wait()
 
 
+def _typed_load(spark: SparkSession, args: Namespace) -> None:
+    """Load any CSV files with one header into Parquet, inferring numbers and times."""
+    replace_parquet(read_csv(spark, args.input_path, args.separator), args.output_path)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = QUERIES[args.query](spark, args.data_dir)

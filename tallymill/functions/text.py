@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.casts import as_column
 
-_FIELD_AFTER_COMMA = r',((?:"(?:[^"\\]++|\\[\s\S])*+")?[^,]*)'
+_QUOTED = r'"(?:[^"\\]++|\\[\s\S])*+"'
 
 
 def ascii_lower(column: Column | str) -> Column:
@@ -27,11 +28,12 @@ def is_blank(column: Column | str) -> Column:
     return ~as_column(column).rlike(r"\S")
 
 
-def csv_tokens(line: Column | str) -> Column:
-    """Split a CSV line of any width into its fields, which keep their quotes."""
-    line = as_column(line)
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+def csv_tokens(line: Column | str, sep: str = ",") -> Column:
+    """Split a CSV line of any width at the character ``sep``. The fields keep their quotes."""
+    line, mark = as_column(line), re.escape(sep)
+    field = F.lit(f"{mark}((?:{_QUOTED})?[^{mark}]*)")
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(sep), line), field, 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
 
 
 def csv_value(token: Column) -> Column:

@@ -20,6 +20,7 @@ from tallymill.sinks.folders import (
     replace_parquet,
     require_complete,
 )
+from tallymill.sinks.warehouse import Description
 from tallymill.sources.csv_files import scan_csv
 from tallymill.sources.downloads import current_rows, examine_downloads
 from tallymill.sources.packaging import Packaging
@@ -27,6 +28,10 @@ from tallymill.sources.packaging import Packaging
 logger = logging.getLogger(__name__)
 
 
+class NoDownloadError(RuntimeError):
+    """No download is readable, so a run would replace good data with nothing."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """How a feed is packed, modelled and checked.
@@ -40,6 +45,9 @@ class Feed:
     staging: Staging
     summarize: Callable[[DataFrame], DataFrame]
     checks: Sequence[Check]
+    about_table: Description
+    about_staging: Description
+    about_summary: Description
 
     @property
     def staging_view(self) -> str:
@@ -51,14 +59,19 @@ class Feed:
         """The name of the summary model."""
         return f"{self.name}_summary"
 
-    def ingest(self, downloads: DataFrame, lake: Lake) -> str:
+    def ingest(self, downloads: DataFrame, lake: Lake, *, allow_empty: bool = False) -> str:
         """Replace the raw zone with the current downloads, and return the pattern of its files.
 
         Unreadable downloads don't stop the job; the download report gives the problem of each.
+        But if there is no readable one at all, :class:`NoDownloadError` is raised before any data
+        is replaced, unless ``allow_empty`` is set.
         """
         report = replace_parquet(examine_downloads(downloads, self.packaging), lake.download_report)
-        if unreadable := report.where(F.isnotnull("problem")).count():
+        readable, unreadable = report.agg(F.count("data_lines"), F.count("problem")).first()
+        if unreadable:
             logger.warning("%d downloads are unreadable; see %s.", unreadable, lake.download_report)
+        if not readable and not allow_empty:
+            raise NoDownloadError(f"None of the {unreadable} downloads found is readable.")
         return land_with_origin(current_rows(downloads, self.packaging, report), lake.raw)
 
     def read_raw(self, lake: Lake) -> DataFrame:
@@ -68,15 +81,20 @@ class Feed:
 
     def load(self, cleaned_folder: str, lake: Lake, *, append: bool = False) -> DataFrame:
         """Replace, or extend, the warehouse table with a finished Parquet folder, and return it."""
-        save = lake.warehouse.append if append else lake.warehouse.replace
-        save(self.name, read_parquet(lake.spark, cleaned_folder))
+        self.store(read_parquet(lake.spark, cleaned_folder), lake, append=append)
         return lake.warehouse.read(self.name)
 
+    def store(self, cleaned: DataFrame, lake: Lake, *, append: bool = False) -> None:
+        """Replace, or extend, the warehouse table with cleaned rows."""
+        save = lake.warehouse.append if append else lake.warehouse.replace
+        save(self.name, cleaned, self.about_table)
+
     def publish_staging(self, lake: Lake) -> DataFrame:
         """Publish the staging view on the warehouse table, and return it."""
         warehouse = lake.warehouse
         warehouse.register(self.name)
-        warehouse.publish_view(self.staging_view, self.staging.sql(warehouse.full_name(self.name)))
+        query = self.staging.sql(warehouse.full_name(self.name))
+        warehouse.publish_view(self.staging_view, query, self.about_staging)
         return warehouse.read(self.staging_view)
 
     def build_models(self, lake: Lake) -> DataFrame:
@@ -85,7 +103,7 @@ class Feed:
         A failed check leaves the models published; it is for the caller to fail the run.
         """
         staged = self.publish_staging(lake)
-        lake.warehouse.replace(self.summary_table, self.summarize(staged))
+        lake.warehouse.replace(self.summary_table, self.summarize(staged), self.about_summary)
         models = {"staging": staged, "summary": lake.warehouse.read(self.summary_table)}
         return replace_parquet(run_checks(models, self.checks), lake.check_report)
 

@@ -24,7 +24,13 @@ from tallymill.plans.sales.models import clean_sales, stage_sales, yearly_summar
 from tallymill.plans.trips.models import clean_trips
 from tallymill.schemas import SHEET_COLUMNS
 from tallymill.scratch import new_folder
-from tallymill.sinks.folders import land_raw, read_parquet, read_with_origin, replace_parquet
+from tallymill.sinks.folders import (
+    land_raw,
+    read_landed,
+    read_parquet,
+    read_with_origin,
+    replace_parquet,
+)
 from tallymill.sources.csv_files import scan_csv
 from tallymill.sources.csv_texts import header_drift
 from tallymill.sources.downloads import audit_downloads, current_rows
@@ -83,7 +89,7 @@ def raw_zone_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw sheet's rows as CSV in a raw zone, and read them back."""
     sheet = read_input(spark, data_dir, "title_sales").toDF(*SHEET_COLUMNS)
     pattern = land_raw(sheet, new_folder(spark, "raw"))
-    return scan_csv(spark, pattern, SHEET_COLUMNS).drop("file_path")
+    return read_landed(spark, pattern, SHEET_COLUMNS)
 
 
 def parquet_scan_glob(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +127,8 @@ def sales_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sales job, from downloaded zip archives to a checked yearly summary."""
-    lake = Lake.in_scratch(spark)
-    report = sales.refresh_sales(read_input(spark, data_dir, "sales_archives"), lake)
+    archives, lake = read_input(spark, data_dir, "sales_archives"), Lake.in_scratch(spark)
+    report = sales.refresh_sales(archives, lake, allow_empty=True)
     return _checked_summary(SALES, lake, report).orderBy("year")
 
 
@@ -130,8 +136,8 @@ def sales_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after cleaning, finish it in a restart, and reconcile the stored layers."""
     archives = read_input(spark, data_dir, "sales_archives")
     lake, run = Lake.in_scratch(spark), Run()
-    sales.refresh_sales(archives, lake, dataclasses.replace(run, stop_after="cleaned"))
-    sales.refresh_sales(archives, lake, run)
+    for attempt in (dataclasses.replace(run, stop_after="cleaned"), run):
+        sales.refresh_sales(archives, lake, attempt, allow_empty=True)
     return sales.reconcile_layers(lake)
 
 
@@ -192,21 +198,21 @@ def trip_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trip files, turn their times into dates and drop trips without passengers."""
     lake = Lake.in_scratch(spark)
-    pattern = TRIPS.ingest(read_input(spark, data_dir, "trip_files"), lake)
+    pattern = TRIPS.ingest(read_input(spark, data_dir, "trip_files"), lake, allow_empty=True)
     return trips.transform_trips(spark, pattern, lake.cleaned)
 
 
 def trip_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trip models on the warehouse table, then run their seven checks."""
     lake = Lake.in_scratch(spark)
-    lake.warehouse.replace(TRIPS.name, clean_trips(read_input(spark, data_dir, "taxi_trips")))
+    TRIPS.store(clean_trips(read_input(spark, data_dir, "taxi_trips")), lake)
     return TRIPS.build_models(lake)
 
 
 def trip_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole trip job, from downloaded files to a checked daily summary."""
-    lake = Lake.in_scratch(spark)
-    report = trips.refresh_trips(read_input(spark, data_dir, "trip_files"), lake)
+    downloads, lake = read_input(spark, data_dir, "trip_files"), Lake.in_scratch(spark)
+    report = trips.refresh_trips(downloads, lake, allow_empty=True)
     return _checked_summary(TRIPS, lake, report)
 
 
@@ -228,13 +234,13 @@ def _raw_files(spark: SparkSession, data_dir: str) -> str:
 
 def _lake_with_sheet(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.in_scratch(spark)
-    lake.warehouse.replace(SALES.name, clean_sales(read_input(spark, data_dir, "title_sales")))
+    SALES.store(clean_sales(read_input(spark, data_dir, "title_sales")), lake)
     return lake
 
 
 def _ingest(feed: Feed, downloads: DataFrame) -> DataFrame:
     spark = downloads.sparkSession
-    pattern = feed.ingest(downloads, Lake.in_scratch(spark))
+    pattern = feed.ingest(downloads, Lake.in_scratch(spark), allow_empty=True)
     return read_with_origin(spark, pattern, feed.packaging.columns)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
@@ -12,6 +13,7 @@ from tallymill.functions.casts import lenient_float
 from tallymill.jobs.feed import Feed
 from tallymill.jobs.lake import Lake
 from tallymill.jobs.stages import Run, Stage
+from tallymill.plans.sales.descriptions import ABOUT_STAGING, ABOUT_SUMMARY, ABOUT_TABLE
 from tallymill.plans.sales.models import (
     REQUIRED_COLUMNS,
     SALES_CHECKS,
@@ -23,10 +25,18 @@ from tallymill.plans.sales.models import (
 )
 from tallymill.schemas import SHEET_COLUMNS, SHEET_MEMBER
 from tallymill.sinks.folders import read_parquet, replace_parquet
-from tallymill.sources.csv_files import require_header_columns, scan_csv
+from tallymill.sources.csv_files import (
+    data_rows,
+    is_reordered_header,
+    require_header_columns,
+    scan_csv,
+    scan_lines,
+)
 from tallymill.sources.csv_texts import rows_by_header
 from tallymill.sources.packaging import ZippedCsv
 
+logger = logging.getLogger(__name__)
+
 SALES = Feed(
     name="sales",
     packaging=ZippedCsv(SHEET_COLUMNS, SHEET_MEMBER),
@@ -34,6 +44,9 @@ SALES = Feed(
     # A stored table has no order, so sorting is left to its readers.
     summarize=partial(yearly_summary, ordered=False),
     checks=SALES_CHECKS,
+    about_table=ABOUT_TABLE,
+    about_staging=ABOUT_STAGING,
+    about_summary=ABOUT_SUMMARY,
 )
 
 
@@ -44,22 +57,31 @@ def transform_sales(
 
     Returns the genre totals as written. They are summed from the cleaned Parquet, so the CSV is
     parsed once. Nothing is replaced if a required column is in no file's header, which includes
-    input without any header unless ``allow_empty`` is set.
+    input without any header unless ``allow_empty`` is set. Columns are taken by position, so
+    headers that order them differently are reported in a warning.
     """
     require_header_columns(spark, input_path, REQUIRED_COLUMNS, allow_empty=allow_empty)
-    sheet = scan_csv(spark, input_path, SHEET_COLUMNS).drop("file_path")
+    reordered, path = Observation(), F.when(is_reordered_header(SHEET_COLUMNS), F.col("file_path"))
+    lines = scan_lines(spark, input_path).observe(
+        reordered, F.count(path).alias("files"), F.min(path).alias("example")
+    )
+    sheet = data_rows(lines, SHEET_COLUMNS).drop("file_path")
     cleaned = replace_parquet(clean_sales(sheet), storage.join(output_path, "cleaned"))
+    if reordered.get.get("files"):
+        logger.warning("%(files)d files, such as %(example)s, reorder the columns.", reordered.get)
     return replace_parquet(genre_sales(cleaned), storage.join(output_path, "genre_sales"))
 
 
-def refresh_sales(archives: DataFrame, lake: Lake, run: Run | None = None) -> DataFrame | None:
-    """Replace every layer from the current archives; see :meth:`Feed.refresh` for the result."""
+def refresh_sales(
+    archives: DataFrame, lake: Lake, run: Run | None = None, *, allow_empty: bool = False
+) -> DataFrame | None:
+    """Replace every layer from the current archives; see :meth:`Feed.ingest` and ``refresh``."""
 
     def clean() -> None:
         replace_parquet(clean_sales(SALES.read_raw(lake)), lake.cleaned)
 
     upstream = [
-        Stage("raw", lake.raw, lambda: SALES.ingest(archives, lake)),
+        Stage("raw", lake.raw, lambda: SALES.ingest(archives, lake, allow_empty=allow_empty)),
         Stage("cleaned", lake.cleaned, clean),
         genre_stage(lake),
     ]

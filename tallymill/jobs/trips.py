@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from tallymill.jobs.feed import Feed
 from tallymill.jobs.lake import Lake
 from tallymill.jobs.stages import Run, Stage
 from tallymill.operators.joins import join_on
+from tallymill.operators.records import latest_per_key
+from tallymill.plans.trips.descriptions import ABOUT_STAGING, ABOUT_SUMMARY, ABOUT_TABLE
 from tallymill.plans.trips.models import (
     PICKUP,
     REQUIRED_COLUMNS,
@@ -24,9 +26,9 @@ from tallymill.plans.trips.models import (
     first_arrivals,
 )
 from tallymill.schemas import TRIP_COLUMNS
-from tallymill.sinks.folders import replace_parquet
+from tallymill.sinks.folders import is_complete, replace_parquet, writer
 from tallymill.sinks.versioned import VersionedTable
-from tallymill.sources.csv_files import MissingColumnsError, read_header, scan_csv
+from tallymill.sources.csv_files import MissingColumnsError, scan_by_header
 from tallymill.sources.packaging import GzippedCsv
 
 TRIPS = Feed(
@@ -35,6 +37,9 @@ TRIPS = Feed(
     staging=TRIP_STAGING,
     summarize=daily_summary,
     checks=TRIP_CHECKS,
+    about_table=ABOUT_TABLE,
+    about_staging=ABOUT_STAGING,
+    about_summary=ABOUT_SUMMARY,
 )
 
 
@@ -44,21 +49,22 @@ def transform_trips(spark: SparkSession, input_path: str, output_path: str) -> D
     Columns are named by the header, which all files must share. Nothing is replaced unless it has
     both times and the passenger count. Unknown columns are kept as text.
     """
-    columns = read_header(spark, input_path)
-    if missing := [name for name in REQUIRED_COLUMNS if name not in columns]:
+    text = scan_by_header(spark, input_path)
+    if missing := [name for name in REQUIRED_COLUMNS if name not in text.columns]:
         raise MissingColumnsError(f"The files at {input_path} lack {', '.join(missing)}.")
-    text = scan_csv(spark, input_path, columns, enforceSchema="false")
-    return _store_cleaned(text.drop("file_path", "file_name"), output_path)
+    return _store_cleaned(text.drop("file_name"), output_path)
 
 
-def refresh_trips(downloads: DataFrame, lake: Lake, run: Run | None = None) -> DataFrame | None:
-    """Replace every layer from the current downloads; see :meth:`Feed.refresh` for the result."""
+def refresh_trips(
+    downloads: DataFrame, lake: Lake, run: Run | None = None, *, allow_empty: bool = False
+) -> DataFrame | None:
+    """Replace every layer from the current downloads; see :meth:`Feed.ingest` and ``refresh``."""
 
     def clean() -> None:
         _store_cleaned(TRIPS.read_raw(lake), lake.cleaned)
 
     upstream = [
-        Stage("raw", lake.raw, lambda: TRIPS.ingest(downloads, lake)),
+        Stage("raw", lake.raw, lambda: TRIPS.ingest(downloads, lake, allow_empty=allow_empty)),
         Stage("cleaned", lake.cleaned, clean),
     ]
     return TRIPS.refresh(upstream, lake, run)
@@ -73,38 +79,64 @@ def deduplicate_trips(records: DataFrame, folder: str) -> DataFrame:
 
 
 def load_new_batches(records: DataFrame, root: str) -> DataFrame:
-    """Load each month of arrivals that is new or has grown, oldest first.
+    """Add trip records to the stored trips, in one batch per month of arrival, oldest first.
 
-    A batch is recorded under ``<root>/finished`` with its size once all of it is stored, so a run
-    that was stopped resumes at the batch that it was in. Returns the stored daily summary.
+    ``records`` may be everything so far or only what is new; a known ``record_id`` is corrected.
+    They are read twice, however many months they span: to fingerprint each month, and to write
+    those not yet under ``<root>/finished`` as one delivery. A run that was stopped resumes at the
+    batch that it was in. Returns the stored daily summary.
     """
     spark = records.sparkSession
-    arrival_month = F.trunc(F.col("received_at").cast("date"), "month")
-    for month, size in sorted(records.groupBy(arrival_month).count().collect()):
-        marker = storage.join(root, "finished", f"{month:%Y-%m}_{size}")
-        if not storage.exists(spark, marker):
-            load_batch(records, month, root)
-            storage.touch(spark, marker)
+    month = F.format_string("%04d-%02d", F.year("received_at"), F.month("received_at"))
+    batched = records.withColumn("batch", month)
+    fingerprint = F.hex(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64(*records.columns))))
+    markers = {
+        batch: storage.join(root, "finished", f"{batch}_{digest}")
+        for batch, digest in sorted(batched.groupBy("batch").agg(fingerprint).collect())
+    }
+    if pending := [batch for batch, path in markers.items() if not storage.exists(spark, path)]:
+        delivery = storage.join(root, "deliveries", f"{len(_deliveries(spark, root)):010d}")
+        writer(batched.where(month.isin(pending)), "error").partitionBy("batch").parquet(delivery)
+    for batch in pending:
+        _commit_batch(spark, batch, root)
+        storage.touch(spark, markers[batch])
+
     summary = _summary_table(spark, root)
-    return summary.read() if summary.exists() else _combine(_day_totals(clean_trips(records)))
+    if not summary.exists():
+        return _combine(_day_totals(clean_trips(records)))
+    return summary.read().where("total_trips > 0")
+
+
+def _deliveries(spark: SparkSession, root: str) -> list[str]:
+    folder = storage.join(root, "deliveries")
+    return [storage.join(folder, name) for name in storage.list_names(spark, folder)]
 
 
-def load_batch(records: DataFrame, month: datetime.date, root: str) -> None:
-    """Store the trips received in the month that starts on ``month``, and correct their days.
+def _commit_batch(spark: SparkSession, batch: str, root: str) -> None:
+    """Store a month's trips from all of its deliveries, and correct their days.
 
-    A batch owns one partition of the table ``trips`` and one of ``day_totals``, and replaces them,
-    so loading it again changes nothing. The days that it touches are summed anew from the day
-    totals of all batches; earlier trips are never read again.
+    A batch owns one partition of the table ``trips`` and one of ``day_totals``. It derives both
+    from the deliveries, which never change, so it may be stopped and repeated at any point. Each
+    day that it touches, or once touched, is summed anew from the day totals of all batches.
     """
-    spark = records.sparkSession
-    start, end = (F.add_months(F.lit(month), step).cast("timestamp_ntz") for step in (0, 1))
-    batch = records.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-    partition = f"batch={month:%Y-%m}"
-    trips = replace_parquet(clean_trips(batch), storage.join(root, "trips", partition))
+    partition = f"batch={batch}"
+    deliveries = [folder for folder in _deliveries(spark, root) if is_complete(spark, folder)]
+    folders = [storage.join(delivery, partition) for delivery in deliveries]
+    parts = [
+        spark.read.parquet(folder).withColumn("delivery", F.lit(number))
+        for number, folder in enumerate(folders)
+        if storage.exists(spark, folder)
+    ]
+    delivered = reduce(DataFrame.unionByName, parts)
+    current = latest_per_key(delivered, ["record_id"], ["delivery"]) if parts[1:] else delivered
+
+    cleaned = clean_trips(current.drop("delivery"))
+    trips = replace_parquet(cleaned, storage.join(root, "trips", partition))
     totals = replace_parquet(_day_totals(trips), storage.join(root, "day_totals", partition))
     all_totals = spark.read.schema(totals.schema).parquet(storage.join(root, "day_totals"))
-    touched = join_on(all_totals, totals.select("trip_date"), ["trip_date"], "left_semi")
-    _summary_table(spark, root).upsert(_combine(touched), f"{month:%Y-%m}")
+    days = clean_trips(delivered).select(F.col(PICKUP).alias("trip_date")).distinct()
+    touched = join_on(days, all_totals, ["trip_date"], "left")
+    _summary_table(spark, root).upsert(_combine(touched), batch)
 
 
 def _store_cleaned(text: DataFrame, folder: str) -> DataFrame:
@@ -125,7 +157,8 @@ def _day_totals(cleaned: DataFrame) -> DataFrame:
 
 def _combine(day_totals: DataFrame) -> DataFrame:
     return day_totals.groupBy("trip_date").agg(
-        *[F.sum(name).alias(name) for name in ("total_trips", *TRIP_TOTALS)],
-        F.count("*").alias("batch_count"),
+        F.zeroifnull(F.sum("total_trips")).alias("total_trips"),
+        *[F.sum(name).alias(name) for name in TRIP_TOTALS],
+        F.count("total_trips").alias("batch_count"),
         F.max("last_received_at").alias("last_received_at"),
     )

@@ -9,17 +9,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.times import parse_time
 from tallymill.operators.cleaning import named
 from tallymill.operators.summaries import heaviest
 
 _MERGE_BRANCHES = 512
-_TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
+# Each type has the bits of all that it can hold, so the type of a column is the OR of its values'.
+_TYPE_BITS = {
+    "int": 0b0001,
+    "bigint": 0b0011,
+    "double": 0b0111,
+    "timestamp_ntz": 0b1000,
+    "string": 0b1111,
+}
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity)\s*\z"
 
 
 def infer_types(text: DataFrame) -> DataFrame:
-    """Find the narrowest of int, bigint, double and string that fits all values of each column.
+    """Find the narrowest of int, bigint, double, time and string that fits each whole column.
 
     Gives ``position``, ``column_name``, ``inferred_type`` and the non-null ``value_count``. A
     column without values is a string.
@@ -28,10 +36,7 @@ def infer_types(text: DataFrame) -> DataFrame:
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
-            F.coalesce(
-                F.get(F.lit(list(_TYPES_BY_WIDTH)), F.max(_type_width(named(name)))),
-                F.lit("string"),
-            ).alias("inferred_type"),
+            _common_type(F.bit_or(_type_bit(named(name)))).alias("inferred_type"),
             F.count(named(name)).alias("value_count"),
         )
         for position, name in enumerate(text.columns, start=1)
@@ -96,15 +101,21 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], share: float = 0.0
     )
 
 
-def _type_width(value: Column) -> Column:
-    """Give the index in ``_TYPES_BY_WIDTH`` of the first type that fits; null for null."""
-    integer_width = (
-        F.when(value.try_cast("int").isNotNull(), 0)
-        .when(value.try_cast("bigint").isNotNull(), 1)
-        .otherwise(2)
+def _type_bit(value: Column) -> Column:
+    """Give the ``_TYPE_BITS`` of the first type that fits; null for null."""
+    integer = (
+        F.when(value.try_cast("int").isNotNull(), _TYPE_BITS["int"])
+        .when(value.try_cast("bigint").isNotNull(), _TYPE_BITS["bigint"])
+        .otherwise(_TYPE_BITS["double"])
     )
     return (
-        F.when(value.rlike(_INTEGER), integer_width)
-        .when(value.rlike(_NUMBER), 2)
-        .when(value.isNotNull(), 3)
+        F.when(value.rlike(_INTEGER), integer)
+        .when(value.rlike(_NUMBER), _TYPE_BITS["double"])
+        .when(parse_time(value).isNotNull(), _TYPE_BITS["timestamp_ntz"])
+        .when(value.isNotNull(), _TYPE_BITS["string"])
     )
+
+
+def _common_type(bits: Column) -> Column:
+    names = F.map_from_arrays(F.lit(list(_TYPE_BITS.values())), F.lit(list(_TYPE_BITS)))
+    return F.coalesce(names[bits], F.lit("string"))

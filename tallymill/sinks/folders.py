@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
+from tallymill.operators.cleaning import named
 from tallymill.operators.layout import rebalance
 from tallymill.sources.csv_files import scan_csv
+from tallymill.sources.patterns import load_matching, pattern_for
+
+# U+FDD0 is a noncharacter, which Unicode reserves for a program's own use.
+_LINE_BREAK_CODES = {"\ufdd0": "\ufdd0e", "\n": "\ufdd0n", "\r": "\ufdd0r"}
 
 
 class IncompleteOutputError(RuntimeError):
@@ -53,17 +58,43 @@ def replace_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] =
 
 
 def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ``*.parquet`` files of a finished output, with the schema that they carry."""
+    """Read ``<folder>/*.parquet`` of a finished output, with the schema that those files carry.
+
+    Subfolders and other files affect neither the rows nor the schema.
+    """
     require_complete(spark, folder)
-    return spark.read.parquet(folder, pathGlobFilter="*.parquet")
+    if (example := storage.first_file(spark, folder, ".parquet")) is None:
+        raise IncompleteOutputError(f"{folder} holds no Parquet file.")
+    reader = spark.read.format("parquet").schema(spark.read.parquet(pattern_for(example)).schema)
+    return load_matching(spark, reader, storage.join(folder, "*.parquet"))
 
 
 def land_raw(rows: DataFrame, folder: str) -> str:
-    """Replace the raw zone with ``rows`` as CSV with headers; return the pattern of its files."""
-    writer(rows, "overwrite").csv(
-        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    return raw_pattern(folder)
+    """Replace the raw zone with ``rows`` as CSV with headers; return the pattern of its files.
+
+    Each row stays one line: line breaks in values are escaped, and :func:`read_landed` undoes that.
+    """
+
+    def escaped(name: str) -> Column:
+        value = named(name)
+        for plain, code in _LINE_BREAK_CODES.items():
+            value = F.replace(value, F.lit(plain), F.lit(code))
+        return value
+
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return _write_csv(rows.withColumns({name: escaped(name) for name in texts}), folder)
+
+
+def read_landed(spark: SparkSession, pattern: str, columns: Sequence[str]) -> DataFrame:
+    """Read back what :func:`land_raw` wrote, as the text ``columns``."""
+
+    def restored(name: str) -> Column:
+        value = named(name)
+        for plain, code in reversed(_LINE_BREAK_CODES.items()):
+            value = F.replace(value, F.lit(code), F.lit(plain))
+        return value.alias(name)
+
+    return scan_csv(spark, pattern, columns).select(*map(restored, columns))
 
 
 def raw_pattern(folder: str) -> str:
@@ -72,15 +103,22 @@ def raw_pattern(folder: str) -> str:
 
 
 def land_with_origin(rows: DataFrame, folder: str) -> str:
-    """Land rows with their ``file_name`` as a last field, which readers by position ignore.
+    """Land parsed lines with their ``file_name`` as a last field, which readers by position ignore.
 
     The name is URL-encoded, so that no character in it can break a line.
     """
     columns = [name for name in rows.columns if name != "file_name"]
-    return land_raw(rows.select(*columns, F.url_encode("file_name").alias("file_name")), folder)
+    return _write_csv(rows.select(*columns, F.url_encode("file_name").alias("file_name")), folder)
 
 
 def read_with_origin(spark: SparkSession, pattern: str, columns: Sequence[str]) -> DataFrame:
     """Read back what :func:`land_with_origin` wrote: ``file_name`` and the text ``columns``."""
     file_name = F.coalesce(F.url_decode("file_name"), F.lit("")).alias("file_name")
     return scan_csv(spark, pattern, [*columns, "file_name"]).select(file_name, *columns)
+
+
+def _write_csv(rows: DataFrame, folder: str) -> str:
+    writer(rows, "overwrite").csv(
+        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return raw_pattern(folder)

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import storage
+from tallymill.operators.cleaning import named
 from tallymill.sinks.folders import require_complete, writer
 
 
+@dataclass(frozen=True)
+class Description:
+    """What a table or view holds, and what its columns mean, for those who browse the catalog."""
+
+    text: str
+    columns: Mapping[str, str]
+
+
 class Warehouse:
     """A database whose tables are the Parquet folders under ``root``.
 
@@ -29,20 +41,24 @@ class Warehouse:
         """Give the folder that holds a table's files."""
         return storage.join(self.root, name)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the table, or replace its rows and its schema."""
-        self._save(name, rows, "overwrite")
+    def replace(self, name: str, rows: DataFrame, about: Description | None = None) -> None:
+        """Create the table, or replace its rows, its schema and its description."""
+        self._save(name, rows, "overwrite", about)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, about: Description | None = None) -> None:
         """Add rows, matching columns by name. A missing table is created."""
         # Spark would replace the files of a table that its catalog has not heard of.
         if storage.has_match(self.spark, storage.join(self.folder(name), "*.parquet")):
             self.register(name)
-        self._save(name, rows, "append")
+        self._save(name, rows, "append", about)
 
-    def publish_view(self, name: str, query: str) -> None:
-        """Create or replace a view, which stores no rows of its own."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+    def publish_view(self, name: str, query: str, about: Description | None = None) -> None:
+        """Create or replace a view, which stores no rows. ``about`` lists all columns in order."""
+        view = self.full_name(name)
+        if about:
+            columns = [f"`{key}` COMMENT {_literal(text)}" for key, text in about.columns.items()]
+            view += f" ({', '.join(columns)}) COMMENT {_literal(about.text)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view by its name."""
@@ -59,5 +75,13 @@ class Warehouse:
             require_complete(self.spark, self.folder(name))
             self.spark.catalog.createTable(self.full_name(name), self.folder(name), "parquet")
 
-    def _save(self, name: str, rows: DataFrame, mode: str) -> None:
+    def _save(self, name: str, rows: DataFrame, mode: str, about: Description | None) -> None:
+        notes = {key: {"comment": text} for key, text in about.columns.items()} if about else {}
+        rows = rows.select([named(key).alias(key, metadata=notes.get(key)) for key in rows.columns])
         writer(rows, mode).saveAsTable(self.full_name(name), "parquet", path=self.folder(name))
+        if about:
+            self.spark.sql(f"COMMENT ON TABLE {self.full_name(name)} IS {_literal(about.text)}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,58 +1,84 @@
 """CSV files in storage, selected by a path pattern such as ``raw/*.csv``.
 
-The dialect is Spark's default: one record per line, double quotes with backslash escapes, empty
-and missing fields null, extra fields dropped, nothing trimmed. Lines with only white space or
-control characters are skipped. Files named ``*.gz`` are unpacked.
+Files are read as lines of text and split like every other CSV here: one record per line, double
+quotes with backslash escapes, empty and missing fields null, extra fields dropped, nothing trimmed.
+Blank lines are skipped, and the first line left is the header. Files named ``*.gz`` are unpacked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymill.functions.text import header_names, is_blank
+from tallymill.functions.text import csv_tokens, csv_value, header_names, is_blank
 from tallymill.operators.cleaning import cast_columns
 from tallymill.operators.profiling import infer_types
-from tallymill.sources.patterns import Reader, file_stream, load_matching, pattern_for, source_file
+from tallymill.sources.csv_lines import parse_lines
+from tallymill.sources.patterns import Reader, file_stream, load_matching, source_file
 
 
 class MissingColumnsError(ValueError):
     """No input file has a column that the job cannot do without."""
 
 
-def read_header(spark: SparkSession, pattern: str, **options: str) -> list[str]:
+def read_header(spark: SparkSession, pattern: str, sep: str = ",") -> list[str]:
     """Give the column names of one file, or raise :class:`MissingColumnsError` if none has any."""
-    first_line = _leading_lines(spark, pattern).first()
-    if first_line is None:
+    header = _leading_lines(spark, pattern).select(_header_fields(sep)).first()
+    if header is None:
         raise MissingColumnsError(f"No file at {pattern} has a header.")
-    return spark.read.options(**options).csv(pattern_for(first_line.uri), header=True).columns
+    return header[0]
 
 
-def read_csv(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
-    """Read unfamiliar CSV files: names come from one header, and types from all the values."""
-    columns = read_header(spark, pattern, **options)
-    text = _by_position(spark, spark.read.options(**options), pattern, columns)
+def read_csv(spark: SparkSession, pattern: str, sep: str = ",") -> DataFrame:
+    """Read unfamiliar CSV files: names come from their header, and types from all the values."""
+    text = scan_by_header(spark, pattern, sep)
     types = {row.column_name: row.inferred_type for row in infer_types(text).collect()}
     return cast_columns(text, types)
 
 
-def scan_csv(
-    spark: SparkSession, pattern: str, columns: Sequence[str], **options: str
-) -> DataFrame:
+def scan_by_header(spark: SparkSession, pattern: str, sep: str = ",") -> DataFrame:
+    """Read the text columns that the header names. A file with another header fails the read."""
+    columns = read_header(spark, pattern, sep)
+    complaint = F.concat(F.lit("This header does not conform to the others: "), "file_path")
+    conforms = F.assert_true(_header_fields(sep) == F.lit(columns), complaint)
+    is_data = F.when(F.col("is_header"), conforms.isNotNull()).otherwise(True)
+    return parse_lines(scan_lines(spark, pattern).where(is_data), None, _indexes(columns), sep)
+
+
+def scan_csv(spark: SparkSession, pattern: str, columns: Sequence[str]) -> DataFrame:
     """Read each data line as ``file_path`` and untyped text ``columns``, taken by position."""
-    reader = spark.read.options(**options)
-    return _by_position(spark, reader, pattern, columns).select(source_file(), "*")
+    return data_rows(scan_lines(spark, pattern), columns)
 
 
 def stream_csv(
     spark: SparkSession, pattern: str, columns: Sequence[str], **options: str
 ) -> DataFrame:
     """Like :func:`scan_csv`, for files that keep arriving."""
-    reader = file_stream(spark).options(**options)
-    return _by_position(spark, reader, pattern, columns).select(source_file(), "*")
+    lines = _text_lines(spark, file_stream(spark).options(**options), pattern)
+    return data_rows(_mark_headers(lines), columns)
+
+
+def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read each ``line`` that isn't blank, with its ``file_path`` and whether it ``is_header``."""
+    return _mark_headers(_text_lines(spark, spark.read, pattern))
+
+
+def data_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split the data lines of :func:`scan_lines` into ``file_path`` and text ``columns``."""
+    return parse_lines(lines.where("NOT is_header"), "file_path", _indexes(columns))
+
+
+def is_reordered_header(columns: Sequence[str]) -> Column:
+    """Tell whether a row of :func:`scan_lines` is a header with one of ``columns`` elsewhere."""
+    expected = F.lit([name.lower() for name in columns])
+    has_moved = F.transform(
+        header_names("line"), lambda name, at: ~F.array_position(expected, name).isin(0, at + 1)
+    )
+    return F.col("is_header") & F.array_contains(has_moved, True)
 
 
 def require_header_columns(
@@ -63,17 +89,15 @@ def require_header_columns(
     One header usually settles it; the others are read only if that one falls short. Input without
     any header lacks every column, and passes only with ``allow_empty``.
     """
-    lines = _leading_lines(spark, pattern)
     wanted = {name.lower() for name in columns}
-    first = lines.select(header_names("value").alias("names")).first()
+    first = _leading_lines(spark, pattern).select(header_names("line").alias("names")).first()
     is_settled = wanted.issubset(first.names) if first else allow_empty
     if is_settled:
         return
     found = (
-        lines.withColumn("line_order", F.monotonically_increasing_id())
-        .groupBy("uri")
-        .agg(F.min_by("value", "line_order").alias("header"))
-        .select(F.explode(header_names("header")).alias("name"))
+        scan_lines(spark, pattern)
+        .where("is_header")
+        .select(F.explode(header_names("line")).alias("name"))
         .agg(F.collect_set(F.when(F.col("name").isin(wanted), F.col("name"))))
         .first()[0]
     )
@@ -81,16 +105,49 @@ def require_header_columns(
         raise MissingColumnsError(f"No file at {pattern} has the columns {', '.join(missing)}.")
 
 
+def _text_lines(spark: SparkSession, reader: Reader, pattern: str) -> DataFrame:
+    """Give the non-blank lines. ``opening`` tells files apart, and is 0 past their first block."""
+    text = load_matching(spark, reader.format("text").option("lineSep", "\n"), pattern)
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    opening = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    return text.where(~is_blank("value")).select(
+        source_file(), F.make_valid_utf8(line).alias("line"), opening.otherwise(0).alias("opening")
+    )
+
+
 def _leading_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Give the non-blank lines in the first block of each file, with the file's ``uri``."""
-    lines = load_matching(spark, spark.read.format("text"), pattern)
-    leading = lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank("value"))
-    return leading.select("value", F.col("_metadata.file_path").alias("uri"))
+    return _text_lines(spark, spark.read, pattern).where("opening != 0")
 
 
-def _by_position(
-    spark: SparkSession, reader: Reader, pattern: str, columns: Sequence[str]
-) -> DataFrame:
-    """Read every column as text, which leaves it to the casts to say what is readable."""
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    return load_matching(spark, reader.format("csv").schema(schema).option("header", True), pattern)
+def _mark_headers(lines: DataFrame) -> DataFrame:
+    """Mark the line with which each file opens. A task reads its files one after another.
+
+    No built-in function sees the previous row without a shuffle. Only a number per line goes to
+    Python for this; the text stays in the JVM.
+    """
+
+    def starts_a_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            openings = np.concatenate([previous, batch.to_numpy()])
+            yield pa.array((openings[1:] != openings[:-1]) & (openings[1:] != 0))
+            previous = openings[-1:]
+
+    # The mark keeps later filters from being applied before this has seen every line.
+    is_header = F.arrow_udf(starts_a_file, "boolean").asNondeterministic()("opening")
+    return lines.select("file_path", "line", is_header.alias("is_header"))
+
+
+def _header_fields(sep: str) -> Column:
+    """Give a line's fields as column names. An empty one is named after its place."""
+    return F.transform(
+        csv_tokens("line", sep),
+        lambda token, at: F.coalesce(csv_value(token), F.format_string("_c%d", at)),
+    )
+
+
+def _indexes(columns: Sequence[str]) -> dict[str, int]:
+    if len({name.lower() for name in columns}) < len(columns):
+        raise ValueError(f"The column names {', '.join(columns)} are not all different.")
+    return {name: index for index, name in enumerate(columns)}

@@ -15,11 +15,13 @@ from tallymill.functions.text import csv_tokens, csv_value
 from tallymill.operators.cleaning import compute_once
 
 
-def parse_lines(lines: DataFrame, keep: str, indexes: Mapping[str, Column | int]) -> DataFrame:
-    """Split each ``line`` into text columns, after the ``keep`` column.
+def parse_lines(
+    lines: DataFrame, keep: str | None, indexes: Mapping[str, Column | int], sep: str = ","
+) -> DataFrame:
+    """Split each ``line`` into text columns, after the ``keep`` column if there is one.
 
     ``indexes`` gives each column's field, counted from 0. A field that is out of range is null.
     """
-    tokens = lines.withColumn("tokens", csv_tokens("line"))
+    tokens = lines.withColumn("tokens", csv_tokens("line", sep))
     fields = [csv_value(F.get("tokens", index)).alias(name) for name, index in indexes.items()]
-    return compute_once(tokens.select(keep, *fields), list(indexes))
+    return compute_once(tokens.select([keep, *fields] if keep else fields), list(indexes))

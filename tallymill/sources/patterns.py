@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def source_file() -> Column:
     return percent_decode(F.col("_metadata.file_path")).alias("file_path")
 
 
-def pattern_for(uri: str) -> str:
-    """Give the pattern that matches just the file with this URI, whatever its name holds."""
-    return _WILDCARD.sub(r"\\\g<0>", unquote(uri))
+def pattern_for(path: str) -> str:
+    """Give the pattern that matches just this path, whatever its names hold."""
+    return _WILDCARD.sub(r"\\\g<0>", path)
 
 
 def percent_decode(column: Column) -> Column:

@@ -24,6 +24,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def first_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """Name a visible file with this suffix that lies directly in a folder, if there is one."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.endswith(suffix) and not name.startswith(("_", ".")) and entry.isFile():
+            return join(folder, name)
+    return None
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Tell whether anything matches a path pattern."""
     file_system, location = _locate(spark, pattern)

@@ -10,7 +10,7 @@ import pytest
 from tallymill.catalog import QUERIES
 from tallymill.cli import main
 from tests.support.faults import data_files
-from tests.support.tables import TRIP_HEADER, sheet_csv, write_files, zipped
+from tests.support.tables import SHEET_HEADER, TRIP_HEADER, sheet_csv, write_files, zipped
 
 GOOD_LINE = "1,Alpha,P1,2006,Sports,Acme,1,1,1,1,4"
 GOOD_TRIP = "1,2024-03-01 10:00:00,2024-03-01 10:10:00,1,2,1,2.0,8.0,10.0"
@@ -55,6 +55,50 @@ def test_failed_check_fails_the_run_but_outputs_stay(spark, tmp_path, feed, cont
     assert run(f"{feed}-models", tmp_path) == status
 
 
+@pytest.mark.parametrize(
+    ("feed", "content"),
+    [("sales", zipped(sheet_csv(GOOD_LINE))), ("trips", sheet_csv(GOOD_TRIP, header=TRIP_HEADER))],
+    ids=["sales", "trips"],
+)
+def test_run_without_a_readable_download_replaces_nothing(spark, tmp_path, feed, content):
+    def layers():
+        return [data_files(tmp_path / layer) for layer in ("raw", "processed", "warehouse")]
+
+    write_files(tmp_path, {"in/good": content, "in/broken": "<html>Made-up error page</html>"})
+    assert run(f"{feed}-refresh", tmp_path / "in/*", tmp_path, "--files") == 0
+    published = layers()
+    for job, pattern in [("refresh", "in/*.typo"), ("ingest", "in/*.typo"), ("refresh", "in/b*")]:
+        assert run(f"{feed}-{job}", tmp_path / pattern, tmp_path, "--files") == 1
+    assert layers() == published and spark.table(f"{tmp_path.name}.{feed}").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/reports/downloads").first().file_name == "broken"
+
+    assert run(f"{feed}-refresh", tmp_path / "in/b*", tmp_path, "--files", "--allow-empty") == 0
+    assert spark.table(f"{tmp_path.name}.{feed}").count() == 0
+    for table in spark.catalog.listTables(tmp_path.name):
+        columns = spark.catalog.listColumns(f"{tmp_path.name}.{table.name}")
+        assert table.description and all(column.description for column in columns)
+
+
+def test_reordered_columns_are_reported(tmp_path, caplog):
+    write_files(tmp_path, {"in/usual.csv": sheet_csv(GOOD_LINE)})
+    assert run("sales-transform", tmp_path / "in/*.csv", tmp_path / "out") == 0
+    assert "reorder the columns" not in caplog.text
+    swapped = SHEET_HEADER.replace("NA_Sales,EU_Sales", "EU_Sales,NA_Sales")
+    write_files(tmp_path, {"in/swapped.csv": sheet_csv(GOOD_LINE, header=swapped)})
+    assert run("sales-transform", tmp_path / "in/*.csv", tmp_path / "out") == 0
+    assert "swapped.csv, reorder the columns" in caplog.text
+
+
+def test_any_csv_is_loaded_with_inferred_types(spark, tmp_path):
+    lines = "1,2024-03-10 02:30:00,2024-03-01 10:00:00,", "5000000000,,7,x"
+    write_files(tmp_path, {"in/a.csv": sheet_csv(*lines, header="line,file_path,mixed,")})
+    assert run("csv-load", tmp_path / "in/*.csv", tmp_path / "out") == 0
+    loaded = spark.read.parquet(str(tmp_path / "out"))
+    types = {"line": "bigint", "file_path": "timestamp_ntz", "mixed": "string", "_c3": "string"}
+    assert dict(loaded.dtypes) == types
+    assert str(min(loaded.collect()).file_path) == "2024-03-10 02:30:00"
+
+
 def test_failed_stage_fails_the_run(tmp_path):
     assert run("sales-transform", tmp_path / "missing/*.csv", tmp_path / "out") == 1
     assert run("sales-models", tmp_path) == 1

@@ -119,3 +119,31 @@ def test_late_trip_rewrites_only_its_own_day(spark, tmp_path):
         assert_same_rows(spark.read.parquet(*written).select("trip_date"), [(day(1),)])
     counts = summary.select("trip_date", "total_trips", "batch_count")
     assert_same_rows(counts, [(day(1), 3, 2), (day(2), 1, 1)])
+
+
+def test_further_deliveries_of_a_month_add_and_correct_trips(spark, tmp_path):
+    def load(*records):
+        summary = trips.load_new_batches(frame(spark, "taxi_trips", records), str(tmp_path))
+        return {row.trip_date.day: row.total_trips for row in summary.collect()}
+
+    assert load(trip(1), trip(2), trip(3, pickup="2024-03-02 10:00:00")) == {1: 2, 2: 1}
+    assert load(trip(4)) == {1: 3, 2: 1}
+    assert load(trip(5)) == load(trip(5)) == {1: 4, 2: 1}
+    assert load(trip(3, pickup="2024-03-09 10:00:00")) == {1: 4, 9: 1}
+    stored = spark.read.parquet(str(tmp_path / "trips")).select("record_id")
+    assert_same_rows(stored, [(n,) for n in range(1, 6)])
+
+
+def test_records_are_read_twice_however_many_months_they_span(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = [trip(month, received_at=at(f"2024-0{month}-20")) for month in range(3, 7)]
+    records = frame(spark, "taxi_trips", rows)
+    summary = trips.load_new_batches(records.mapInArrow(counted, records.schema), str(tmp_path))
+    assert summary.first().batch_count == len(rows)
+    assert reads.value == 2 * len(rows)

@@ -1,14 +1,17 @@
 """Reading files and downloads from storage. The damaged downloads are made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tallymill.scratch import materialize
 from tallymill.sources import csv_files, csv_texts, downloads, packaging, stored_files
+from tallymill.sources.tables import read_input
 from tests.support.compare import assert_same_rows
-from tests.support.tables import download, frame, write_files, zipped
+from tests.support.tables import download, frame, write_files, write_tables, zipped
 
 TWO_COLUMNS = ("a", "b")
 
@@ -105,3 +108,44 @@ def test_gzip_in_storage_is_unpacked_whatever_its_name(spark, tmp_path):
         downloads.current_rows(files, packaging.GzippedCsv(TWO_COLUMNS)),
         [("packed.csv", "1", "2"), ("plain.gz", "3", "4")],
     )
+
+
+def test_bytes_of_downloads_are_never_shuffled(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    contents = [("once", b"a,b\n1,1"), ("again", b"a,b\n2,2"), ("again", b"a,b\n3,3"), ("bad", b"")]
+    folder = write_tables(tmp_path, trip_files=[download(n, *c) for n, c in enumerate(contents)])
+    table, layout = read_input(spark, folder, "trip_files"), packaging.GzippedCsv(TWO_COLUMNS)
+    for examined in (None, materialize(downloads.examine_downloads(table, layout))):
+        rows = downloads.current_rows(table, layout, examined)
+        assert_same_rows(rows, [("once", "1", "1"), ("again", "3", "3")])
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        assert not re.search(r"Exchange\nInput.*content", plan)
+
+
+@pytest.mark.parametrize("held", [2, 1000])
+def test_damage_at_the_very_end_holds_back_every_block(monkeypatch, held):
+    monkeypatch.setattr(packaging, "BLOCK_BYTES", 7)
+    monkeypatch.setattr(packaging, "MAX_HELD_BLOCKS", held)
+    content, layout = gzip.compress(b"a,b\n" + b"1,2\n" * 50), packaging.GzippedCsv(TWO_COLUMNS)
+    assert "\n".join(packaging.intact_blocks(layout, content)).count("1,2") == 50
+    assert list(packaging.intact_blocks(layout, content[:-1])) == []
+
+
+def test_control_characters_wide_lines_and_repeated_headers_are_data(spark, tmp_path):
+    wide = ",".join(map(str, range(21_000)))
+    write_files(tmp_path, {"x.csv": f"\ufeff \r\na,b\r\n\x1a\n{wide}\n\t\na,b\r\n\uffff,c\rd"})
+    assert_same_rows(
+        csv_files.scan_csv(spark, f"{tmp_path}/*.csv", TWO_COLUMNS).drop("file_path"),
+        [("\x1a", None), ("0", "1"), ("a", "b"), ("\uffff", "c\rd")],
+    )
+
+
+def test_only_headers_are_skipped_across_blocks_and_batches(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    configure("spark.sql.files.openCostInBytes", "0")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    sizes = [0, 1, 2, 3, 4, 5, 6, 400]
+    write_files(tmp_path, {f"{n}.csv": "a,b\n" + f"{n},x\n" * n for n in sizes})
+    rows = csv_files.scan_csv(spark, f"{tmp_path}/*.csv", TWO_COLUMNS).where("a != 'a'")
+    assert_same_rows(rows.groupBy("a").count(), [(str(n), n) for n in sizes[1:]])
