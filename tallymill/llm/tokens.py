@@ -32,7 +32,10 @@ class Vocabulary:
         self.size = Tokenizer.from_str(definition).get_vocab_size()
 
         fast = tiktoken.Encoding(
-            path, pat_str=_SPLIT_PATTERN, mergeable_ranks=_merge_ranks(settings), special_tokens={}
+            path,
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=_merge_ranks(settings),
+            special_tokens={token["content"]: token["id"] for token in settings["added_tokens"]},
         )
         steady = Tokenizer.from_str(json.dumps({**settings, "added_tokens": []}))
         self._fast = spark.sparkContext.broadcast(fast)
