@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, islice
 
@@ -109,25 +109,32 @@ def pack_documents(
             for row in batch.to_pylist():
                 yield _Piece(**{**row, "ids": np.frombuffer(row["ids"], _ID)})
 
-    def pack(rows: DataFrame, read) -> DataFrame:
+    def pack(rows: DataFrame, read: Callable[..., Iterator[_Piece]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _as_batches(_pack_in_pools(read(batches), tiers, pool_tokens), tiers)
 
-        return numbered(rows.mapInArrow(run, from_arrow_schema(_WINDOW)), "window")
+        return rows.mapInArrow(run, from_arrow_schema(_WINDOW))
 
     document = F.monotonically_increasing_id().alias("document")
-    packed = pack(docs.select("doc_id", document, decodable().alias("text")), tokenize)
+    texts = docs.select("doc_id", document, decodable().alias("text"))
+    full, unfinished = _store_by_fullness(pack(texts, tokenize))
 
-    is_full = F.col("tokens") == F.col("tier")
-    unfinished = packed.where(~is_full)
     pools = unfinished.count() * tiers[-1] // pool_tokens + 1
     loose = _pieces_of(unfinished).repartition(F.pmod(F.hash("window"), pools))
     repacked = pack(loose.select("doc_id", "document", "doc_tokens", "start", "ids"), reopen)
 
-    windows = packed.where(is_full).union(repacked.withColumn("window", -1 - F.col("window")))
+    windows = full.union(numbered(repacked, "window").withColumn("window", -1 - F.col("window")))
     return PackedCorpus(windows, _schedule(windows, tiers, step_tokens, devices))
 
 
+def _store_by_fullness(windows: DataFrame) -> list[DataFrame]:
+    """Store the full windows and the others in separate columns, so that each is read alone."""
+    is_full, whole = F.col("tokens") == F.col("tier"), F.struct(windows.columns)
+    kinds = {"full": F.when(is_full, whole), "unfinished": F.when(~is_full, whole)}
+    stored = numbered(windows.withColumns(kinds).select(*kinds), "window")
+    return [stored.select(f"{kind}.*", "window").where("tier IS NOT NULL") for kind in kinds]
+
+
 def _pieces_of(windows: DataFrame) -> DataFrame:
     first, size = (F.col(name).cast("int") * _ID.itemsize for name in ("offset", "length"))
     pieces = windows.select("window", "ids", F.inline("pieces"))
