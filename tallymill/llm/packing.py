@@ -25,6 +25,7 @@ from tallymill.llm.batches import text_slices
 from tallymill.llm.documents import decodable
 from tallymill.llm.ranges import long_array, numbered, quotient, with_rank
 from tallymill.llm.tokens import Vocabulary
+from tallymill.operators.joins import Lookup
 
 _ID = np.dtype("<u4")
 _PIECE_FIELDS = ("doc_id", "document", "doc_tokens", "start", "offset", "length")
@@ -61,6 +62,10 @@ class PackedCorpus:
         """
         return _pieces_of(self.windows)
 
+    def placed(self, pieces: DataFrame) -> DataFrame:
+        """Add the schedule's columns to rows of :meth:`pieces`."""
+        return Lookup(self.schedule, ["window"]).attach(pieces, origin=self.schedule)
+
 
 @dataclass(frozen=True)
 class _Piece:

@@ -67,7 +67,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and say where each piece lies."""
-    return recipe.packing_manifest(_documents(spark, data_dir))
+    return recipe.packed_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

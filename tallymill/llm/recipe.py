@@ -37,11 +37,10 @@ def source_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, cyclic_weights(docs, (1, 2, 3)), share=1.0, max_epochs=3)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents into up to 2,048 tokens, and list each piece with a checksum of its ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents into up to 2,048 tokens. Give each piece's place, ``ids`` and their CRC-32."""
     packed = pack_documents(docs, Vocabulary(docs.sparkSession), end_id=1, tiers=(512, 1024, 2048))
-    pieces = packed.pieces().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pieces.join(packed.schedule, "window").select(
+    return packed.placed(packed.pieces().withColumn("ids_crc32", F.crc32("ids"))).select(
         *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
-        *("document", "tier", "step", "device"),
+        *("document", "tier", "step", "device", "ids"),
     )
