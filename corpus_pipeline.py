@@ -38,8 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and give one row per piece of a sequence."""
-    return recipe.packing_manifest(docs)
+    """Pack every row, repeats included, and give each piece of a sequence with its token ids."""
+    return recipe.packed_pieces(docs)
 
 
 STAGES = [
