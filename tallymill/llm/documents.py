@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.layout import shuffle_partitions
+from tallymill.scratch import materialize
 from tallymill.sources.tables import input_path
 
 CORPUS_SCHEMAS = {
@@ -16,7 +18,7 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-_COPIES_PER_RUN = 1 << 16
+_COPIES_PER_RUN = 1 << 13
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -56,12 +58,17 @@ def take_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     ``wanted`` has ``row_key`` and ``copies``; the copies of a repeated key add up. Repeated rows
     are collapsed before the one shuffle of the texts, so that no key can overload a task.
     """
-    counts = wanted.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    copies = F.sum("copies").alias("copies")
+    counts = materialize(wanted.where("copies > 0").groupBy("row_key").agg(copies))
     keyed = docs.select(whole_row().alias("row")).withColumn("row_key", row_key(F.col("row")))
     chosen = keyed.dropDuplicates(["row_key"]).join(counts, "row_key")
 
-    # Copies are counted out in runs, so that no array grows with their number.
+    # Copies are counted out in runs, and the runs of a row that has several go to many tasks.
     firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN))
     run = F.sequence("first", F.least("copies", F.col("first") + (_COPIES_PER_RUN - 1)))
     runs = chosen.select("row", "copies", F.explode(firsts).alias("first"))
+    is_many = F.col("copies") > _COPIES_PER_RUN
+    if not counts.where(is_many).isEmpty():
+        tasks = shuffle_partitions(docs.sparkSession)
+        runs = runs.where(~is_many).union(runs.where(is_many).repartition(tasks, "first"))
     return runs.select("row", F.explode(run)).select("row.*")
