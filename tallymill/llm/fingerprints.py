@@ -69,9 +69,8 @@ def containment_in(sketched: DataFrame, merged: DataFrame) -> DataFrame:
     """
     stored = numbered(sketched.select("doc_id", "sketch"), "row")
     hashes = stored.select("row", "doc_id", F.explode_outer("sketch").alias("hash"))
-    uses = hashes.groupBy("hash").agg(F.count("*").alias("uses"))
-    shared = uses.join(merged, "hash", "left_semi").withColumn("is_shared", F.lit(True))
-    marked = Lookup(shared, ["hash"], "uses").attach(hashes)
+    known = merged.select("hash").distinct().withColumn("is_shared", F.lit(True))
+    marked = Lookup(known, ["hash"]).attach(hashes)
     share = F.try_divide(F.count("is_shared"), F.count("hash")).alias("containment")
     return marked.groupBy("row", "doc_id").agg(share).drop("row")
 

@@ -76,8 +76,7 @@ def fit_quality_classifier(
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     known = materialize(keyed.select("doc_id", "key").distinct())
 
-    uses = known.groupBy("doc_id").agg(F.count("*").alias("uses"))
-    attached = Lookup(uses.join(labelled, "doc_id", "left"), ["doc_id"], "uses").attach(known)
+    attached = Lookup(labelled, ["doc_id"]).attach(known)
     ranked = with_rank(attached.dropna().select("key", "label"), ["key"])
     chosen = materialize(ranked.where(F.col("rank") < max_examples).drop("rank"))
 
