@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +21,8 @@ def pagerank(
     with probability ``damping``, and otherwise, or at a dead end, jumps to any node. Iteration ends
     when a step changes the scores by less than ``tolerance`` in all.
 
-    Scores are stored every ``steps_per_write`` steps. In between, the share of walkers that jump is
-    held fixed, so that those steps form one plan and need no action of their own.
+    Jumps land everywhere alike, so they only scale the scores and can be held fixed. That lets
+    ``steps_per_write`` steps form one plan, from whose stored course the limit is extrapolated.
     """
     edges = materialize(edges.select("source", "target", "weight"))
     is_source, score = F.col("end") == "source", F.col("score")
@@ -32,30 +36,47 @@ def pagerank(
     )
     chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
     followed = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    # A move to itself that is never taken keeps a node listed, and carries its previous score.
+    # A move to itself that is never taken keeps a node listed, and carries its earlier scores.
     stays = nodes.select("node", "node", F.lit(0.0))
     moves = materialize(followed.select("node", "target", chance).union(stays))
 
-    scores = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    scores, promised, extrapolates = nodes.withColumn("score", F.lit(1.0)), np.inf, True
     while True:
-        jumping = F.when(F.col("outgoing") > 0, (1 - damping) * score).otherwise(score)
-        difference = F.abs(score - F.col("previous"))
-        total, jump, change = scores.agg(F.sum(score), F.avg(jumping), F.sum(difference)).first()
-        if total is None or change + abs(total - 1) < tolerance:
-            return scores.select(*nodes.columns, (score / F.lit(total)).alias("score"))
-        scores = scores.withColumn("score", score / total)
+        walked = scores.select("node", F.array(score).alias("course"))
         for _ in range(steps_per_write):
-            scores = _step(scores, moves, jump / total)
-        scores = materialize(scores.join(nodes, "node"))
+            walked = _step(walked, moves, 1 - damping)
+        walked = materialize(walked)
 
+        last, before = (F.element_at("course", place) for place in (-1, -2))
+        total, change = walked.agg(F.sum(last), F.sum(F.abs(last - before))).first()
+        if total is None or change < tolerance * total:
+            return nodes.join(walked.select("node", (last / F.lit(total)).alias("score")), "node")
 
-def _step(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    return (
-        scores.select("node", "score")
-        .join(moves, "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (F.sum(F.col("score") * F.col("chance")) + jump).alias("score"),
-            F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("previous"),
-        )
-    )
+        # Plain steps always converge this fast, so they take over if extrapolation falls behind.
+        extrapolates = extrapolates and change <= promised
+        promised = change * damping**steps_per_write
+        weights = _extrapolation(walked, steps_per_write) if extrapolates else [1.0]
+        blend = [F.element_at("course", -back) * w for back, w in enumerate(weights[::-1], start=1)]
+        scores = walked.withColumn("score", reduce(add, blend))
+
+
+def _step(walked: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    inflow = F.sum(F.element_at("course", -1) * F.col("chance"))
+    own = F.first(F.when(F.col("node") == F.col("target"), F.col("course")), ignorenulls=True)
+    arrivals = walked.join(moves, "node").groupBy(F.col("target").alias("node"))
+    return arrivals.agg(F.array_append(own, inflow + jump).alias("course"))
+
+
+def _extrapolation(walked: DataFrame, steps: int) -> list[float]:
+    """Weigh the steps so that their changes cancel best (reduced rank extrapolation)."""
+    changes = F.expr(f"transform(slice(course, 2, {steps}), (score, step) -> score - course[step])")
+    pairs = F.expr("flatten(transform(changes, one -> transform(changes, other -> one * other)))")
+    products = walked.select(changes.alias("changes")).select(F.posexplode(pairs))
+    sums = products.groupBy("pos").agg(F.sum("col").alias("sum"))
+    ordered = sums.agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"]).first()[0]
+
+    gram = np.reshape(ordered, (steps, steps))
+    sizes = np.sqrt(gram.diagonal())
+    steadied = gram / np.outer(sizes, sizes) + 1e-13 * np.eye(steps)
+    weights = np.linalg.solve(steadied, 1 / sizes) / sizes
+    return (weights / weights.sum()).tolist()
