@@ -73,36 +73,37 @@ def build_duplicate_index(
     docs: DataFrame,
     folder: str | None = None,
     *,
-    bucket_bytes: int = 128 << 20,
+    task_bytes: int = 256 << 20,
     hash_bits: int = _KEY_BITS,
 ) -> DuplicateIndex:
     """Index ``docs`` by their :func:`normalized` whole texts, in a new folder on shared storage.
 
     Of equal texts the row with the smallest ``doc_id`` stays; null ids come last, and of repeated
     rows exactly one stays. Null and empty texts are equal, and an empty table gives an empty index.
-    Buckets hold at most ``bucket_bytes`` of text, and less if that gives every task a few.
-    Fewer ``hash_bits`` make longer chains, but the same result.
+    Each task owns a few adjacent buckets with about ``task_bytes`` of text, or less if the session
+    shuffles into more partitions. Fewer ``hash_bits`` make longer chains, but the same result.
     """
     index = DuplicateIndex(docs.sparkSession, folder or new_folder(docs.sparkSession, "duplicates"))
     key = F.shiftrightunsigned(F.xxhash64(normalized()), 64 - hash_bits)
     key = F.shiftleft(key, _KEY_BITS - hash_bits)
     keyed = docs.select(key.alias("key"), whole_row().alias("row"))
 
-    directory, depth = _grow_directory(keyed, bucket_bytes)
+    load = F.sum(F.octet_length(or_empty("row.text")).cast("bigint") + _ENTRY_BYTES).alias("load")
+    cells = materialize(keyed.groupBy(_slot(MAX_DEPTH).alias("cell")).agg(load))
+    total = cells.agg(F.sum("load")).first()[0] or 0
+    owners = max(shuffle_partitions(docs.sparkSession), total // task_bytes)
+
+    directory, depth = _grow_directory(cells, total, owners)
     directory.write.parquet(storage.join(index.folder, "directory"))
-    entries = _chain(_route(keyed, index.table("directory"), depth))
+    entries = _chain(_route(keyed, index.table("directory"), depth, owners))
     entries.write.parquet(storage.join(index.folder, "entries"))
     _join_pages(index.table("entries")).write.parquet(storage.join(index.folder, "overflow"))
     return index
 
 
-def _grow_directory(keyed: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
+def _grow_directory(cells: DataFrame, total: int, owners: int) -> tuple[DataFrame, int]:
     """Give each ``slot`` its ``bucket``, ``local_depth`` and ``pages``, and the global depth."""
-    spark = keyed.sparkSession
-    load = F.sum(F.octet_length(or_empty("row.text")).cast("bigint") + _ENTRY_BYTES).alias("load")
-    cells = materialize(keyed.groupBy(_slot(MAX_DEPTH).alias("cell")).agg(load))
-    total = cells.agg(F.sum("load")).first()[0] or 0
-    capacity = min(bucket_bytes, total // (_BUCKETS_PER_TASK * shuffle_partitions(spark)) + 1)
+    spark, capacity = cells.sparkSession, total // (_BUCKETS_PER_TASK * owners) + 1
 
     # Below this depth even the average bucket is overfull, so those doublings need no test.
     depth = min((total // capacity).bit_length(), MAX_DEPTH)
@@ -137,21 +138,26 @@ def _slot(depth: int) -> Column:
     return F.shiftright("key", _KEY_BITS - depth)
 
 
-def _route(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
-    """Send each row to the owner of its page. This is the only shuffle of all texts."""
+def _route(keyed: DataFrame, directory: DataFrame, depth: int, owners: int) -> DataFrame:
+    """Send each row to its owner, in the only shuffle of all texts.
+
+    Owners take equal ranges of keys, and a bucket's further pages go to the owners that follow.
+    """
     page = F.pmod(F.xxhash64("row.doc_id", F.spark_partition_id()), F.col("pages")).alias("page")
+    owner = (F.shiftright(F.col("bucket") * owners, depth) + F.col("page")) % owners
     return (
         keyed.withColumn("slot", _slot(depth))
         .join(F.broadcast(directory), "slot", "left")
         .select("key", "row", "bucket", page, (F.col("pages") > 1).alias("is_paged"))
-        .repartition("bucket", "page")
+        .withColumn("owner", owner.cast("int"))
+        .repartitionById(owners, "owner")
     )
 
 
 def _chain(owned: DataFrame) -> DataFrame:
     """Number the distinct texts of each hash, and find the first row and the size of each."""
-    chain = Window.partitionBy("key", "bucket", "page").orderBy("bytes")
-    link = Window.partitionBy("key", "bucket", "page", "bytes").orderBy("precedence")
+    chain = Window.partitionBy("key", "page", "owner").orderBy("bytes")
+    link = Window.partitionBy("key", "page", "owner", "bytes").orderBy("precedence")
     whole_link = link.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     comparable = owned.withColumns({"bytes": normalized("row.text"), "precedence": _precedence()})
     chained = comparable.select(
