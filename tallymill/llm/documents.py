@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.operators.layout import shuffle_partitions
 from tallymill.scratch import materialize
@@ -22,8 +23,13 @@ _COPIES_PER_RUN = 1 << 13
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``labels`` or ``conversations`` from a folder of Parquet tables."""
-    return spark.read.schema(CORPUS_SCHEMAS[table]).parquet(input_path(data_dir, table))
+    """Read ``documents``, ``labels`` or ``conversations`` from a folder of Parquet tables.
+
+    Known columns get their usual types, however the files store them, and others are left out.
+    """
+    stored = spark.read.parquet(input_path(data_dir, table))
+    fields = [f for f in StructType.fromDDL(CORPUS_SCHEMAS[table]) if f.name in stored.columns]
+    return stored.select([F.col(field.name).cast(field.dataType) for field in fields])
 
 
 def or_empty(text: Column | str = "text") -> Column:
