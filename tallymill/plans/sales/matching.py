@@ -23,7 +23,7 @@ MAX_EDITION_WORDS = 6
 
 _SUBTITLE = r'(?s)(?<=\S)(?:\s*[:(\["]|,\s|\s[-–—]\s).*'
 _NUMBER = r"\d+(?:st|nd|rd|th)?|x{1,2}|x{0,2}(?:i[vx]|vi{0,3}|i{1,3})"
-_SEQUEL_NUMBER = rf"(?i)(?<!\Athe) (?:part |vol\.? )?(?:{_NUMBER})\z"
+_SEQUEL_NUMBER = rf"(?i)(?<!\Athe) (?:part |vol\.? )?(?:{_NUMBER})[^\pL\pN]*+\z"
 _NOT_A_WORD_CHARACTER = r"[^\p{L}\p{N} ]"
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if unicodedata.normalize("NFD", c) != c)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)

@@ -25,7 +25,7 @@ SERIES = {
     "Lone Voyage": ["Lone Voyage Спешл"],
     "Moon Quest": [
         *("Moon Quest 2nd Edition", "Moon Quest Game of the Year Edition"),
-        *("Moon Quest 3 Collection", "Moon Quest Gold Pack"),
+        *("Moon Quest 3 Collection", "Moon Quest Gold Pack", "Moon Quest IV \U0001f3b2"),
     ],
     "The 7 Seas": ["The 7 Seas 2", "The 7 Seas Gold Pack"],
     "The 13 Ghosts": ["The 13 Ghosts II Gold Pack"],
