@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import compress, groupby, islice
+from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def read_turns(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (tree.as_py() for batch in batches for tree in batch.to_struct_array())
+        stream = (tree for batch in batches for tree in batch.to_struct_array())
         return _as_batches((turn for tree in stream for turn in _turns_of(tree, template)), _TURN)
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "members")
@@ -159,16 +160,16 @@ class _Tree:
 
     def flatten(self) -> dict:
         """Lay the turns out depth first, joining ancestors that adjoin into one interval."""
-        ids, positions, mask, nodes, members = [], [], [], [], []
+        ids, positions = np.empty((2, self.tokens), np.int32)
+        mask, nodes, members, end = np.zeros(self.tokens, bool), [], [], 0
         pending = [(turn, node, -1, []) for turn, node in self.top.children.items()]
         while pending:
             turn, node, parent, ancestors = pending.pop()
-            start, end, number = len(ids), len(ids) + len(turn.ids), len(nodes)
+            start, end, number = end, end + len(turn.ids), len(nodes)
             position = sum(last - first for first, last in ancestors)
-            ids += turn.ids
-            positions += range(position, position + len(turn.ids))
-            mask += [False] * turn.learned.start + [True] * len(turn.learned)
-            mask += [False] * (end - len(mask))
+            ids[start:end] = turn.ids
+            positions[start:end] = position + np.arange(end - start)
+            mask[start + turn.learned.start : start + turn.learned.stop] = True
             nodes.append((start, end, parent, node.conversations, ancestors))
             members += [{**member, "last_node": number} for member in node.members]
 
@@ -215,19 +216,20 @@ def _tokens(turns: list[EncodedTurn]) -> int:
     return sum(len(turn.ids) for turn in turns)
 
 
-def _turns_of(tree: dict, template: ChatTemplate) -> Iterator[dict]:
+def _turns_of(tree: pa.StructScalar, template: ChatTemplate) -> Iterator[dict]:
+    ids, mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
+    starts, ends, parents = (
+        tree["nodes"].values.field(name).to_pylist() for name in ("start", "end", "parent")
+    )
     decoded = []
-    for node in tree["nodes"]:
-        ids, mask = (tree[name][node["start"] : node["end"]] for name in ("token_ids", "loss_mask"))
-        formatted = template.render(ids)
-        role, text = template.parse(formatted)
-        learned = template.render(list(compress(ids, mask)))
-        decoded.append((role, text, unescape(learned), len(formatted)))
-
-    for member in tree["members"]:
+    for span in map(slice, starts, ends):
+        formatted, learned = template.render(ids[span]), template.render(ids[span][mask[span]])
+        decoded.append((*template.parse(formatted), unescape(learned), len(formatted)))
+
+    for member in tree["members"].as_py():
         path = [member["last_node"]]
-        while (parent := tree["nodes"][path[-1]]["parent"]) >= 0:
-            path.append(parent)
+        while parents[path[-1]] >= 0:
+            path.append(parents[path[-1]])
         for turn, node in enumerate(reversed(path), member["first_turn"]):
             yield dict(zip(_TURN.names, (member["conv_id"], turn, *decoded[node]), strict=True))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import numpy as np
+
 from tallymill.llm.tokens import Vocabulary
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -26,11 +28,15 @@ def unescape(text: str) -> str:
 
 @dataclass(frozen=True)
 class EncodedTurn:
-    """A turn's ids, and the range of them on which the loss is taken."""
+    """A turn's ids, as bytes that are quick to compare, and the range under the loss."""
 
-    ids: tuple[int, ...]
+    packed: bytes
     learned: range
 
+    @property
+    def ids(self) -> np.ndarray:
+        return np.frombuffer(self.packed, np.int32)
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -49,15 +55,15 @@ class ChatTemplate:
         """Tokenize the parts of a turn one by one, so that no token straddles the loss mask."""
         start, end = self.markers
         one_line_role = role.replace("%", "%25").replace("\n", "%0A")
-        head, body = [start, *self._ids(one_line_role + "\n")], self._ids(text)
+        head, body = np.append(start, self._ids(one_line_role + "\n")), self._ids(text)
         learned = len(body) + self.learn_turn_end if role == self.learned_role else 0
-        ids = (*head, *body, end, *self._ids("\n"))
-        return EncodedTurn(ids, range(len(head), len(head) + learned))
+        ids = np.concatenate([head, body, [end], self._ids("\n")]).astype(np.int32)
+        return EncodedTurn(ids.tobytes(), range(len(head), len(head) + learned))
 
-    def render(self, ids: list[int]) -> str:
+    def render(self, ids: np.ndarray) -> str:
         """Give the formatted text that any run of ids stands for, markers and escapes included."""
         markers, parts, start = self.markers, [], 0
-        for place in [place for place, token in enumerate(ids) if token in markers]:
+        for place in np.flatnonzero(ids >= self.vocabulary.size):
             parts += [self.vocabulary.decode(ids[start:place]), markers[ids[place]]]
             start = place + 1
         return "".join(parts) + self.vocabulary.decode(ids[start:])
@@ -68,5 +74,5 @@ class ChatTemplate:
         role, _, text = unescape(inside).partition("\n")
         return role.replace("%0A", "\n").replace("%25", "%"), text
 
-    def _ids(self, text: str) -> list[int]:
-        return self.vocabulary.encode(escape(text)).tolist()
+    def _ids(self, text: str) -> np.ndarray:
+        return self.vocabulary.encode(escape(text))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import tiktoken
+from numpy.typing import ArrayLike
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -52,9 +53,9 @@ class Vocabulary:
             return np.array(encoded.ids, np.uint32)
         return self._fast.value.encode_to_numpy(text, disallowed_special=())
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: ArrayLike) -> str:
         """Give back the text that was encoded."""
-        return self._fast.value.decode(ids)
+        return self._fast.value.decode(np.asarray(ids).tolist())
 
 
 def _merge_ranks(settings: dict) -> dict[bytes, int]:
