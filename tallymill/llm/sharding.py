@@ -73,10 +73,17 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
 
 
 class _Spans:
-    """The stored ``start`` and ``end`` of every group, read in pages of equal numbers of bytes."""
+    """The stored ``start`` and ``end`` of every group, read in pages of equal numbers of bytes.
+
+    Groups are stored in the order of their page, so that a read skips nearly all of the table. The
+    few that reach over several pages are filed under -1.
+    """
 
     def __init__(self, table: DataFrame, page_bytes: int):
-        self._table = table
+        first, last = (quotient(edge, page_bytes) for edge in ("start", F.col("end") - 1))
+        page = F.when(first == last, first).otherwise(-1)
+        paged = table.withColumns({"first": first, "last": last, "page": page})
+        self._table = materialize(paged.orderBy("page", "start"))
         self._page_bytes = page_bytes
         self._pages: set[int] = set()
         self._spans: list[tuple[int, int]] = []
@@ -91,10 +98,9 @@ class _Spans:
         """Replace the loaded pages by those of these bytes."""
         self._pages = {offset // self._page_bytes for offset in offsets}
         pages = sorted(self._pages)
-        first, last = (quotient(edge, self._page_bytes) for edge in ("start", F.col("end") - 1))
-        reaches_one = F.exists(long_array(pages), lambda page: page.between(first, last))
-        wanted = self._table.where(first.isin(pages) | ((first < last) & reaches_one))
-        self._spans = sorted(map(tuple, wanted.collect()))
+        overlaps = F.exists(long_array(pages), lambda n: n.between(F.col("first"), F.col("last")))
+        wanted = self._table.where(F.col("page").isin(-1, *pages) & overlaps)
+        self._spans = sorted(map(tuple, wanted.select("start", "end").collect()))
 
 
 def _minimax_starts(table: DataFrame, shards: int) -> list[int]:
