@@ -32,7 +32,7 @@ DISCOUNT = 0.75
 _START, _SPACE = 1, ord(" ")
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CALIBRATE_EVERY = 5
-_VERDICT = "struct<best:string,confidence:double,cross_entropy:double,rejected:boolean>"
+_GUESS = "struct<best:string,confidence:double,cross_entropy:double,rejected:boolean>"
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class HashTable:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models of all languages, with the calibration of their verdicts.
+    """The models of all languages, with the calibration of their guesses.
 
     Per language, ``shares`` holds each n-gram's discounted share of its context, ``backoffs`` the
     weight that each context leaves to the next shorter one, and ``ceilings`` the cross-entropy
@@ -65,14 +65,14 @@ class LanguageIdentifier:
     length_power: float = 0.5
 
     def identify(self, text: Column | str = "text") -> Column:
-        """Judge whole texts, as a struct of four fields.
+        """Identify whole texts, as a struct of four fields.
 
         ``best`` is the language of lowest ``cross_entropy`` (bits per character; ties go to the
         first by name), and ``confidence`` the calibrated chance that it is right. ``rejected``
         says that it fits too badly to be trusted, as with an unknown language. If the text is null
         or has no letter, or no language was learned, ``best`` is ``und``, with confidence 0.
         """
-        return per_text(self._verdicts, _VERDICT, text)
+        return per_text(self._guesses, _GUESS, text)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Give, per language, the chance of each n-gram's last character after its others."""
@@ -99,7 +99,7 @@ class LanguageIdentifier:
         odds = np.exp2(-self.sharpness * lengths[:, None] ** self.length_power * margins)
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def _verdicts(self, texts: pa.Array) -> pa.StructArray:
+    def _guesses(self, texts: pa.Array) -> pa.StructArray:
         entropies, lengths = self.cross_entropies(texts)
         known = (lengths > 0) & bool(self.languages)
         best = np.full(len(texts), len(self.languages))

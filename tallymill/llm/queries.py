@@ -19,14 +19,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lang_pred`` is the best language even where it is ``rejected`` as a poor fit.
     """
     docs, held_out = _documents(spark, data_dir), in_fold(2, 4)
-    verdict = fit_language_identifier(docs.where(~held_out)).identify()
-    return docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict")).select(
+    guess = fit_language_identifier(docs.where(~held_out)).identify()
+    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
         "doc_id",
         "held_out",
-        F.col("verdict.best").alias("lang_pred"),
-        F.col("verdict.confidence").alias("score"),
-        "verdict.cross_entropy",
-        "verdict.rejected",
+        F.col("guess.best").alias("lang_pred"),
+        F.col("guess.confidence").alias("score"),
+        "guess.cross_entropy",
+        "guess.rejected",
     )
 
 
