@@ -47,10 +47,7 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None) ->
     placed = materialize(
         with_totals_before(records, order, {"start": F.col("size"), "position": F.lit(1)})
     )
-
-    end = F.max(F.col("start") + F.col("size")).alias("end")
-    spans = placed.groupBy("group").agg(F.min("start").alias("start"), end).drop("group")
-    starts = _minimax_starts(materialize(spans), shards)
+    starts = _minimax_starts(placed, shards)
 
     # Sizes are positive, so exactly one row begins at each cut.
     firsts = placed.where(F.col("start").isin(starts)).select("position").collect()
@@ -83,7 +80,7 @@ class _Spans:
         first, last = (quotient(edge, page_bytes) for edge in ("start", F.col("end") - 1))
         page = F.when(first == last, first).otherwise(-1)
         paged = table.withColumns({"first": first, "last": last, "page": page})
-        self._table = materialize(paged.orderBy("page", "start"))
+        self.table = materialize(paged.orderBy("page", "start"))
         self._page_bytes = page_bytes
         self._pages: set[int] = set()
         self._spans: list[tuple[int, int]] = []
@@ -99,26 +96,28 @@ class _Spans:
         self._pages = {offset // self._page_bytes for offset in offsets}
         pages = sorted(self._pages)
         overlaps = F.exists(long_array(pages), lambda n: n.between(F.col("first"), F.col("last")))
-        wanted = self._table.where(F.col("page").isin(-1, *pages) & overlaps)
+        wanted = self.table.where(F.col("page").isin(-1, *pages) & overlaps)
         self._spans = sorted(map(tuple, wanted.select("start", "end").collect()))
 
 
-def _minimax_starts(table: DataFrame, shards: int) -> list[int]:
+def _minimax_starts(placed: DataFrame, shards: int) -> list[int]:
     """Give the byte at which each shard starts."""
-    groups, total = table.agg(F.count("*"), F.max("end")).first()
-    if not groups:
+    end = F.max(F.col("start") + F.col("size")).alias("end")
+    total, rough_groups = placed.agg(end, F.approx_count_distinct(F.xxhash64("group"))).first()
+    if total is None:
         return [0]
-    shards = min(shards, groups)
-    size = (F.col("end") - F.col("start")).alias("size")
-    largest = [row.size for row in table.select(size).orderBy(F.desc("size")).take(shards)]
-    spans = _Spans(table, total // groups * _GROUPS_PER_PAGE)
+    table = placed.groupBy("group").agg(F.min("start").alias("start"), end).drop("group")
+    spans = _Spans(table, page_bytes=total // rough_groups * _GROUPS_PER_PAGE)
 
+    size = (F.col("end") - F.col("start")).alias("size")
+    largest = [row.size for row in spans.table.select(size).orderBy(F.desc("size")).take(shards)]
+    shards = len(largest)
     capacities = range((total - sum(largest)) // shards, total // shards + largest[0] + 1)
     smallest = bisect_left(capacities, True, key=lambda c: bool(_fill(spans, total, shards, c)))
     starts = _fill(spans, total, shards, capacities[smallest])
 
     # Cuts move forward where greed would leave no group for a later shard.
-    latest = [row.start for row in reversed(table.orderBy(F.desc("start")).take(shards))]
+    latest = [row.start for row in spans.table.orderBy(F.desc("start")).take(shards)][::-1]
     return [*map(min, starts, latest), *latest[len(starts) :]]
 
 
