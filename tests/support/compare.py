@@ -1,11 +1,10 @@
 """Comparing Spark results with expected rows, in any order."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from tallymill.schemas import INPUT_SCHEMAS
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -22,8 +21,9 @@ _SPARK_TYPES = {
 def run_sql(sql, data_dir):
     """Run DuckDB SQL, in this process, over a folder of input tables."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.execute(sql).fetchall()
 
 
