@@ -68,7 +68,8 @@ def format_prefix_trees(
     Conversations with the same first turn are sorted by their turns and merged ``bundle_size`` at
     a time, so that a common system prompt is spread over tasks. A tree that would pass
     ``max_tokens`` is closed and another begun. A longer conversation goes on in trees of its own
-    from ``first_turn``, cut between turns; a single longer turn stays whole.
+    from ``first_turn``, cut between turns; a single longer turn stays whole. Those trees directly
+    follow the one that it began in, of which it is the last member.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text, and repeated rows are
     separate turns. Null roles and texts are empty, rows without ``conv_id`` are one conversation,
@@ -99,7 +100,8 @@ def read_turns(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     """Decode trees into one row per turn of each conversation, numbered from 0.
 
     Besides ``role`` and ``text``, a turn has ``learned_text``, which is what its loss mask covers,
-    unescaped, and ``formatted_chars``, its length in the template.
+    unescaped, and ``formatted_chars``, its length in the template. From trees in the partitions
+    and the order in which they were made, each conversation's turns come together and in order.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +133,15 @@ def _bundles(rows: DataFrame, max_tokens: int, bundle_size: int) -> DataFrame:
 @dataclass
 class _Node:
     children: dict[EncodedTurn, _Node] = field(default_factory=dict)
-    members: list[dict] = field(default_factory=list)
     conversations: int = 0
+    number: int = -1
 
 
 class _Tree:
     def __init__(self) -> None:
         self.top = _Node()
         self.tokens = 0
+        self.members: list[tuple[dict, _Node]] = []
 
     def shared_tokens(self, turns: list[EncodedTurn]) -> int:
         """Count the tokens of the opening turns that are in the tree already."""
@@ -149,52 +152,48 @@ class _Tree:
             shared += len(turn.ids)
         return shared
 
-    def add(self, member: dict, turns: list[EncodedTurn]) -> _Tree:
+    def add(self, member: dict, turns: list[EncodedTurn]) -> None:
         self.tokens += _tokens(turns) - self.shared_tokens(turns)
         node = self.top
         for turn in turns:
             node = node.children.setdefault(turn, _Node())
             node.conversations += 1
-        node.members.append(member)
-        return self
+        self.members.append((member, node))
 
     def flatten(self) -> dict:
         """Lay the turns out depth first, joining ancestors that adjoin into one interval."""
         ids, positions = np.empty((2, self.tokens), np.int32)
-        mask, nodes, members, end = np.zeros(self.tokens, bool), [], [], 0
+        mask, nodes, end = np.zeros(self.tokens, bool), [], 0
         pending = [(turn, node, -1, []) for turn, node in self.top.children.items()]
         while pending:
             turn, node, parent, ancestors = pending.pop()
-            start, end, number = end, end + len(turn.ids), len(nodes)
+            start, end, node.number = end, end + len(turn.ids), len(nodes)
             position = sum(last - first for first, last in ancestors)
             ids[start:end] = turn.ids
             positions[start:end] = position + np.arange(end - start)
             mask[start + turn.learned.start : start + turn.learned.stop] = True
             nodes.append((start, end, parent, node.conversations, ancestors))
-            members += [{**member, "last_node": number} for member in node.members]
 
             if ancestors and ancestors[-1][1] == start:
                 visible = [*ancestors[:-1], (ancestors[-1][0], end)]
             else:
                 visible = [*ancestors, (start, end)]
-            pending += [(*child, number, visible) for child in reversed(node.children.items())]
+            pending += [(*child, node.number, visible) for child in reversed(node.children.items())]
+        members = [{**member, "last_node": node.number} for member, node in self.members]
         return dict(zip(_TREE.names, (ids, positions, mask, nodes, members), strict=True))
 
 
 def _grow_trees(rows: Iterable[dict], template: ChatTemplate, max_tokens: int) -> Iterator[_Tree]:
-    tree = _Tree()
+    tree, is_continuation = _Tree(), False
     for conv_id, conversation in groupby(rows, itemgetter("conv_id")):
         encoded = (template.encode(row["role"], row["text"]) for row in conversation)
         for first_turn, turns in _passages(encoded, max_tokens):
-            member = {"conv_id": conv_id, "first_turn": first_turn}
-            if first_turn:
-                yield _Tree().add(member, turns)
-                continue
-            shared = tree.shared_tokens(turns)
+            shared = 0 if first_turn or is_continuation else tree.shared_tokens(turns)
             if tree.tokens and (not shared or tree.tokens + _tokens(turns) - shared > max_tokens):
                 yield tree
                 tree = _Tree()
-            tree.add(member, turns)
+            tree.add({"conv_id": conv_id, "first_turn": first_turn}, turns)
+            is_continuation = first_turn > 0
     yield tree
 
 

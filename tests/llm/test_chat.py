@@ -5,6 +5,7 @@ All turns here are made up for the tests, including those that imitate the templ
 
 import random
 from collections import defaultdict
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +96,16 @@ def test_small_budgets_cut_trees_and_conversations_but_lose_nothing(spark, templ
     assert_round_trip(trees, template, rows)
 
 
+@pytest.mark.parametrize("max_tokens", [60, 100, 8192])
+def test_a_conversation_is_read_back_in_one_run_of_rows(spark, template, branching, max_tokens):
+    conversations = {**branching, 100: [("assistant", "again")] * 200}
+    rows = table(spark, rows_of(conversations))
+    trees = format_prefix_trees(rows, template, max_tokens=max_tokens)
+    turns = read_turns(trees, template).select("conv_id", F.spark_partition_id(), "turn").collect()
+    runs = [(key[0], [row.turn for row in run]) for key, run in groupby(turns, lambda row: row[:2])]
+    assert sorted(runs) == [(key, list(range(len(own)))) for key, own in conversations.items()]
+
+
 def test_a_common_system_prompt_is_spread_over_tasks(spark, template, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = rows_of({n: [("system", "Be brief."), ("user", f"{n}?")] for n in range(300)})
