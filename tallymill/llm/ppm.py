@@ -2,8 +2,9 @@
 
 The model is a trie of byte contexts, pretrained on the training documents and held as one Spark
 table per depth. A byte is coded in the longest context that has seen it. Each longer context costs
-an escape, weighted by its number of distinct bytes (Moffat's method C), and the bytes that it
-offered are excluded from the shorter ones. No count is pruned.
+an escape, to which each of its distinct bytes gives half a count (Howard's method D), and the bytes
+that it offered are excluded from the shorter ones. A shorter context learns a byte only when it was
+new to the longer one (update exclusion), since only then is it asked. No count is pruned.
 
 The model reads a text's words, with A-Z lower-cased and one space between them, and then an end.
 A context and its next byte are packed into one integer, the oldest byte highest.
@@ -28,6 +29,7 @@ MAX_ORDER = 6
 # UTF-8 never uses this byte, so it can mark both what precedes a text and its end.
 BOUNDARY = b"\xff"
 _ALPHABET = 256
+_ESCAPE_SHARE = 0.5
 
 
 def score_documents(
@@ -90,7 +92,7 @@ def code_lengths(grams: DataFrame, order: int) -> DataFrame:
     levels = [grams]
     for depth in reversed(range(order)):
         shorter = levels[0].groupBy(_suffix(depth).alias("term"))
-        levels.insert(0, materialize(shorter.agg(F.sum("count").alias("count"))))
+        levels.insert(0, materialize(shorter.agg(F.count_if(F.col("count") > 0).alias("count"))))
 
     # "fallback" is the chance of a row's byte once its own context has been escaped from.
     unseen_bytes = F.greatest(_ALPHABET - F.col("distinct"), F.lit(1))
@@ -114,8 +116,8 @@ def code_lengths(grams: DataFrame, order: int) -> DataFrame:
 
 def _chance(count: Column, total: Column, distinct: Column, fallback: Column) -> Column:
     """Code a byte in one context. Escaping from a context that offers nothing is free."""
-    weight = F.when(count > 0, count).otherwise(distinct * fallback)
-    return F.when(total == 0, fallback).otherwise(weight / (total + distinct))
+    weight = F.when(count > 0, count - _ESCAPE_SHARE).otherwise(distinct * _ESCAPE_SHARE * fallback)
+    return F.when(total == 0, fallback).otherwise(weight / total)
 
 
 def _with_context_counts(level: DataFrame) -> DataFrame:

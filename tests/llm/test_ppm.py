@@ -25,21 +25,28 @@ def log_chance(trie, gram):
     excluded, chance = set(), 1.0
     for start in range(len(gram)):
         offered = {byte: n for byte, n in trie[gram[start:-1]].items() if byte not in excluded}
-        total = sum(offered.values()) + len(offered)
+        total = 2 * sum(offered.values())
         if gram[-1] in offered:
-            return math.log10(chance * offered[gram[-1]] / total)
+            return math.log10(chance * (2 * offered[gram[-1]] - 1) / total)
         chance *= len(offered) / total if offered else 1
         excluded |= offered.keys()
     return math.log10(chance / (256 - len(excluded)))
 
 
+def learn(trie, gram):
+    """Count a byte from the longest context down to the first that had seen it."""
+    for start in range(len(gram)):
+        trie[gram[start:-1]][gram[-1]] += 1
+        if trie[gram[start:-1]][gram[-1]] > 1:
+            break
+
+
 def expected_scores(rows, is_training, order):
     trie, counts = defaultdict(Counter), Counter()
     for text in [row[1] for row in rows if is_training(row[0])]:
         counts.update([*words_of(text), None])
-        for gram, count in grams_of(text, order).items():
-            for start in range(order + 1):
-                trie[gram[start:-1]][gram[-1]] += count
+        for gram in grams_of(text, order).elements():
+            learn(trie, gram)
     total = counts.total()
     for doc_id, text, *_ in rows:
         seen = [counts[token] for token in [*words_of(text), None]]
