@@ -30,10 +30,12 @@ MAX_ORDER = 6
 BOUNDARY = b"\xff"
 _ALPHABET = 256
 _ESCAPE_SHARE = 0.5
+# In a task's memory, a word takes about as much room as this many packed n-grams.
+_GRAMS_PER_WORD = 3
 
 
 def score_documents(
-    docs: DataFrame, is_training: Column, *, order: int = 4, max_broadcast: int = 400_000
+    docs: DataFrame, is_training: Column, *, order: int = 5, max_broadcast: int = 400_000
 ) -> DataFrame:
     """Score every whole text under models learned from the rows where ``is_training`` holds.
 
@@ -46,7 +48,8 @@ def score_documents(
 
     A null or empty text is just an end. Repeated rows are learned as often as they occur, and a
     null ``is_training`` is false. Without training rows, all bytes are equally likely.
-    ``max_broadcast`` bounds the words and n-grams sent to every task, and changes no score.
+    At most ``max_broadcast`` words, and three times as many n-grams, are sent to every task. The
+    others are joined, so the bound changes no score.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
@@ -69,8 +72,11 @@ def score_documents(
         is_known.cast("double").alias("n_known"),
     )
 
-    tables = [TermValues(split_grams, grams), TermValues(_tokens, words)]
-    return sum_term_values(texts, tables, max_broadcast).select(
+    tables = [
+        TermValues(split_grams, grams, max_broadcast * _GRAMS_PER_WORD),
+        TermValues(_tokens, words, max_broadcast),
+    ]
+    return sum_term_values(texts, tables).select(
         "doc_id",
         "is_training",
         F.col("n_tokens").cast("bigint"),

@@ -24,10 +24,14 @@ Splitter = Callable[[pa.Array], pa.ListArray]
 
 @dataclass(frozen=True)
 class TermValues:
-    """A stored table with every ``term`` of a corpus, its ``uses``, and numbers to be summed."""
+    """A stored table with every ``term`` of a corpus, its ``uses``, and numbers to be summed.
+
+    At most ``max_broadcast`` of its terms are broadcast. The sums don't depend on that.
+    """
 
     split: Splitter
     table: DataFrame
+    max_broadcast: int
 
     @property
     def names(self) -> list[str]:
@@ -55,17 +59,12 @@ def count_terms(texts: DataFrame, split: Splitter, kind: str) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
 
 
-def sum_term_values(
-    texts: DataFrame, tables: Sequence[TermValues], max_broadcast: int
-) -> DataFrame:
-    """Replace the ``text`` of each row by the sums of the tables' numbers over all its terms.
-
-    At most ``max_broadcast`` terms of each table are broadcast. The sums don't depend on that.
-    """
+def sum_term_values(texts: DataFrame, tables: Sequence[TermValues]) -> DataFrame:
+    """Replace the ``text`` of each row by the sums of the tables' numbers over all its terms."""
     others = texts.drop("text")
     passed_on, fields, parts = others.columns, [others.schema.toDDL()], []
     for number, values in enumerate(tables):
-        common = texts.sparkSession.sparkContext.broadcast(_most_used(values, max_broadcast))
+        common = texts.sparkSession.sparkContext.broadcast(_most_used(values))
         parts.append((values.split, common))
         fields += [f"{name} double" for name in values.names]
         fields.append(f"rare_{number} array<{dict(values.table.dtypes)['term']}>")
@@ -89,10 +88,10 @@ def sum_term_values(
     return result.select(*passed_on, *(name for values in tables for name in values.names))
 
 
-def _most_used(values: TermValues, limit: int) -> tuple[pd.Index, dict[str, np.ndarray]]:
+def _most_used(values: TermValues) -> tuple[pd.Index, dict[str, np.ndarray]]:
     """Collect whole bands of similarly used terms, from the top, as long as they fit the limit."""
     band = F.floor(F.log2("uses") * 8).alias("band")
-    bands, room = [], limit
+    bands, room = [], values.max_broadcast
     for number, terms in sorted(values.table.groupBy(band).count().collect(), reverse=True):
         room -= terms
         if room >= 0:

@@ -1,6 +1,7 @@
 """Language-model scores against a coder that walks the contexts byte by byte."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -55,7 +56,9 @@ def expected_scores(rows, is_training, order):
         yield doc_id, len(seen), sum(map(bool, seen)), total, base, score
 
 
-@pytest.mark.parametrize(("order", "max_broadcast"), [(0, 5), (2, 0), (4, 300), (6, 10**6)])
+@pytest.mark.parametrize(
+    ("order", "max_broadcast"), [(0, 5), (2, 0), (4, 300), (5, 100), (6, 10**6)]
+)
 def test_scores_are_those_of_a_sequential_coder(spark, order, max_broadcast):
     texts = [prose(n, 80, "south" if n % 9 == 0 else "north") for n in range(40)]
     texts += ["END end", "KaRi  MO\n", None, prose(1, 9, "east"), "kari\x00"] * 2
@@ -94,3 +97,9 @@ def test_held_out_prose_is_likelier_than_its_shuffled_letters(spark, sample_dir,
     scores = language_model_scores(spark, str(tmp_path)).where("held_out")
     medians = dict(scores.groupBy(F.col("doc_id") < 0).agg(F.median("bits_per_byte")).collect())
     assert medians[False] < 2.5 and medians[True] > 4
+
+
+def test_held_out_texts_are_likelier_than_under_word_frequencies(spark):
+    scores = language_model_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    gain = F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")
+    assert scores.where("held_out").agg(gain).first()[0] > 0.1
