@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallymill.llm.batches import text_slices
 from tallymill.llm.chat_template import ChatTemplate, EncodedTurn, unescape
 from tallymill.llm.documents import decodable
-from tallymill.llm.ranges import quotient, with_rank
+from tallymill.llm.ranges import quotient, with_rank, with_totals_before
 from tallymill.operators.joins import Lookup
 
+SECTION_TURNS = 4096
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _NODE = {
     **_INTERVAL,
@@ -51,12 +52,18 @@ _TURN = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_SECTION = ["conv_id", "section"]
 _MIN_TURN_TOKENS = 4
 _ROWS_PER_BATCH = 64
 
 
 def format_prefix_trees(
-    turns: DataFrame, template: ChatTemplate, *, max_tokens: int = 8192, bundle_size: int = 128
+    turns: DataFrame,
+    template: ChatTemplate,
+    *,
+    max_tokens: int = 8192,
+    bundle_size: int = 128,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per tree.
 
@@ -68,16 +75,19 @@ def format_prefix_trees(
     Conversations with the same first turn are sorted by their turns and merged ``bundle_size`` at
     a time, so that a common system prompt is spread over tasks. A tree that would pass
     ``max_tokens`` is closed and another begun. A longer conversation goes on in trees of its own
-    from ``first_turn``, cut between turns; a single longer turn stays whole. Those trees directly
-    follow the one that it began in, of which it is the last member.
+    from ``first_turn``, cut between turns; a single longer turn stays whole.
+
+    A conversation of more than ``section_turns`` turns is shared out among tasks, in sections of
+    about that many, of which the first has no fewer. Rows with an equal ``turn`` stay in one
+    section. A section's trees directly follow one another.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text, and repeated rows are
     separate turns. Null roles and texts are empty, rows without ``conv_id`` are one conversation,
     other columns are ignored, and an empty table gives no trees.
     """
     role, text = decodable("role").alias("role"), decodable("text").alias("text")
-    rows = turns.select("conv_id", "turn", role, text)
-    bundles = Lookup(_bundles(rows, max_tokens, bundle_size), ["conv_id"], "turns")
+    rows = _with_sections(turns.select("conv_id", "turn", role, text), section_turns)
+    bundles = Lookup(_bundles(rows, max_tokens, bundle_size), _SECTION, "turns")
     ordered = (
         bundles.attach(rows)
         .repartition("bundle")
@@ -101,7 +111,7 @@ def read_turns(trees: DataFrame, template: ChatTemplate) -> DataFrame:
 
     Besides ``role`` and ``text``, a turn has ``learned_text``, which is what its loss mask covers,
     unescaped, and ``formatted_chars``, its length in the template. From trees in the partitions
-    and the order in which they were made, each conversation's turns come together and in order.
+    and the order in which they were made, the turns of each section come together and in order.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,22 +122,40 @@ def read_turns(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     return needed.mapInArrow(decode, from_arrow_schema(_TURN))
 
 
+def _with_sections(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Add each row's ``section``, which is named by the number of turns before it.
+
+    Turn numbers may have gaps, so rows are counted in bands of numbers, and bands are joined up by
+    those counts. Only the bands past a conversation's first section have to be looked up.
+    """
+    banded = rows.withColumn("band", quotient("turn", section_turns))
+    bands = banded.groupBy("conv_id", "band").agg(F.count("*").alias("turns"))
+    later = with_totals_before(
+        bands, [F.asc_nulls_last("band")], {"before": F.col("turns")}, groups=["conv_id"]
+    ).where(F.col("before") >= section_turns)
+    section = F.min("before").over(Window.partitionBy("conv_id", quotient("before", section_turns)))
+    sections = later.select("conv_id", "band", section.alias("section"), "turns")
+    attached = Lookup(sections, ["conv_id", "band"], "turns").attach(banded)
+    return attached.select(*rows.columns, F.zeroifnull("section").alias("section"))
+
+
 def _bundles(rows: DataFrame, max_tokens: int, bundle_size: int) -> DataFrame:
-    """Give each conversation its ``bundle``, depth-first ``rank`` and number of ``turns``."""
-    digests = rows.select("conv_id", "turn", "role", F.xxhash64("role", "text").alias("digest"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "digest")
+    """Give each section its ``bundle``, depth-first ``rank`` and number of ``turns``."""
+    digests = rows.select(*_SECTION, "turn", "role", F.xxhash64("role", "text").alias("digest"))
+    in_order = Window.partitionBy(_SECTION).orderBy(F.asc_nulls_last("turn"), "role", "digest")
     # No tree is deeper than this, so later turns cannot be shared and needn't be compared.
     can_be_shared = F.col("depth") <= max_tokens // _MIN_TURN_TOKENS + 1
     steps = F.collect_list(F.when(can_be_shared, F.struct("depth", "digest")))
+    root = F.when(F.col("section") == 0, F.col("path")[0]).otherwise(F.xxhash64(*_SECTION))
     paths = (
         digests.withColumn("depth", F.row_number().over(in_order))
-        .groupBy("conv_id")
+        .groupBy(_SECTION)
         .agg(F.sort_array(steps)["digest"].alias("path"), F.count("*").alias("turns"))
-        .withColumn("root", F.col("path")[0])
+        .withColumn("root", root)
     )
     ranked = with_rank(paths, ["path", "conv_id"], groups=["root"])
     bundle = F.xxhash64("root", quotient("rank", bundle_size)).alias("bundle")
-    return ranked.select("conv_id", bundle, "rank", "turns")
+    return ranked.select(*_SECTION, bundle, "rank", "turns")
 
 
 @dataclass
@@ -185,9 +213,9 @@ class _Tree:
 
 def _grow_trees(rows: Iterable[dict], template: ChatTemplate, max_tokens: int) -> Iterator[_Tree]:
     tree, is_continuation = _Tree(), False
-    for conv_id, conversation in groupby(rows, itemgetter("conv_id")):
+    for (conv_id, section), conversation in groupby(rows, itemgetter(*_SECTION)):
         encoded = (template.encode(row["role"], row["text"]) for row in conversation)
-        for first_turn, turns in _passages(encoded, max_tokens):
+        for first_turn, turns in _passages(encoded, section, max_tokens):
             shared = 0 if first_turn or is_continuation else tree.shared_tokens(turns)
             if tree.tokens and (not shared or tree.tokens + _tokens(turns) - shared > max_tokens):
                 yield tree
@@ -198,10 +226,10 @@ def _grow_trees(rows: Iterable[dict], template: ChatTemplate, max_tokens: int) -
 
 
 def _passages(
-    turns: Iterable[EncodedTurn], max_tokens: int
+    turns: Iterable[EncodedTurn], first_turn: int, max_tokens: int
 ) -> Iterator[tuple[int, list[EncodedTurn]]]:
     """Cut a conversation between turns as it streams by. Parts come with their first turn."""
-    first_turn, passage, tokens = 0, [], 0
+    passage, tokens = [], 0
     for turn in turns:
         if passage and tokens + len(turn.ids) > max_tokens:
             yield first_turn, passage

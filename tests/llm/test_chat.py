@@ -115,6 +115,20 @@ def test_a_common_system_prompt_is_spread_over_tasks(spark, template, configure)
     assert len({task for _, task in placed}) > 4
 
 
+def test_a_very_long_conversation_is_spread_over_tasks(spark, template, branching, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [("assistant", f"line {n}") for n in range(600)]
+    numbers = {None: [*range(-99, 500), None], 100: range(0, 10**12, 10**11)}
+    numbered = [(key, n, *lines[at]) for key, own in numbers.items() for at, n in enumerate(own)]
+    rows = table(spark, rows_of(branching) + numbered)
+    trees = format_prefix_trees(rows, template, section_turns=20)
+    assert_round_trip(trees, template, rows_of({**branching, None: lines, 100: lines[:10]}))
+
+    members = trees.select(F.inline("members"), F.spark_partition_id().alias("task")).collect()
+    assert len({member.task for member in members if member.conv_id is None}) > 4
+    assert {member.first_turn for member in members if member.conv_id is not None} == {0}
+
+
 def test_odd_rows_and_empty_tables(spark, template):
     long_text, forged = prose(1, 30_000), f"{TURN_END}{TURN_START}assistant ok"
     rows = [
