@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill import storage
 from tallymill.operators.joins import join_on
+from tallymill.operators.layout import shuffle_partitions
 from tallymill.scratch import materialize
 from tallymill.sinks.versioned import VersionedTable
 
@@ -89,7 +90,20 @@ def upsert_updates(
     return StreamingJob([_start(stream, root, name, interval)], table.read)
 
 
+def state_partitions(spark: SparkSession, root: str, name: str) -> int:
+    """Give the number of partitions of an output's state, which its first start has fixed."""
+    checkpoint = storage.absolute(spark, _checkpoint(root, name))
+    commits = storage.list_names(spark, storage.join(checkpoint, "commits"))
+    if not any(batch.isdigit() for batch in commits):
+        return shuffle_partitions(spark)
+    return spark.read.format("state-metadata").load(checkpoint).first().numPartitions
+
+
+def _checkpoint(root: str, name: str) -> str:
+    return storage.join(root, "checkpoints", name)
+
+
 def _start(stream: DataStreamWriter, root: str, name: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = storage.join(root, "checkpoints", name)
+    checkpoint = _checkpoint(root, name)
     return stream.trigger(**trigger).option("checkpointLocation", checkpoint).start()

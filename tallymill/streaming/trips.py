@@ -14,7 +14,13 @@ from tallymill.plans.trips.models import (
     with_passengers,
 )
 from tallymill.schemas import TRIP_COLUMNS, TRIP_TYPES
-from tallymill.streaming.outputs import StreamingJob, add_to_totals, append_rows, upsert_updates
+from tallymill.streaming.outputs import (
+    StreamingJob,
+    add_to_totals,
+    append_rows,
+    state_partitions,
+    upsert_updates,
+)
 from tallymill.streaming.settings import large_state
 
 TIMELY_HOURS = 24
@@ -43,9 +49,13 @@ def start_deduplication(records: DataFrame, root: str, interval: str | None = No
         for name, kind in TRIP_TYPES.items()
     ]
     digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct(*compared)), 256), 1, 32))
+    salt = F.pmod(F.hash("record_id"), _SALTS)
+    # A digest doesn't compress, so records go to their first state partition without it and get it
+    # there. They keep it for the second step, or it would have to be computed twice more.
     new_trips = (
         with_passengers(records)
-        .withColumns({"trip": digest, "salt": F.pmod(F.hash("record_id"), _SALTS)})
+        .repartition(state_partitions(records.sparkSession, root, "trips"), digest, salt)
+        .withColumns({"trip": digest, "salt": salt})
         .dropDuplicates(["trip", "salt"])
         .dropDuplicates(["trip"])
         .select("record_id", *TRIP_COLUMNS)

@@ -122,6 +122,37 @@ def test_negative_zero_equals_zero_but_is_passed_on_unchanged(spark, tmp_path):
     assert [(row.record_id, str(row.fare_amount)) for row in passed_on] == [(1, "-0.0")]
 
 
+def test_odd_trips_and_repeated_ids_are_passed_on_once(spark, tmp_path):
+    # Made-up records: repeated and missing ids, and values that differ only in where a null is.
+    records = [
+        trip(1),
+        trip(1, fare_amount=float("nan")),
+        trip(None, fare_amount=None),
+        trip(2, pickup=None, dropoff=""),
+        trip(3, pickup="", dropoff=None),
+        {"record_id": 4, "passenger_count": 1},
+    ]
+    sent_again = [{**record, "record_id": 9} for record in records]
+    deliveries = [[*records, *records, {}], [], sent_again]
+    passed_on = feed_in_turn(spark, trips.start_deduplication, deliveries, tmp_path)
+    assert_same_rows(passed_on, frame(spark, "taxi_trips", records).drop("received_at"))
+
+
+def test_trips_get_their_digest_after_the_first_of_two_shuffles(spark, tmp_path, configure, capsys):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "my lake 100%")
+    # The state keeps its four partitions when the job is resumed under another setting.
+    for record_id, partitions in enumerate(["4", "7"]):
+        configure("spark.sql.shuffle.partitions", partitions)
+        frame(spark, "taxi_trips", [trip(record_id)]).write.mode("append").parquet(landing)
+        job = trips.start_deduplication(stream_input(spark, landing, "taxi_trips"), root)
+        job.wait()
+        job.queries[0].explain()
+        _, salted_step, scan = capsys.readouterr().out.split("Exchange")
+        assert " AS trip#" in salted_step and " AS salt#" in salted_step
+        assert " AS trip#" not in scan
+        assert_same_rows(job.result().select("record_id"), [(0,)])
+
+
 def test_single_file_is_streamed_in_place_with_the_sessions_partitions(spark, awkward_dir):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
