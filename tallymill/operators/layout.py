Build title_history from one shuffle of the daily lines

Symptom: title_history wrote and read 83 MB of shuffle for 11 MB of daily sheets.
Evidence: All lines were shuffled by key and date to pick each date's row (40 MB), and then again by key for the windows (36 MB), though picking dropped hardly any.
Fix: Shuffle once by key, which serves both steps. A pass over the keys counts each partition's rows, and rows bound for a crowded one are reduced first, so a dominant title still overloads no task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 324 s, shuffle 1.03 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 805 -> 722 s, shuffle 6.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.54 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 327 -> 318 s, shuffle 1.04 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.28 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -4,15 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_SKEW = 1.5
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Give the number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_crowded_partition(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """Tell which rows a shuffle by ``keys`` would put in a partition far larger than the others.
+
+    That is one with over ``MAX_SKEW`` times its even share. The rows are counted in one pass over
+    their keys, which collects one number per partition, however many keys there are.
+    """
+    partitions = shuffle_partitions(frame.sparkSession)
+    partition = F.pmod(F.hash(*keys), partitions)
+    sizes = dict(frame.groupBy(partition).count().collect())
+    limit = MAX_SKEW * sum(sizes.values()) / partitions
+    return partition.isin([number for number, size in sizes.items() if size > limit])
+
+
 def rebalance(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Shuffle into partitions of even size. Equal ``keys`` stay together unless they are too many.
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.layout import in_crowded_partition
 from tallymill.operators.records import latest_per_key
 from tallymill.sources.tables import literal_table
 
@@ -84,7 +85,7 @@ class Snapshots:
         is current. A key that vanishes and returns starts a new version.
         """
         values = F.struct(*self.tracked)
-        edges = self._timeline(rows, dates).withColumns(
+        edges = self._timeline(self._by_key(rows), dates).withColumns(
             {
                 "_opens": ~values.eqNullSafe(F.col("_before")),
                 "_closes": ~values.eqNullSafe(F.col("_after")),
@@ -147,6 +148,17 @@ class Snapshots:
         )
         return merged.select(*dict.fromkeys([*self.keys, *merged.columns]))
 
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by key, which serves both picking each date's row and the windows over a key.
+
+        All repeats of a dominant key would meet in one task that way. So the rows bound for a
+        crowded partition, usually none, are first reduced to one per key and date.
+        """
+        lines = rows.select(*self.keys, self.date, self.sequence, *self.tracked)
+        is_crowded = in_crowded_partition(lines, self.keys)
+        reduced = latest_per_key(lines.where(is_crowded), [*self.keys, self.date], [self.sequence])
+        return lines.where(~is_crowded).unionByName(reduced).repartition(*self.keys)
+
     def _timeline(self, rows: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
         """Give one row per key and date, with the key's values on the neighboring dates.
 
