Compare daily sheets after one shuffle in snapshot_diff

Symptom: snapshot_diff wrote and read 81 MB of shuffle for 11 MB of daily sheets.
Evidence: All lines were shuffled by key and date to pick each date's row (43 MB), and then again by key to meet their neighbors (38 MB).
Fix: Move the single shuffle by key, with its guard against a dominant title, into the timeline that differences and histories share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 276 -> 247 s, shuffle 1.02 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 715 -> 599 s, shuffle 6.89 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.86 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 255 -> 228 s, shuffle 1.03 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -85,7 +85,7 @@ class Snapshots:
         is current. A key that vanishes and returns starts a new version.
         """
         values = F.struct(*self.tracked)
-        edges = self._timeline(self._by_key(rows), dates).withColumns(
+        edges = self._timeline(rows, dates).withColumns(
             {
                 "_opens": ~values.eqNullSafe(F.col("_before")),
                 "_closes": ~values.eqNullSafe(F.col("_after")),
@@ -164,11 +164,7 @@ class Snapshots:
 
         ``_before`` and ``_after`` are null where that snapshot doesn't have the key.
         """
-        daily = latest_per_key(
-            rows.select(*self.keys, self.date, self.sequence, *self.tracked),
-            [*self.keys, self.date],
-            [self.sequence],
-        )
+        daily = latest_per_key(self._by_key(rows), [*self.keys, self.date], [self.sequence])
         by_date = Window.partitionBy(*self.keys).orderBy(self.date)
         values = F.struct(*self.tracked)
         was_there = F.lag(self.date).over(by_date) == F.col("previous_date")

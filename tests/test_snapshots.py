@@ -46,12 +46,12 @@ def shuffle_keys(capsys):
     return explain
 
 
-@pytest.mark.parametrize("operator", [DAILY_SHEETS.history])
+@pytest.mark.parametrize("operator", [DAILY_SHEETS.history, DAILY_SHEETS.diff])
 def test_snapshots_are_shuffled_once(spark, shuffle_keys, operator):
     assert shuffle_keys(operator(staged(spark, odd_lines(0)), DATES)) == [BY_KEY]
 
 
-@pytest.mark.parametrize("operator", [DAILY_SHEETS.history])
+@pytest.mark.parametrize("operator", [DAILY_SHEETS.history, DAILY_SHEETS.diff])
 def test_dominant_key_is_reduced_before_it_meets_in_one_task(spark, shuffle_keys, operator):
     result = operator(staged(spark, odd_lines(100)), DATES)
     assert shuffle_keys(result) == [BY_KEY, [*BY_KEY, "snapshot_date"]]
@@ -68,7 +68,7 @@ def test_only_the_partition_of_a_dominant_key_is_crowded(spark, dominant):
     assert_same_rows(found, [(True, True)] + [(False, False)] * 7)
 
 
-@pytest.mark.parametrize("operator", [DAILY_SHEETS.history])
+@pytest.mark.parametrize("operator", [DAILY_SHEETS.history, DAILY_SHEETS.diff])
 def test_no_lines_give_no_rows(spark, operator):
     assert operator(staged(spark, []), []).collect() == []
     assert operator(staged(spark, snapshot_lines({1: [{}], 2: [{}]})), DATES).collect() == []
@@ -87,3 +87,15 @@ def test_history_of_odd_lines(spark, repeats):
             *[(game["name"], day(1), None, 1, None, 1.0) for game in GAMES],
         ],
     )
+
+
+@pytest.mark.parametrize("repeats", [0, 100])
+def test_diff_of_odd_lines(spark, repeats):
+    assert_same_rows(
+        DAILY_SHEETS.diff(staged(spark, odd_lines(repeats)), DATES),
+        [
+            (day(2), "", "", day(1), "removed", []),
+            (day(3), "", "", day(2), "added", []),
+            (day(3), "Alpha", "P1", day(2), "changed", ["genre"]),
+        ],
+    )
